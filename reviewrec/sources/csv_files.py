@@ -123,8 +123,8 @@ def write_scores(scores: DataFrame, path: str) -> None:
 
 def factor_vectors(wide: DataFrame) -> DataFrame:
     """(user_id, features) from a table in which every other column is a coordinate."""
-    coordinates = [f"double({quoted(name)})" for name in wide.columns if name != "user_id"]
-    return wide.selectExpr("user_id", f"array({', '.join(coordinates)}) AS features")
+    coordinates = ", ".join(quoted(name) for name in wide.columns if name != "user_id")
+    return wide.selectExpr("user_id", f"CAST(array({coordinates}) AS array<double>) AS features")
 
 
 def factor_columns(vectors: DataFrame, width: int) -> DataFrame:

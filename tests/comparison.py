@@ -1,14 +1,18 @@
 """Running DuckDB statements, and comparing results whatever their row order."""
 
+import inspect
 import math
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from reviewrec.sources.store import Output
 from reviewrec.sources.tables import locations_in
 
 
@@ -64,3 +68,23 @@ def run_together(steps: Mapping[Hashable, Callable[[], DataFrame]]) -> dict[Hash
     """Collect several small jobs at once; each keeps its own result or error."""
     with ThreadPoolExecutor(6) as pool:
         return {key: pool.submit(lambda run=run: run().toArrow()) for key, run in steps.items()}
+
+
+class JobRuns:
+    """Several jobs run on one data set, each with an output folder of its own."""
+
+    def __init__(self, spark: SparkSession, folder: str, root: Path, *jobs: Callable):
+        self.spark, self.folder, self.root = spark, folder, root
+        self._results = run_together({job: partial(self.run, job) for job in jobs})
+
+    def run(self, job: Callable) -> DataFrame:
+        if "output_dir" in inspect.signature(job).parameters:
+            return job(self.spark, self.folder, str(self.root / job.__name__))
+        return job(self.spark, self.folder)
+
+    def result(self, job: Callable) -> pd.DataFrame:
+        return self._results[job].result().to_pandas()
+
+    def stored(self, job: Callable, table: str) -> pd.DataFrame:
+        output = Output(self.spark, str(self.root / job.__name__))
+        return output.table(table).read().toArrow().to_pandas()
