@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Intermediate arrays are cut to about this many numbers, so that they stay in the CPU cache.
-CHUNK_NUMBERS = 1 << 19
+CHUNK_NUMBERS = 1 << 17
 
 
 def _single(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -49,10 +49,10 @@ def to_packed(matrix: np.ndarray) -> pa.Array:
 def from_packed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The inverse of `to_packed`, for a non-empty column."""
     column = _single(column)
-    width = len(column[0].as_py()) // 8
-    fixed = column.cast(pa.binary(8 * width))
-    numbers = np.frombuffer(fixed.buffers()[1], np.float64, len(fixed) * width, fixed.offset * 8 * width)
-    return numbers.reshape(len(fixed), width)
+    size = len(column[0].as_py())
+    fixed = column.cast(pa.binary(size))
+    packed = fixed.buffers()[1].slice(fixed.offset * size, len(fixed) * size)
+    return np.frombuffer(packed, np.float64).reshape(len(fixed), size // 8)
 
 
 def to_blob(*arrays: np.ndarray) -> bytes:
@@ -77,7 +77,8 @@ def equal_length_groups(
 
     A batch is sized for ``width`` numbers per entry; by default, the length of its groups.
     """
-    order = np.argsort(owners, kind="stable")
+    # Sorting packed (owner, position) numbers is several times faster than a stable argsort.
+    order = np.sort(owners.astype(np.int64) << 32 | np.arange(len(owners))) & 0xFFFFFFFF
     lengths = np.bincount(owners)
     starts = np.cumsum(lengths) - lengths
     by_length = np.argsort(lengths, kind="stable")
@@ -101,5 +102,6 @@ def sparse_product(
     channels = (values if values.ndim == 2 else values[:, None]).astype(dense.dtype)
     product = np.zeros((height, channels.shape[1], dense.shape[1]), dense.dtype)
     for batch, entries in equal_length_groups(rows, dense.shape[1]):
-        product[batch] = channels[entries].transpose(0, 2, 1) @ dense[columns[entries]]
+        weights = channels.take(entries, 0).transpose(0, 2, 1)
+        product[batch] = weights @ dense.take(columns[entries], 0)
     return product if values.ndim == 2 else product[:, 0]

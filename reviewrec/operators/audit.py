@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewrec.functions.expressions import comparable
+from reviewrec.functions.expressions import comparable, once
 from reviewrec.functions.text import is_blank
 from reviewrec.operators.ratings import PAIR, identified
 from reviewrec.runtime import lookup, materialize
@@ -95,6 +95,6 @@ def contradictions(scored: DataFrame) -> DataFrame:
     high, low = F.col("rating") >= HIGH_RATING, F.col("rating") <= LOW_RATING
     polarity = comparable("polarity")
     kind = F.when(high, "high_rating_negative_text").otherwise("low_rating_positive_text")
-    # The first filter reaches the scan, so the text of middling reviews is never scored.
-    clashing = scored.where(high | low).where(F.when(high, polarity < 0).otherwise(polarity > 0))
-    return clashing.withColumn("kind", kind)
+    # This filter reaches the scan, so the text of middling reviews is never scored.
+    decided = scored.where(high | low).withColumn("polarity", once(F.col("polarity")))
+    return decided.where(F.when(high, polarity < 0).otherwise(polarity > 0)).withColumn("kind", kind)

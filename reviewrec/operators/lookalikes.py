@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -10,17 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrec.functions.arrays import from_packed, to_packed
 from reviewrec.functions.expressions import RESOLUTION
+from reviewrec.functions.scoring import Pairs, pairs_reaching
 from reviewrec.operators.cells import divide
 from reviewrec.operators.components import connected_components, lowest_connected
 from reviewrec.operators.neighbours import NEAR_IDENTICAL, Search
-from reviewrec.operators.points import Points, dense_points
-from reviewrec.operators.tiles import MATCH_SCHEMA, Side, map_tiles, match_table, score_chunks
+from reviewrec.operators.points import Points, dense_points, direction_digest
+from reviewrec.operators.tiles import Side, Tiling, match_table
 from reviewrec.runtime import counted, lookup, materialize
 
 # Small blocks bound the output of a tile in which every pair matches.
-CLOSE_SEARCH = Search(cell_rows=1024, block_rows=2048)
+CLOSE_SEARCH = Search(cell_rows=1024, block_rows=2048, undivided_work=1 << 32)
 
 
 def _search(points: Points, least: float, search: Search, task: Callable) -> DataFrame:
@@ -38,11 +38,13 @@ def _search(points: Points, least: float, search: Search, task: Callable) -> Dat
         )
         onward = F.array_append(F.filter("reach", lambda cell: cell > F.col("home")), F.col("home"))
         visits = Side.of(routed.withColumn("cell", F.explode(onward)).drop("reach"))
-    return map_tiles(visits, members, search.block_rows_for(points), task, MATCH_SCHEMA)
+    return Tiling(visits, members, search.block_rows_for(points)).apply(task)
 
 
-def _close(scores: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.flatnonzero(scores >= least - 0.5 / RESOLUTION), scores.shape[1])
+def _close(queries: pa.Table, members: pa.Table, least: float) -> Iterator[Pairs]:
+    for rows, columns, scores in pairs_reaching(queries, members, lambda *_: least):
+        close = scores >= least - 0.5 / RESOLUTION
+        yield rows[close], columns[close], scores[close]
 
 
 def near_identical_pairs(
@@ -58,10 +60,9 @@ def near_identical_pairs(
         own_place = np.searchsorted(members["id"].to_numpy(), queries["id"].to_numpy(), "right")
         first = own_place * (queries["home"].to_numpy() == queries["cell"].to_numpy())
         found = []
-        for start, scores in score_chunks(queries, members):
-            rows, theirs = _close(scores, least)
-            new = theirs >= first[start + rows]
-            found.append((start + rows[new], theirs[new], scores[rows[new], theirs[new]]))
+        for rows, columns, scores in _close(queries, members, least):
+            new = columns >= first[rows]
+            found.append((rows[new], columns[new], scores[new]))
         return match_table(queries, members, found)
 
     return _search(dense_points(vectors), least, search, pairs).select(
@@ -73,12 +74,7 @@ def near_identical_pairs(
 
 def _without_copies(points: Points) -> tuple[Points, DataFrame]:
     """One point per distinct direction, and a link from every other copy to that point."""
-
-    @F.arrow_udf("binary")
-    def denoised(packed: pa.Array) -> pa.Array:
-        return to_packed(from_packed(packed).round(11) + 0.0)
-
-    keyed = materialize(points.rows.withColumn("direction", F.sha2(denoised("vector"), 256)))
+    keyed = materialize(points.rows.withColumn("direction", direction_digest()))
     firsts = lookup(keyed.groupBy("direction").agg(F.min("id").alias("first")))
     joined = keyed.join(firsts, "direction")
     is_first = F.col("id") == F.col("first")
@@ -97,9 +93,8 @@ def near_identical_groups(
 
     def forest(queries: pa.Table, members: pa.Table) -> pa.Table:
         labels = np.arange(len(members) + len(queries))
-        for start, scores in score_chunks(queries, members):
-            rows, theirs = _close(scores, least)
-            labels = lowest_connected(labels, len(members) + start + rows, theirs)
+        for rows, columns, _ in _close(queries, members, least):
+            labels = lowest_connected(labels, len(members) + rows, columns)
         ids = pa.table({"id": pa.chunked_array(members["id"].chunks + queries["id"].chunks)})
         linked = np.flatnonzero(labels != np.arange(len(labels)))
         return match_table(ids, ids, [(linked, labels[linked], np.ones(len(linked)))])
@@ -107,7 +102,7 @@ def near_identical_groups(
     points, copies = dense_points(vectors), None
     if not search.is_small(points):
         points, copies = _without_copies(points)
-    links = _search(points, least, search, forest).where("id != match_id").drop("score")
+    links = _search(points, least, search, forest).select("id", "match_id").where("id != match_id")
     labels = connected_components(links if copies is None else links.union(copies))
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")

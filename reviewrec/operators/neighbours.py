@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow.compute as pc
@@ -13,37 +13,41 @@ from reviewrec.functions.arrays import from_packed
 from reviewrec.functions.expressions import clamp
 from reviewrec.functions.vectors import pearson
 from reviewrec.operators.cells import Cells, divide, sample_of
-from reviewrec.operators.points import Points, dense_points
+from reviewrec.operators.numbering import top_rows
+from reviewrec.operators.points import Points, dense_points, direction_digest
 from reviewrec.operators.tiles import Rule, Side, best_matches, block_rows_for
-from reviewrec.runtime import lookup
+from reviewrec.runtime import lookup, materialize
 
 NEIGHBOURS = 30
 NEAR_IDENTICAL = 0.999
 DEFAULT_RECALL = 0.96
 CALIBRATION_QUERIES = 512
 
+# Screening a pair costs about as much as this many further coordinates.
+PAIR_OVERHEAD = 32
+
 
 @dataclass(frozen=True)
 class Search:
     """How a search is cut up. None of this changes an exact result.
 
-    Dividing the points into cells costs several passes, so a search of at most
-    ``undivided_pairs`` comparisons is made in one.
+    Dividing the points into cells costs several passes. A search that needs no more than
+    ``undivided_work`` multiplications, a few seconds on one machine, is made in one.
     """
 
-    cell_rows: int = 4096
+    cell_rows: int = 8192
     block_rows: int | None = None
-    undivided_pairs: int = 1 << 29
+    undivided_work: int = 1 << 38
 
     def block_rows_for(self, points: Points) -> int:
         return self.block_rows or block_rows_for(points.width)
 
     def is_small(self, points: Points) -> bool:
-        return points.count * points.wanted <= self.undivided_pairs
+        return points.count * points.wanted * (points.width + PAIR_OVERHEAD) <= self.undivided_work
 
 
 EXACT_SEARCH = Search()
-APPROXIMATE_SEARCH = Search(cell_rows=1024)
+APPROXIMATE_SEARCH = Search(cell_rows=2048, undivided_work=1 << 36)
 
 
 def user_similarity(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -56,13 +60,20 @@ def user_similarity(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _without_surplus_copies(members: Side, rule: Rule) -> Side:
+    """Ties go to the lower id, so of many equal points only the first few can ever be matches."""
+    keyed = members.rows.withColumn("direction", direction_digest())
+    firsts = top_rows(keyed, ["direction"], ["id"], rule.k + 1)
+    return Side.of(materialize(firsts.select(members.rows.columns)))
+
+
 def _cells_for_recall(points: Points, cells: Cells, rule: Rule, recall: float) -> int:
     """How many of a query's closest cells hold ``recall`` of its matches, by exact trial."""
     spark = points.rows.sparkSession
     trial = sample_of(cells.queries.rows, points.wanted, CALIBRATION_QUERIES).toArrow()
     exact = best_matches(
         Side.undivided(spark.createDataFrame(trial), len(trial)),
-        Side.undivided(cells.members.rows, points.count),
+        Side.undivided(cells.members.rows, sum(cells.members.sizes.values())),
         rule,
     )
     homes = cells.members.rows.select(F.col("id").alias("match_id"), "cell")
@@ -100,6 +111,7 @@ def nearest_points(
         )
     else:
         cells = divide(points, search.cell_rows)
+        cells = replace(cells, members=_without_surplus_copies(cells.members, rule))
         nearest = None if recall is None else _cells_for_recall(points, cells, rule, recall)
         matches = best_matches(cells.queries, cells.members, rule, cells.within_reach(nearest))
     return matches.where(F.col("rank") > skip).select(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewrec.functions import arrays
@@ -16,6 +16,7 @@ from reviewrec.functions.vectors import varies
 from reviewrec.runtime import lookup, measure
 
 DENSE_TERMS = 1024
+COPY_DECIMALS = 13
 
 _SPARSE_SCHEMA = (
     "id string, vector binary, rare array<struct<term: string, weight: double>>, rare_mean double"
@@ -66,7 +67,7 @@ def _sparse_directions(batch: pa.RecordBatch, common: pa.Array, terms: int) -> p
 
     The vector holds the common terms, the rating, and two numbers for the rare terms: their
     component along the all-ones direction, and the length of what is left. So the dot product of
-    two vectors is an upper bound on the correlation, and `similarities_to` makes it exact.
+    two vectors is an upper bound on the correlation, which scoring then makes exact.
     """
     rows, cells = arrays.flatten(batch["terms"])
     columns = pc.index_in(cells.field("term"), common).fill_null(-1).to_numpy()
@@ -118,29 +119,11 @@ def sparse_points(
     return _stored(points if terms > len(common) else points.drop("rare", "rare_mean"), targets)
 
 
-def similarities_to(members: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """A function from a few query points to their exact similarities with all of ``members``."""
-    theirs = arrays.from_packed(members["vector"])
-    if "rare" not in members.column_names:
-        return lambda queries: arrays.from_packed(queries["vector"]) @ theirs.T
-
-    theirs = np.column_stack([theirs[:, :-1], -members["rare_mean"].to_numpy()])
-    holders, cells = arrays.flatten(members["rare"])
-    coded = cells.field("term").dictionary_encode()
-    term_codes = coded.indices.to_numpy()
-    by_term = np.argsort(term_codes, kind="stable")
-    holders, weights = holders[by_term], cells.field("weight").to_numpy()[by_term]
-    starts = np.searchsorted(term_codes[by_term], np.arange(len(coded.dictionary) + 1))
-
-    def similarities(queries: pa.Table) -> np.ndarray:
-        ours = arrays.from_packed(queries["vector"])[:, :-1]
-        result = np.column_stack([ours, queries["rare_mean"].to_numpy()]) @ theirs.T
-        rows, own = arrays.flatten(queries["rare"])
-        codes = pc.index_in(own.field("term"), coded.dictionary).fill_null(-1).to_numpy()
-        own_weights = own.field("weight").to_numpy()
-        for at in np.flatnonzero(codes >= 0):
-            shared = slice(starts[codes[at]], starts[codes[at] + 1])
-            result[rows[at], holders[shared]] += own_weights[at] * weights[shared]
-        return result
-
-    return similarities
+def direction_digest(vector: Column | str = "vector") -> Column:
+    """A key that copies of a point share, even if they differ by floating-point noise."""
+
+    @F.arrow_udf("binary")
+    def denoised(packed: pa.Array) -> pa.Array:
+        return arrays.to_packed(arrays.from_packed(packed).round(COPY_DECIMALS) + 0.0)
+
+    return F.sha2(denoised(vector), 256)

@@ -7,115 +7,88 @@ polarity. A review scores the mean of its contributions, or zero if it has none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewrec.functions.expressions import clamp, constant, let
 from reviewrec.functions.text import words
-from reviewrec.runtime import lookup
+from reviewrec.runtime import inline_lookup, lookup
 
 NEGATION_FACTOR = -0.5
-INLINE_LEXICON_TERMS = 20_000
-
-
-def _entries(lexicon: DataFrame) -> DataFrame:
-    return lexicon.select(
-        "term",
-        F.struct(
-            "kind",
-            F.coalesce("polarity", F.lit(0.0)).alias("polarity"),
-            F.coalesce("subjectivity", F.lit(0.0)).alias("subjectivity"),
-            F.coalesce("intensity", F.lit(1.0)).alias("intensity"),
-        ).alias("entry"),
-    )
-
-
-def _contribution(word: Column, previous: Column, earlier: Column) -> tuple[Column, Column]:
-    """A word's (polarity, subjectivity), given the lexicon entries of the two tokens before it."""
-    intensified = previous["kind"] == "intensifier"
-    negated = (previous["kind"] == "negator") | (intensified & (earlier["kind"] == "negator"))
 
-    def scaled(score: str, low: float) -> Column:
-        stronger = clamp(word[score] * previous["intensity"], low, 1.0)
-        return F.when(intensified, stronger).otherwise(word[score])
-
-    turn = F.when(negated, NEGATION_FACTOR).otherwise(1.0)
-    return scaled("polarity", -1.0) * turn, scaled("subjectivity", 0.0)
+_ENTRY = """struct(
+    kind,
+    coalesce(polarity, 0) AS polarity,
+    coalesce(subjectivity, 0) AS subjectivity,
+    coalesce(intensity, 1) AS intensity
+) AS entry"""
+
+
+def _contribution(word: str, previous: str, earlier: str) -> tuple[str, str]:
+    """SQL for a word's polarity and subjectivity, given the entries of the two tokens before it."""
+    intensified = f"{previous}.kind = 'intensifier'"
+    negated = f"{previous}.kind = 'negator' OR ({intensified} AND {earlier}.kind = 'negator')"
+    factor = f"if({intensified}, {previous}.intensity, 1D)"
+    turn = f"if({negated}, {NEGATION_FACTOR}D, 1D)"
+    return (
+        f"greatest(-1D, least(1D, {word}.polarity * {factor})) * {turn}",
+        f"greatest(0D, least(1D, {word}.subjectivity * {factor}))",
+    )
 
 
-def _totals(polarity: Column, subjectivity: Column, count: Column) -> Column:
-    return F.struct(
-        polarity.alias("polarity"), subjectivity.alias("subjectivity"), count.alias("opinion_words")
-    )
+def _sums(polarity: str, subjectivity: str, count: str) -> str:
+    return f"struct({polarity} AS polarity, {subjectivity} AS subjectivity, {count} AS words)"
 
 
-def _totals_in_row(reviews: DataFrame, entries: list[Row], entry_type: str) -> DataFrame:
-    # Spark searches a map literal from the front, so the terms are dealt into tiny maps by hash.
-    buckets: list[dict] = [{} for _ in range(len(entries) + 1)]
-    for term, entry, code in entries:
-        buckets[code % len(buckets)][term] = entry.asDict()
-    table = constant(buckets, f"array<map<string, {entry_type}>>")
-
-    def add_up(found: Column) -> Column:
-        def add(sums: Column, at: Column) -> Column:
-            polarity, subjectivity = _contribution(
-                found[at], F.get(found, at - 1), F.get(found, at - 2)
-            )
-            return _totals(
-                sums["polarity"] + polarity,
-                sums["subjectivity"] + subjectivity,
-                sums["opinion_words"] + 1,
-            )
-
-        places = F.transform(found, lambda entry, at: F.when(entry["kind"] == "word", at))
-        return F.aggregate(F.array_compact(places), _totals(F.lit(0.0), F.lit(0.0), F.lit(0)), add)
-
-    looked_up = F.transform(
-        words("review_text"), lambda word: table[F.pmod(F.hash(word), len(buckets))][word]
+def _sums_in_row(reviews: DataFrame, entry_of: Callable[[Column], Column]) -> DataFrame:
+    polarity, subjectivity = _contribution("found[at]", "get(found, at - 1)", "get(found, at - 2)")
+    added = _sums(f"s.polarity + {polarity}", f"s.subjectivity + {subjectivity}", "s.words + 1")
+    places = "array_compact(transform(found, (entry, at) -> if(entry.kind = 'word', at, NULL)))"
+    total = f"aggregate({places}, {_sums('0D', '0D', '0')}, (s, at) -> {added})"
+    # The outer lambda binds the entries once per row, wherever the optimizer moves the expression.
+    return (
+        reviews.withColumn("_entries", F.transform(words("review_text"), entry_of))
+        .selectExpr("*", f"transform(array(_entries), found -> {total})[0] AS _sums")
+        .drop("_entries")
     )
-    return reviews.select("*", F.inline(F.array(let(looked_up, add_up))))
 
 
-def _totals_by_join(reviews: DataFrame, entries: DataFrame) -> DataFrame:
+def _sums_by_join(reviews: DataFrame, entries: DataFrame) -> DataFrame:
     tokens = (
         reviews.select("review_id", words("review_text").alias("words"))
-        .select("*", F.posexplode_outer("words").alias("at", "word_term"))
-        .select(
-            "review_id",
-            "word_term",
-            F.get("words", F.col("at") - 1).alias("previous_term"),
-            F.get("words", F.col("at") - 2).alias("earlier_term"),
-        )
+        .selectExpr("*", "posexplode_outer(words) AS (at, term)")
+        .selectExpr("review_id", "term", "get(words, at - 1) AS one", "get(words, at - 2) AS two")
     )
-    is_word = F.col("entry.kind") == "word"
-    modifiers = lookup(entries.where(~is_word))
-    found = (
-        tokens.join(lookup(entries.where(is_word)).toDF("word_term", "word"), "word_term")
-        .join(modifiers.toDF("previous_term", "previous"), "previous_term", "left")
-        .join(modifiers.toDF("earlier_term", "earlier"), "earlier_term", "left")
+    modifiers = lookup(entries.where("entry.kind != 'word'"))
+    polarity, subjectivity = _contribution("entry", "previous", "earlier")
+    per_review = (
+        tokens.join(lookup(entries.where("entry.kind = 'word'")), "term")
+        .join(modifiers.toDF("one", "previous"), "one", "left")
+        .join(modifiers.toDF("two", "earlier"), "two", "left")
+        .groupBy("review_id")
+        .agg(F.expr(_sums(f"sum({polarity})", f"sum({subjectivity})", "int(count(*))")))
     )
-    polarity, subjectivity = _contribution(F.col("word"), F.col("previous"), F.col("earlier"))
-    totals = _totals(F.sum(polarity), F.sum(subjectivity), F.count("*").cast("int"))
-    per_review = found.groupBy("review_id").agg(totals.alias("sums")).select("review_id", "sums.*")
-    return reviews.join(per_review, "review_id", "left").fillna(0, per_review.columns[1:])
+    joined = reviews.join(per_review.toDF("review_id", "_sums"), "review_id", "left")
+    return joined.withColumn("_sums", F.expr(f"coalesce(_sums, {_sums('0D', '0D', '0')})"))
 
 
-def review_sentiment(
-    reviews: DataFrame, lexicon: DataFrame, inline_terms: int = INLINE_LEXICON_TERMS
-) -> DataFrame:
+def review_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Replace ``review_text`` with ``polarity``, ``subjectivity`` and ``opinion_words``.
 
-    A lexicon of up to ``inline_terms`` becomes part of the expression, so scoring needs no
-    shuffle and works on streams. A larger one is joined to the tokens, by ``review_id``.
+    A lexicon of ordinary size becomes part of the expression, so scoring needs no shuffle and
+    works on streams. A larger one is joined to the tokens, which needs ``review_id``.
     """
-    entries = _entries(lexicon)
-    head = entries.withColumn("code", F.hash("term")).limit(inline_terms + 1).collect()
-    if len(head) <= inline_terms:
-        totals = _totals_in_row(reviews, head, entries.schema["entry"].dataType.simpleString())
+    entries = lexicon.selectExpr("term", _ENTRY)
+    if entry_of := inline_lookup(entries):
+        summed = _sums_in_row(reviews, entry_of)
     elif reviews.isStreaming:
-        raise ValueError(f"a stream needs a lexicon of at most {inline_terms} terms")
+        raise ValueError("the lexicon is too large to score a stream with")
     else:
-        totals = _totals_by_join(reviews, entries)
-    count = F.greatest("opinion_words", F.lit(1))
-    means = {score: F.col(score) / count for score in ("polarity", "subjectivity")}
-    return totals.withColumns(means).drop("review_text")
+        summed = _sums_by_join(reviews, entries)
+    return summed.selectExpr(
+        "* EXCEPT (review_text, _sums)",
+        "_sums.polarity / greatest(_sums.words, 1) AS polarity",
+        "_sums.subjectivity / greatest(_sums.words, 1) AS subjectivity",
+        "_sums.words AS opinion_words",
+    )

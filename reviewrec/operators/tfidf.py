@@ -2,70 +2,132 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewrec.functions.expressions import let
 from reviewrec.functions.text import term_counts, terms
 from reviewrec.functions.vectors import norm
-from reviewrec.runtime import lookup
+from reviewrec.runtime import inline_lookup, lookup, materialize, measure
 
 # Weights of one term that differ by less than this differ only by floating-point noise.
 CONSTANT_SPREAD = 1e-12
 
 
-def fit_vocabulary(documents: DataFrame, text: str, count: int | None = None) -> DataFrame:
-    """(term, frequency, documents): how many documents have each term, out of how many."""
-    count = documents.count() if count is None else count
-    return (
-        documents.select(F.explode(F.array_distinct(terms(text))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("frequency"), F.lit(count).cast("long").alias("documents"))
-    )
+@dataclass(frozen=True)
+class Vocabulary:
+    """``frequencies`` has (term, frequency): in how many of the ``documents`` each term occurs."""
+
+    frequencies: DataFrame
+    documents: int
+
+    def to_table(self) -> DataFrame:
+        """The form to store: (term, frequency, documents)."""
+        return self.frequencies.withColumn("documents", F.lit(self.documents).cast("long"))
+
+    @staticmethod
+    def from_table(table: DataFrame) -> Vocabulary:
+        any_row = table.first()
+        return Vocabulary(table.drop("documents"), any_row["documents"] if any_row else 0)
+
+    def rarities(self) -> DataFrame:
+        """(term, rarity): the smoothed inverse document frequency."""
+        rarity = f"ln({1 + self.documents} / (1 + frequency)) + 1 AS rarity"
+        return self.frequencies.selectExpr("term", rarity)
+
+
+def fit_vocabulary(documents: DataFrame, text: str) -> Vocabulary:
+    """Count the terms of the column ``text``."""
+    # Every document is given the empty term as well, so the same pass counts the documents.
+    present = F.explode(F.array_union(terms(text), F.array(F.lit("")))).alias("term")
+    counts = documents.select(present).groupBy("term").agg(F.count("*").alias("frequency"))
+    counts, found = measure(counts, documents=F.max("frequency"))
+    return Vocabulary(counts.where("term != ''"), found["documents"] or 0)
+
+
+def _unit_length(raw: Column) -> Column:
+    def scaled(cells: Column, length: Column) -> Column:
+        return F.transform(cells, lambda cell: cell.withField("weight", cell["weight"] / length))
+
+    return let(raw, lambda cells: let(norm(cells["weight"]), partial(scaled, cells)))
+
 
+def _vectors_in_row(documents: DataFrame, text: str, rarity_of: Callable) -> DataFrame:
+    def weighted(cell: Column) -> Column:
+        weight = cell["occurrences"] * rarity_of(cell["term"])
+        return F.struct(cell["term"].alias("term"), weight.alias("weight"))
 
-def _raw_weights(documents: DataFrame, text: str, vocabulary: DataFrame, how: str) -> DataFrame:
-    rarity = F.log((1 + F.col("documents")) / (1 + F.col("frequency"))) + 1
+    known = F.filter(F.transform(term_counts(text), weighted), lambda c: c["weight"].isNotNull())
+    return documents.withColumn("terms", _unit_length(known)).drop(text)
+
+
+def _raw_weights(documents: DataFrame, text: str, vocabulary: Vocabulary, how: str) -> DataFrame:
     kept = [name for name in documents.columns if name != text]
     return (
         documents.select(*kept, F.inline_outer(term_counts(text)))
-        .join(lookup(vocabulary.select("term", rarity.alias("rarity"))), "term", how)
-        .select(*kept, "term", (F.col("occurrences") * F.col("rarity")).alias("weight"))
+        .join(lookup(vocabulary.rarities()), "term", how)
+        .select(*kept, "term", F.expr("occurrences * rarity AS weight"))
     )
 
 
 def term_weights(
-    documents: DataFrame, text: str, vocabulary: DataFrame, key: Sequence[str] = ("review_id",)
+    documents: DataFrame, text: str, vocabulary: Vocabulary, key: Sequence[str] = ("review_id",)
 ) -> DataFrame:
-    """One row per document and known term, with ``term`` and ``weight`` in place of the text."""
+    """One row per document and known term, with ``term`` and ``weight`` in place of the text.
+
+    A small vocabulary is applied within each row, without a shuffle; a large one is joined.
+    """
+    if rarity_of := inline_lookup(vocabulary.rarities()):
+        vectors = _vectors_in_row(documents, text, rarity_of)
+        return vectors.selectExpr("* EXCEPT (terms)", "inline_outer(terms)").dropna(subset="term")
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*key)))
     raw = _raw_weights(documents, text, vocabulary, "inner")
     return raw.withColumn("weight", F.col("weight") / length)
 
 
-def term_vectors(documents: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
+def term_vectors(documents: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
     """One row per document, with ``terms``, an array of (term, weight), in place of the text.
 
     The other columns must tell the documents apart.
     """
+    if rarity_of := inline_lookup(vocabulary.rarities()):
+        return _vectors_in_row(documents, text, rarity_of)
     present = F.when(F.col("weight").isNotNull(), F.struct("term", "weight"))
-    unit = let(
-        norm("terms.weight"),
-        lambda length: F.transform("terms", lambda t: t.withField("weight", t["weight"] / length)),
-    )
     return (
         _raw_weights(documents, text, vocabulary, "left")
         .groupBy([name for name in documents.columns if name != text])
-        .agg(F.collect_list(present).alias("terms"))
-        .withColumn("terms", unit)
+        .agg(_unit_length(F.collect_list(present)).alias("terms"))
     )
 
 
-def summary_tfidf(reviews: DataFrame, count: int | None = None) -> DataFrame:
+def summary_tfidf(reviews: DataFrame) -> DataFrame:
     """`term_weights` of the summaries, with the vocabulary fitted on the same reviews."""
-    return term_weights(reviews, "summary", fit_vocabulary(reviews, "summary", count))
+    return term_weights(reviews, "summary", fit_vocabulary(reviews, "summary"))
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """The `term_vectors` of reviews and their vocabulary, computed once for all later passes."""
+
+    vectors: DataFrame
+    vocabulary: Vocabulary
+
+    @property
+    def documents(self) -> int:
+        return self.vocabulary.documents
+
+    def weights(self) -> DataFrame:
+        return self.vectors.selectExpr("review_id", "inline(terms)")
+
+
+def weigh_reviews(reviews: DataFrame, text: str = "summary") -> Corpus:
+    """Fit the vocabulary on all of ``reviews``; their other columns are carried along."""
+    vocabulary = fit_vocabulary(reviews, text)
+    return Corpus(materialize(term_vectors(reviews, text, vocabulary)), vocabulary)
 
 
 def term_moments(weights: DataFrame, documents: int) -> DataFrame:

@@ -3,14 +3,14 @@
 Members are grouped into cells, and a query visits only some cells. Within a cell, members are
 hashed into shards and visitors into slices; a tile is one shard with one slice. So a crowded or
 popular cell becomes many tasks, no task holds more than two blocks of vectors, and a tile emits at
-most k rows per query. A first pass over each query's own cell gives it a floor, its k-th best
-score so far. The second pass goes only to cells that could beat that floor.
+most k rows per query. A first pass over each query's own cell gives it a floor, a score that k
+matches already reach. The second pass goes only to cells that could beat that floor.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,17 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewrec.functions.expressions import RESOLUTION, comparable, constant
+from reviewrec.functions.scoring import Pairs, pairs_reaching
 from reviewrec.operators.numbering import top_rows
-from reviewrec.operators.points import similarities_to
 from reviewrec.runtime import materialize, parallelism
 
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 32_768
 BLOCK_BYTES = 48 << 20
 MIN_TILE_PAIRS = 500_000
 MAX_TASKS = 100_000
-QUERY_CHUNK = 128
+GROUPS_PER_MATCH = 8
 
-MATCH_SCHEMA = "id string, match_id string, score double"
+MATCH_SCHEMA = "id string, match_id string, score double, rank int"
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Side:
 
     @staticmethod
     def undivided(rows: DataFrame, count: int) -> Side:
-        return Side(rows.withColumn("cell", F.lit(0)), {0: count} if count else {})
+        return Side(rows.withColumn("cell", F.lit(0)), {0: count})
 
 
 @dataclass(frozen=True)
@@ -64,139 +64,131 @@ def block_rows_for(width: int) -> int:
     return max(1, min(BLOCK_ROWS, BLOCK_BYTES // (8 * max(width, 1))))
 
 
-def _layout(queries: Side, members: Side, block_rows: int, cores: int) -> tuple[list[dict], int]:
-    """Shards, slices and the first tile number of every cell, and the number of tiles."""
-    work = sum(count * members.sizes.get(cell, 0) for cell, count in queries.sizes.items())
-    fair_share = max(work / cores, MIN_TILE_PAIRS)
-    layout, tiles = [], 0
-    for cell in range(max([*members.sizes, *queries.sizes], default=0) + 1):
-        held, visiting = members.sizes.get(cell, 0), queries.sizes.get(cell, 0)
-        shards, slices = math.ceil(held / block_rows), math.ceil(visiting / block_rows)
-        while held * visiting > fair_share * shards * slices:
-            # A copy of a query also costs its result rows, so queries are copied less readily.
-            if held / shards > 4 * visiting / slices:
-                shards *= 2
-            else:
-                slices *= 2
-        layout.append({"shards": shards, "slices": slices, "first": tiles})
-        tiles += shards * slices
-    return layout, tiles
-
-
-def map_tiles(
-    queries: Side,
-    members: Side,
-    block_rows: int,
-    task: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    barred: DataFrame | None = None,
-) -> DataFrame:
-    """Run ``task(queries, members)`` on every tile.
-
-    A row of ``barred`` (cell, id, barred_id) joins the queries of the tile where that pair meets.
-    """
-    spark = members.rows.sparkSession
-    layout, tiles = _layout(queries, members, block_rows, parallelism(spark))
-    tasks = max(1, min(tiles, MAX_TASKS))
-    plan = constant(layout, "array<struct<shards: int, slices: int, first: bigint>>")[F.col("cell")]
-
-    def own(id_column: str, parts: str) -> Column:
-        return F.array(F.pmod(F.xxhash64(id_column), plan[parts]))
-
-    def every(parts: str) -> Column:
-        return F.sequence(F.lit(0).cast("long"), plan[parts] - 1)
-
-    def tiled(rows: DataFrame, shards: Column, slices: Column) -> DataFrame:
-        tile = plan["first"] + F.col("shard") * plan["slices"] + F.col("slice")
-        return (
-            rows.where((plan["shards"] > 0) & (plan["slices"] > 0))
-            .withColumn("shard", F.explode(shards))
-            .withColumn("slice", F.explode(slices))
-            .withColumns({"tile": tile, "task": (tile % tasks).cast("int")})
-            .drop("shard", "slice")
+class Tiling:
+    """How many shards and slices each cell is cut into, so that tiles are small and even."""
+
+    def __init__(self, queries: Side, members: Side, block_rows: int):
+        self._queries, self._members = queries.rows, members.rows
+        work = sum(count * members.sizes.get(cell, 0) for cell, count in queries.sizes.items())
+        fair_share = max(work / parallelism(members.rows.sparkSession), MIN_TILE_PAIRS)
+        self._cuts, self._tiles = [], 0
+        for cell in range(max([*members.sizes, *queries.sizes], default=0) + 1):
+            held, visiting = members.sizes.get(cell, 0), queries.sizes.get(cell, 0)
+            shards, slices = math.ceil(held / block_rows), math.ceil(visiting / block_rows)
+            while held * visiting > fair_share * shards * slices:
+                # A copy of a query also costs its result rows, so queries are copied less readily.
+                if held / shards > 16 * visiting / slices:
+                    shards *= 2
+                else:
+                    slices *= 2
+            self._cuts.append({"shards": shards, "slices": slices, "start": self._tiles})
+            self._tiles += shards * slices
+
+    @property
+    def splits_cells(self) -> bool:
+        """Whether a query can meet the members of one cell in more than one tile."""
+        return any(cut["shards"] > 1 for cut in self._cuts)
+
+    def apply(
+        self, task: Callable[[pa.Table, pa.Table], pa.Table], barred: DataFrame | None = None
+    ) -> DataFrame:
+        """Run ``task(queries, members)``, which returns a `match_table`, on every tile.
+
+        A row of ``barred`` (cell, id, barred_id) joins the queries of the tile where the two meet.
+        """
+        tasks = max(1, min(self._tiles, MAX_TASKS))
+        cuts = constant(self._cuts, "array<struct<shards: bigint, slices: bigint, start: bigint>>")
+        cut = cuts[F.col("cell")]
+
+        def pieces(count: str, by: str | None) -> str:
+            return f"array(pmod(xxhash64({by}), {count}))" if by else f"sequence(0, {count} - 1)"
+
+        def tiled(rows: DataFrame, shard_by: str | None, slice_by: str | None) -> DataFrame:
+            """Send each row to its own shard or slice, and to all of the other kind."""
+            tile = "(cut.start + shard * cut.slices + slice)"
+            return (
+                rows.withColumn("cut", cut)
+                .where("cut.shards * cut.slices > 0")
+                .selectExpr("*", f"explode({pieces('cut.shards', shard_by)}) AS shard")
+                .selectExpr("*", f"explode({pieces('cut.slices', slice_by)}) AS slice")
+                .selectExpr(*rows.columns, f"{tile} AS tile", f"int({tile} % {tasks}) AS task")
+            )
+
+        visitors = tiled(self._queries, None, "id")
+        if barred is not None:
+            bars = tiled(barred, "barred_id", "id")
+            visitors = visitors.unionByName(bars, allowMissingColumns=True)
+        left, right = (
+            rows.toDF(*rows.columns).repartitionById(tasks, "task").groupBy("task", "tile")
+            for rows in (visitors, tiled(self._members, "id", None))
         )
-
-    visitors = tiled(queries.rows, every("shards"), own("id", "slices"))
-    if barred is not None:
-        bars = tiled(barred, own("barred_id", "shards"), own("id", "slices"))
-        visitors = visitors.unionByName(bars, allowMissingColumns=True)
-    residents = tiled(members.rows, own("id", "shards"), every("slices"))
-    left, right = (
-        rows.toDF(*rows.columns).repartitionById(tasks, "task").groupBy("task", "tile")
-        for rows in (visitors, residents)
-    )
-    return left.cogroup(right).applyInArrow(task, schema)
+        return left.cogroup(right).applyInArrow(task, MATCH_SCHEMA)
 
 
-def score_chunks(queries: pa.Table, members: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """A tile's scores, a few queries at a time: (first query, queries by members)."""
-    if len(queries) and len(members):
-        similarities = similarities_to(members)
-        for start in range(0, len(queries), QUERY_CHUNK):
-            yield start, similarities(queries.slice(start, QUERY_CHUNK))
+def _ranks(ordered_rows: np.ndarray) -> np.ndarray:
+    return np.arange(1, len(ordered_rows) + 1) - np.searchsorted(ordered_rows, ordered_rows)
 
 
-def match_table(queries: pa.Table, members: pa.Table, found: list[tuple]) -> pa.Table:
-    """Rows of `MATCH_SCHEMA` from pieces of (query positions, member positions, scores)."""
+def match_table(queries: pa.Table, members: pa.Table, found: Iterable[Pairs]) -> pa.Table:
+    """Rows of `MATCH_SCHEMA` for pairs in query order; ``rank`` counts each query's pairs."""
     nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-    ours, theirs, scores = map(np.concatenate, zip(nothing, *found))
+    rows, columns, scores = map(np.concatenate, zip(nothing, *found))
     return pa.table(
-        {"id": queries["id"].take(ours), "match_id": members["id"].take(theirs), "score": scores}
+        {
+            "id": queries["id"].take(rows),
+            "match_id": members["id"].take(columns),
+            "score": scores,
+            "rank": _ranks(rows).astype(np.int32),
+        }
     )
 
 
-def _positions(ids: pa.ChunkedArray, among: pa.Table) -> np.ndarray:
-    return pc.index_in(ids, among["id"].combine_chunks()).fill_null(-1).to_numpy()
-
-
-def _best_in_tile(queries: pa.Table, members: pa.Table, rule: Rule) -> pa.Table:
-    members = members.sort_by([("id", "descending")])
-    bars = [(queries["id"], queries["id"])] if rule.exclude_self else []
-    if "barred_id" in queries.column_names:
-        barred = queries.filter(queries["barred_id"].is_valid())
-        queries = queries.filter(queries["barred_id"].is_null())
-        bars.append((barred["id"], barred["barred_id"]))
-    bars = [(_positions(ours, queries), _positions(theirs, members)) for ours, theirs in bars]
-    floors = np.rint(queries["floor"].to_numpy() * RESOLUTION)
-    # A key is the score in billionths plus a fraction for the member's place, so that a single
-    # partial sort settles ties by id, however many members are equal.
-    places = 1 << len(members).bit_length()
-    fractions = np.arange(len(members)) / places
-    k = min(rule.k, len(members))
-
-    found = []
-    for start, scores in score_chunks(queries, members):
-        keys = scores * RESOLUTION
-        np.rint(keys, out=keys)
+def _barred_places(
+    visitors: pa.Table, members: pa.Table, rule: Rule
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The real queries among a tile's visitors, and the places of the pairs that must not match."""
+    queries, ours, theirs = visitors, [], []
+    if "barred_id" in visitors.column_names:
+        queries = visitors.filter(visitors["barred_id"].is_null())
+        ours, theirs = visitors["id"].chunks, visitors["barred_id"].chunks
+    selves = queries["id"].chunks if rule.exclude_self else []
+
+    def places(ids: list[pa.Array], among: pa.Table) -> np.ndarray:
+        found = pc.index_in(pa.chunked_array(ids, among["id"].type), among["id"].combine_chunks())
+        return found.fill_null(-1).to_numpy()
+
+    rows, columns = places(ours + selves, queries), places(theirs + selves, members)
+    return queries, rows[columns >= 0], columns[columns >= 0]
+
+
+def _best_in_tile(visitors: pa.Table, members: pa.Table, rule: Rule) -> pa.Table:
+    queries, barred_rows, barred_columns = _barred_places(visitors, members, rule)
+    floors = queries["floor"].to_numpy() - 1 / RESOLUTION
+    ceiling = math.inf if rule.below is None else rule.below - 0.5 / RESOLUTION
+    id_order = np.argsort(pc.sort_indices(members["id"]).to_numpy())
+    groups = min(len(members), GROUPS_PER_MATCH * rule.k)
+
+    def least(chunk: slice, rough: np.ndarray, error: float) -> np.ndarray:
+        """The k-th highest of the maxima of groups of members: k matches reach it for certain."""
+        here = (barred_rows >= chunk.start) & (barred_rows < chunk.stop)
+        rough[barred_rows[here] - chunk.start, barred_columns[here]] = -np.inf
         if rule.below is not None:
-            keys[keys >= round(rule.below * RESOLUTION)] = -np.inf
-        for ours, theirs in bars:
-            here = (ours >= start) & (ours < start + len(keys)) & (theirs >= 0)
-            keys[ours[here] - start, theirs[here]] = -np.inf
-        keys += fractions
-        keys.partition(-k, axis=1)
-        best = keys[:, -k:]
-        rows, at = np.nonzero(np.isfinite(best) & (best >= floors[start : start + len(keys), None]))
-        theirs = np.rint(np.mod(best[rows, at], 1.0) * places).astype(np.int64)
-        found.append((start + rows, theirs, scores[rows, theirs]))
-    return match_table(queries, members, found)
-
-
-def _candidates(queries: Side, members: Side, rule: Rule, barred: DataFrame | None) -> DataFrame:
-    if barred is not None:
-        barred = barred.join(queries.rows.select("cell", "id"), ["cell", "id"], "left_semi")
-    return map_tiles(
-        queries,
-        members,
-        rule.block_rows,
-        lambda visitors, residents: _best_in_tile(visitors, residents, rule),
-        MATCH_SCHEMA,
-        barred,
-    )
+            rough[rough > ceiling + error] = -np.inf
+        if groups < rule.k:
+            return floors[chunk]
+        tops = rough[:, len(members) % groups :].reshape(len(rough), -1, groups).max(axis=1)
+        tops[tops > ceiling - error] = -np.inf
+        return np.maximum(floors[chunk], np.partition(tops, -rule.k)[:, -rule.k] - error)
 
+    def best(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> Pairs:
+        kept = np.flatnonzero((scores < ceiling) & (scores >= floors[rows]))
+        shortfall = np.rint(RESOLUTION - scores[kept] * RESOLUTION).astype(np.int64)
+        # One integer holds query, score and id order, which sorts far faster than three keys.
+        key = (((rows[kept] - rows[:1]) << 31) + shortfall) * len(members) + id_order[columns[kept]]
+        kept = kept[np.argsort(key)][_ranks(rows[kept]) <= rule.k]
+        return rows[kept], columns[kept], scores[kept]
 
-def _ranked(candidates: DataFrame, k: int) -> DataFrame:
-    return top_rows(candidates, ["id"], [comparable("score").desc(), "match_id"], k)
+    return match_table(queries, members, [best(*p) for p in pairs_reaching(queries, members, least)])
 
 
 def best_matches(
@@ -206,22 +198,33 @@ def best_matches(
     further_cells: Column | None = None,
     barred: DataFrame | None = None,
 ) -> DataFrame:
-    """(id, match_id, score, rank) for queries that each sit in one cell. Scores lie in [-1, 1].
+    """(id, match_id, score, rank) for queries that each sit in one cell. No vector is over 1 long.
 
     ``further_cells`` lists, from a query's ``vector``, ``cell`` and ``floor``, the other cells that
     it must visit. Without it, only its own cell is searched.
     """
-    unbounded = Side(queries.rows.withColumn("floor", F.lit(-math.inf)), queries.sizes)
-    at_home = _ranked(_candidates(unbounded, members, rule, barred), rule.k)
+
+    def search(visits: Side) -> tuple[DataFrame, bool]:
+        tiling, bars = Tiling(visits, members, rule.block_rows), barred
+        if bars is not None:
+            bars = bars.join(visits.rows.select("cell", "id"), ["cell", "id"], "left_semi")
+        found = tiling.apply(lambda visitors, held: _best_in_tile(visitors, held, rule), bars)
+        return found, tiling.splits_cells
+
+    def merged(candidates: DataFrame) -> DataFrame:
+        order = [comparable("score").desc(), "match_id"]
+        return top_rows(candidates.drop("rank"), ["id"], order, rule.k)
+
+    at_home, split = search(Side(queries.rows.withColumn("floor", F.lit(-math.inf)), queries.sizes))
     if further_cells is None:
-        return at_home
+        return merged(at_home) if split else at_home
 
     at_home = materialize(at_home)
-    floors = at_home.where(F.col("rank") == rule.k).select("id", F.col("score").alias("floor"))
+    floors = at_home.where(F.col("rank") == rule.k).groupBy("id").agg(F.max("score").alias("floor"))
     routed = materialize(
         queries.rows.join(floors, "id", "left")
         .withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
         .withColumn("cell", further_cells)
     )
-    visits = Side.of(routed.withColumn("cell", F.explode("cell")))
-    return _ranked(at_home.drop("rank").union(_candidates(visits, members, rule, barred)), rule.k)
+    elsewhere, _ = search(Side.of(routed.withColumn("cell", F.explode("cell"))))
+    return merged(at_home.union(elsewhere))

@@ -115,9 +115,9 @@ def tfidf_delivered_reviews(
 
     Writes ``vocabulary``. Terms it lacks are dropped, so no delivered record affects another.
     """
-    tables = Tables(spark, inputs)
-    fitted = tfidf.fit_vocabulary(tables.texts("summary"), "summary", tables.review_count())
-    vocabulary = Output(spark, output_dir).store("vocabulary", fitted)
+    tables, output = Tables(spark, inputs), Output(spark, output_dir)
+    fitted = tfidf.fit_vocabulary(tables.texts("summary"), "summary")
+    vocabulary = tfidf.Vocabulary.from_table(output.store("vocabulary", fitted.to_table()))
     key = ["file_id", "record_no"]
     summaries = delivered_reviews(tables).select(*key, "summary")
     return tfidf.term_weights(summaries, "summary", vocabulary, key)

@@ -93,4 +93,4 @@ def audit_reviews(spark: SparkSession, inputs: Inputs, output_dir: str | None =
     reviews = tables.whole("reviews", "review_id", *PAIR, "rating", "summary", "review_text")
     problems = audit.review_problems(spread(reviews, "review_id"), tables.items())
     flagged = output.store("flagged_reviews", problems.where(F.size("problems") > 0))
-    return audit.problem_counts(flagged, tables.review_count())
+    return audit.problem_counts(flagged, reviews.count())

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewrec.operators import neighbours, points, profiles, ranking, ratings, titles
+from reviewrec.operators import neighbours, points, profiles, ranking, ratings, tfidf, titles
 from reviewrec.operators.ratings import PAIR
 from reviewrec.plans.similarity import profile_vectors
 from reviewrec.sources import csv_files
@@ -62,9 +62,9 @@ def recommend_by_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def recommend_by_term_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Recommend from neighbours by raw summary terms and rating: no axes and no lexicon."""
     tables = Tables(spark, inputs)
-    summaries = profiles.weigh_summaries(tables.texts("summary"))
-    users = profiles.user_term_profiles(summaries.vectors, ["rating"])
-    placed = points.sparse_points(users, summaries.vocabulary, tables.requesters())
+    corpus = tfidf.weigh_reviews(tables.texts("summary"))
+    users = profiles.user_term_profiles(corpus.vectors, ["rating"])
+    placed = points.sparse_points(users, corpus.vocabulary.frequencies, tables.requesters())
     similar = neighbours.nearest_points(placed)
     return _neighbour_list(tables, similar, ranking.PROFILE_CONFIDENCE_CAP)
 

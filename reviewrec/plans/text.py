@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewrec.operators import audit, pca, profiles, sentiment, tfidf
 from reviewrec.operators.ratings import PAIR
-from reviewrec.runtime import in_parallel, materialize
+from reviewrec.runtime import in_parallel
 from reviewrec.sources.store import Output
 from reviewrec.sources.tables import Inputs, Tables
 
@@ -31,23 +31,20 @@ def rating_sentiment_mismatch(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return flagged.select("review_id", *PAIR, "rating", "polarity", "kind")
 
 
-def _weights(tables: Tables, text: str) -> tuple[DataFrame, int]:
-    """The term weights of a text column, stored for several passes, and the number of reviews."""
-    reviews, count = tables.texts(text).select("review_id", text), tables.review_count()
-    vocabulary = tfidf.fit_vocabulary(reviews, text, count)
-    return materialize(tfidf.term_weights(reviews, text, vocabulary)), count
+def _corpus(tables: Tables, text: str) -> tfidf.Corpus:
+    return tfidf.weigh_reviews(tables.texts(text).select("review_id", text), text)
 
 
 def summary_tfidf(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Weight the terms of every summary by TF-IDF, scaled to unit length."""
-    tables = Tables(spark, inputs)
-    summaries = tables.texts("summary").select("review_id", "summary")
-    return tfidf.summary_tfidf(summaries, tables.review_count())
+    reviews = Tables(spark, inputs).texts("summary")
+    return tfidf.summary_tfidf(reviews.select("review_id", "summary"))
 
 
 def standardize_term_weights(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Scale each summary term to mean 0 and deviation 1 over all reviews, staying sparse."""
-    return tfidf.standardize(*_weights(Tables(spark, inputs), "summary")).drop("weight")
+    corpus = _corpus(Tables(spark, inputs), "summary")
+    return tfidf.standardize(corpus.weights(), corpus.documents).drop("weight")
 
 
 def summary_pca_axes(
@@ -57,21 +54,19 @@ def summary_pca_axes(
 
     Writes ``vocabulary``, ``term_loadings`` (a row per term) and ``axes`` (a row per axis).
     """
-    output = Output(spark, output_dir)
-    reviews = Tables(spark, inputs).texts("summary").select("review_id", "summary")
-    summaries = profiles.weigh_summaries(reviews)
-    axes = summaries.axes()
+    corpus, output = _corpus(Tables(spark, inputs), "summary"), Output(spark, output_dir)
+    axes = pca.fit_axes(corpus)
     return in_parallel(
         spark,
         lambda: output.store("axes", axes.by_axis()),
         lambda: output.store("term_loadings", axes.loadings),
-        lambda: output.store("vocabulary", summaries.vocabulary),
+        lambda: output.store("vocabulary", corpus.vocabulary.to_table()),
     )[0]
 
 
 def review_text_pca_axes(spark: SparkSession, inputs: Inputs, count: int = BODY_AXES) -> DataFrame:
     """Fit the leading principal axes of the review bodies, over their whole vocabulary."""
-    axes = pca.fit_leading_axes(*_weights(Tables(spark, inputs), "review_text"), count)
+    axes = pca.fit_leading_axes(_corpus(Tables(spark, inputs), "review_text"), count)
     terms = F.lit(axes.terms).cast("long").alias("terms")
     return axes.by_axis().select("axis", terms, "variance_share", "loadings")
 

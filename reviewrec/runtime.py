@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewrec.folders import Scratch, run_folder
+from reviewrec.functions.expressions import constant
 
 BROADCAST_SETTING = "spark.reviewrec.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 48 << 20
+INLINE_ROWS = 32_768
+INLINE_ROW_BYTES = 256
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -52,14 +55,14 @@ def spill(frame: DataFrame, label: str, **options: str) -> tuple[DataFrame, Scra
     return frame.sparkSession.read.schema(frame.schema).parquet(scratch.path), scratch
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(16 + 8 * len(schema)).cast("long")
+def _total_bytes(schema: T.StructType) -> Column:
+    sizes = [f"{16 + 8 * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, T.ArrayType):
-            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return size
+            sizes.append(f"8L * coalesce(array_size(`{field.name}`), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def lookup(frame: DataFrame) -> DataFrame:
@@ -70,9 +73,26 @@ def lookup(frame: DataFrame) -> DataFrame:
     adaptive execution can split the partner's hot keys; it cannot when the join reads straight
     from an aggregation on the same key.
     """
-    stored, found = measure(frame, size=F.sum(_row_bytes(frame.schema)))
-    small = (found["size"] or 0) <= broadcast_limit(frame.sparkSession)
-    return F.broadcast(stored) if small else stored
+    stored, found = measure(frame, size=_total_bytes(frame.schema))
+    return F.broadcast(stored) if found["size"] <= broadcast_limit(frame.sparkSession) else stored
+
+
+def inline_lookup(table: DataFrame) -> Callable[[Column], Column] | None:
+    """A table of (unique text key, value) as an expression; None if it has too many rows.
+
+    Unlike a join, the expression works on the elements of an array, so nothing has to be exploded
+    and regrouped. Spark searches a map literal from the front, so the keys are dealt into tiny
+    maps by their hash.
+    """
+    limit = min(INLINE_ROWS, broadcast_limit(table.sparkSession) // INLINE_ROW_BYTES)
+    head = table.select("*", F.hash(table.columns[0])).limit(limit + 1).toArrow()
+    if len(head) > limit:
+        return None
+    buckets: list[dict] = [{} for _ in range(len(head) // 2 + 1)]
+    for key, value, code in zip(*[column.to_pylist() for column in head.columns]):
+        buckets[code % len(buckets)][key] = value
+    maps = constant(buckets, f"array<map<string, {table.schema[1].dataType.simpleString()}>>")
+    return lambda key: maps[F.pmod(F.hash(key), len(buckets))][key]
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

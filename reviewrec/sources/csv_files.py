@@ -43,7 +43,7 @@ FACTOR_KEY = "reviewerID"
 
 # Spark reads a quoted empty field as null unless nulls go by another name. This one is made of
 # Unicode noncharacters; an unquoted empty field still reads as null.
-_NULL_NAME = "￿￾"
+_NULL_NAME = "\uffff\ufffe"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

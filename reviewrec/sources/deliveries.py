@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 
 from reviewrec import folders
 from reviewrec.functions.expressions import once
+from reviewrec.runtime import parallelism
 from reviewrec.sources.csv_files import REQUIRED_REVIEW_HEADERS, REVIEW_LAYOUT
 
 REJECTION_REASONS = ("missing_column", "field_count", "bad_rating")
+TASK_BYTES = 16 << 20
 
 # A field is an optional quoted part, then anything up to a comma or a line end. The quantifiers
 # never give back, which keeps matching linear and off the stack for very long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _RATING = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 _COLUMNS = [name for name, _ in REVIEW_LAYOUT.values()]
 
@@ -131,4 +133,6 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     """(file_id, csv_text) of the files under ``path``, as `write_delivery_files` names them."""
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     file_id = F.regexp_extract("_metadata.file_path", r".*file_id=(-?\d+)", 1).cast("bigint")
-    return texts.select(file_id.alias("file_id"), F.col("value").alias("csv_text"))
+    # Spark would give every few dozen tiny files a task, and so an output file, of their own.
+    tasks = max(parallelism(spark), folders.size(spark, path) // TASK_BYTES)
+    return texts.select(file_id.alias("file_id"), F.col("value").alias("csv_text")).coalesce(tasks)

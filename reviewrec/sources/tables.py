@@ -73,9 +73,6 @@ class Tables:
         reviews = self.select("reviews", "review_id", "user_id", "item_id", "rating", *columns)
         return spread(reviews, "review_id")
 
-    def review_count(self) -> int:
-        return self.whole("reviews", "review_id").count()
-
     def names(self) -> DataFrame:
         return self.select("reviews", "review_id", "user_id", "user_name")
 

@@ -41,7 +41,7 @@ RATINGS = [1.0, 2.0, 3.0, 3.0, 4.0, 4.0, 4.0, 5.0, 5.0, 5.0, 5.0, 4.5, 0.0, 6.0,
 HEADER = "reviewerID,reviewerName,asin,overall,summary,reviewText"
 FILES = [
     f'{HEADER}\nu01,Al,i001,5,"good, ""great"" lamp","line\nfeed \\"\n007,,7,4.5,,""\n',
-    f"﻿{HEADER}\r\n\r\nnew1, padded ,i001,-2,unheard kettle, x \r\nnew1,,i002,3,,\r\n,,i003,,,",
+    f"\ufeff{HEADER}\r\n\r\nnew1, padded ,i001,-2,unheard kettle, x \r\nnew1,,i002,3,,\r\n,,i003,,,",
     'overall,helpful,asin,reviewerID\n4,"[1, 2]",fresh,new2\n4,"[1, 2]",fresh,new2\n2,,i000,new2\n',
     "reviewerID,overall\nu01,5\nu02,five,extra\n",
     f'{HEADER}\nu01,,i1,five,,\nu01,,i1,"4,5",,\nu01,,i1,4.,,\nu01,,i1, 4,,\nu01,,i1,"4\n",,\n',

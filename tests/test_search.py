@@ -11,7 +11,7 @@ from reviewrec.operators.neighbours import Search
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 
-DIVIDED = Search(cell_rows=40, block_rows=64, undivided_pairs=0)
+DIVIDED = Search(cell_rows=40, block_rows=64, undivided_work=0)
 
 
 def as_vectors(spark, table: pd.DataFrame):
@@ -67,7 +67,7 @@ def test_bounds_skip_most_cells_of_clustered_points(spark):
 @pytest.mark.parametrize("spread", [0.3, 30.0], ids=["clustered", "shapeless"])
 def test_approximate_search_reaches_its_recall(spark, spread):
     table = labelled(clustered(1500, 12, spread))
-    search = Search(cell_rows=40, undivided_pairs=0)
+    search = Search(cell_rows=40, undivided_work=0)
     found = rows_of(neighbours.approximate_neighbours(as_vectors(spark, table), search=search))
     exact = {(user, other) for user, _, other, _ in brute_force.neighbours(table)}
     assert 0.93 < sum((user, other) in exact for user, _, other, _ in found) / len(exact) < 1

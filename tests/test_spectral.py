@@ -1,10 +1,9 @@
 """The distributed eigensolver, and the axes and decompositions built on it, on hard cases."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
-from reviewrec.operators import pca, profiles, tucker
+from reviewrec.operators import pca, tfidf, tucker
 from reviewrec.operators.panels import links_of, to_panels
 from reviewrec.operators.spectral import Goal, leading_directions
 from reviewrec.runtime import BROADCAST_SETTING
@@ -14,9 +13,9 @@ from tests.comparison import assert_same_rows
 CELL_SCHEMA = "user_id string, item_id string, rating double, polarity double, subjectivity double"
 
 
-def summaries_of(spark, texts: list) -> profiles.Summaries:
+def summaries_of(spark, texts: list) -> tfidf.Corpus:
     reviews = spark.createDataFrame(list(enumerate(texts)), "review_id long, summary string")
-    return profiles.weigh_summaries(reviews)
+    return tfidf.weigh_reviews(reviews)
 
 
 def random_texts() -> list:
@@ -65,7 +64,7 @@ def test_a_wide_vocabulary_gives_the_same_axes_and_components(spark, settings, m
     settings({BROADCAST_SETTING: "0"})
     texts = random_texts()
     summaries = summaries_of(spark, texts)
-    axes = pca.fit_axes(summaries.vectors, summaries.vocabulary, summaries.count, narrow_terms=5)
+    axes = pca.fit_axes(summaries, narrow_terms=5)
 
     _, matrix = brute_force.tfidf_matrix(texts)
     shares, expected = brute_force.principal_axes(matrix)
@@ -78,7 +77,7 @@ def test_a_wide_vocabulary_gives_the_same_axes_and_components(spark, settings, m
 def test_standardized_components(spark):
     texts = random_texts()
     summaries = summaries_of(spark, texts)
-    found = pca.standardized_pca_scores(summaries.vectors, summaries.axes(), summaries.count)
+    found = pca.standardized_pca_scores(summaries, pca.fit_axes(summaries))
     _, matrix = brute_force.tfidf_matrix(texts)
     expected = brute_force.standardized(matrix) @ brute_force.principal_axes(matrix)[1].T
     assert_same_rows(found, list(enumerate(expected.tolist())), 1e-7)
@@ -87,8 +86,7 @@ def test_standardized_components(spark):
 @pytest.mark.parametrize("texts", [["same old words"] * 7, [None, "", "a"]], ids=["equal", "none"])
 def test_without_variance_there_are_no_axes(spark, texts):
     summaries = summaries_of(spark, texts)
-    weights = summaries.vectors.selectExpr("review_id", "inline(terms)")
-    for axes in (summaries.axes(), pca.fit_leading_axes(weights, len(texts), 20)):
+    for axes in (pca.fit_axes(summaries), pca.fit_leading_axes(summaries, 20)):
         assert axes.by_axis().isEmpty()
         assert_same_rows(pca.pca_scores(summaries.vectors, axes), [(n, []) for n in range(len(texts))])
 
@@ -96,7 +94,6 @@ def test_without_variance_there_are_no_axes(spark, texts):
 def test_opposite_terms_give_one_axis_led_by_the_first(spark):
     summaries = summaries_of(spark, ["no", "yes", "yes"])
     half = 0.5**0.5
-    assert_same_rows(summaries.axes().by_axis(), [(1, 1.0, 1.0, [half, -half])])
-    weights = summaries.vectors.selectExpr("review_id", "inline(terms)")
-    leading: pd.DataFrame = pca.fit_leading_axes(weights, 3, 20).by_axis().toPandas()
+    assert_same_rows(pca.fit_axes(summaries).by_axis(), [(1, 1.0, 1.0, [half, -half])])
+    leading = pca.fit_leading_axes(summaries, 20).by_axis().toPandas()
     assert list(leading.variance_share) == pytest.approx([1.0])

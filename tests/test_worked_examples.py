@@ -17,6 +17,7 @@ from reviewrec.operators import (
     tucker,
 )
 from reviewrec.operators.ratings import PAIR
+from reviewrec.runtime import BROADCAST_SETTING
 from tests.comparison import assert_same_rows
 
 POINT_SCHEMA = "user_id string, item_id string, rating double, polarity double, subjectivity double"
@@ -55,9 +56,14 @@ def lexicon(spark):
     )
 
 
-@pytest.mark.parametrize("inline_terms", [100, 0], ids=["inline", "joined"])
-def test_sentiment(reviews, lexicon, inline_terms):
-    scored = sentiment.review_sentiment(reviews, lexicon, inline_terms)
+@pytest.fixture(params=["inline", "joined"])
+def either_lookup(request, settings):
+    if request.param == "joined":
+        settings({BROADCAST_SETTING: "0"})
+
+
+def test_sentiment(reviews, lexicon, either_lookup):
+    scored = sentiment.review_sentiment(reviews, lexicon)
     assert_same_rows(
         scored.select("review_id", "polarity", "subjectivity", "opinion_words"),
         [
@@ -72,7 +78,7 @@ def test_sentiment(reviews, lexicon, inline_terms):
     )
 
 
-def test_tfidf_counts_reviews_without_terms(reviews):
+def test_tfidf_counts_reviews_without_terms(reviews, either_lookup):
     weights = tfidf.summary_tfidf(reviews.select("review_id", "summary"))
     assert_same_rows(
         weights.where("review_id IN (2, 4, 5, 6)"),
