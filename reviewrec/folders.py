@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -15,7 +15,7 @@ _run_folders_lock = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,13 +35,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in the files that ``path``, which may be a pattern, names or contains."""
-    file_system, location = _locate(spark, path)
-    matches = file_system.globStatus(location)
-    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
-
-
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside ``path``; none if it does not exist."""
     file_system, location = _locate(spark, path)
@@ -75,18 +68,29 @@ def run_folder(spark: SparkSession) -> str:
     key = (context.applicationId, spark.conf.get(CHECKPOINT_SETTING, None))
     with _run_folders_lock:
         if key not in _run_folders:
-            folder = qualified(spark, f"{_shared_root(spark)}/reviewrec-{uuid.uuid4().hex}")
+            root = qualified(spark, _shared_root(spark))
+            folder = f"{root}/reviewrec-{uuid.uuid4().hex}"
             file_system, location = _locate(spark, folder)
             file_system.mkdirs(location)
             file_system.deleteOnExit(location)
-            if context.getCheckpointDir() is None:
+            if not (context.getCheckpointDir() or "").startswith(root):
                 context.setCheckpointDir(folder)
             _run_folders[key] = folder
         return _run_folders[key]
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``frame``. The files that it makes go when the JVM ends."""
+    run_folder(frame.sparkSession)
+    stored = frame.checkpoint()
+    made = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    file_system, location = _locate(frame.sparkSession, made)
+    file_system.deleteOnExit(location)
+    return stored
+
+
 class Scratch:
-    """A new location inside the run folder: the only kind of path the library ever removes."""
+    """A new location inside the run folder, which its maker may remove early."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark

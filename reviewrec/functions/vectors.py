@@ -27,12 +27,15 @@ def varies(vector: Column | str) -> Column:
     return F.array_max(vector) > F.array_min(vector)
 
 
-def centred(vector: Column | str) -> Column:
+def direction(vector: Column | str) -> Column:
+    """``vector`` centred on its own mean and scaled to length 1; null if it is constant.
+
+    The dot product of two directions is the Pearson correlation of the vectors.
+    """
     mean = F.try_divide(total(vector), F.array_size(vector))
-    return let(mean, lambda bound: F.transform(vector, lambda value: value - bound))
+    centred = let(mean, lambda bound: F.transform(vector, lambda value: value - bound))
 
+    def scaled(values: Column) -> Column:
+        return let(norm(values), lambda size: F.transform(values, lambda x: F.try_divide(x, size)))
 
-def pearson(left: Column | str, right: Column | str) -> Column:
-    """The correlation of two vectors across their coordinates; null if either is constant."""
-    a, b = centred(left), centred(right)
-    return F.when(varies(left) & varies(right), F.try_divide(dot(a, b), norm(a) * norm(b)))
+    return F.when(varies(vector), let(centred, scaled))

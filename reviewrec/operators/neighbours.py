@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewrec.functions.arrays import from_packed
 from reviewrec.functions.expressions import clamp
-from reviewrec.functions.vectors import pearson
+from reviewrec.functions.vectors import direction, dot
 from reviewrec.operators.cells import Cells, divide, sample_of
 from reviewrec.operators.numbering import top_rows
 from reviewrec.operators.points import Points, dense_points, direction_digest
@@ -52,11 +52,11 @@ APPROXIMATE_SEARCH = Search(cell_rows=2048, undivided_work=1 << 36)
 
 def user_similarity(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``similarity`` to given (user_id, neighbour_id) pairs; null if a vector is constant."""
-    known = lookup(vectors.select("user_id", "features"))
+    known = lookup(vectors.select("user_id", direction("features").alias("direction")))
     return (
         pairs.join(known.toDF("user_id", "ours"), "user_id")
         .join(known.toDF("neighbour_id", "theirs"), "neighbour_id")
-        .select(*pairs.columns, clamp(pearson("ours", "theirs"), -1.0, 1.0).alias("similarity"))
+        .select(*pairs.columns, clamp(dot("ours", "theirs"), -1.0, 1.0).alias("similarity"))
     )
 
 

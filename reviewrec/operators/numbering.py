@@ -85,5 +85,8 @@ def first_rows(
             before += size
         rows = before + size
         frame = frame.where(key <= high)
+    if n > sortable_rows:
+        ranked = with_positions(frame, [], [key], "position").where(F.col("position") <= n)
+        return ranked.withColumn("position", F.col("position").cast("int"))
     prefix = frame.orderBy(key).limit(n)
     return prefix.withColumn("position", F.row_number().over(Window.orderBy(key)))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from reviewrec.runtime import lookup
+from reviewrec.runtime import lookup, measure
 from reviewrec.sources.schemas import quoted
 
 PAIR = ["user_id", "item_id"]
@@ -97,6 +99,23 @@ def split_ratings(ratings: DataFrame, train: float = TRAIN_SHARE, seed: int = 0)
     return ratings.withColumn("split", F.when(trains(train, seed), "train").otherwise("heldout"))
 
 
-def train_and_heldout(split: DataFrame) -> tuple[DataFrame, DataFrame]:
-    training = F.col("split") == "train"
-    return split.where(training).drop("split"), split.where(~training).drop("split")
+@dataclass(frozen=True)
+class Split:
+    """Both sides of `split_ratings`, computed once, with their sizes and the training mean."""
+
+    train: DataFrame
+    heldout: DataFrame
+    train_pairs: int
+    heldout_pairs: int
+    train_mean: float | None
+
+    @staticmethod
+    def of(ratings: DataFrame, train: float = TRAIN_SHARE, seed: int = 0) -> Split:
+        training = F.col("split") == "train"
+        rows, found = measure(
+            split_ratings(ratings, train, seed),
+            train_pairs=F.count_if(training),
+            heldout_pairs=F.count_if(~training),
+            train_mean=F.avg(F.when(training, F.col("rating"))),
+        )
+        return Split(*[rows.where(side).drop("split") for side in (training, ~training)], **found)

@@ -77,6 +77,7 @@ class _State:
     """Per column panel a basis and its image under the filter, and their sums over all panels."""
 
     panels: DataFrame
+    count: int
     folder: Scratch
     image_gram: np.ndarray
     image_totals: np.ndarray
@@ -87,7 +88,7 @@ class _State:
 
 @dataclass(frozen=True)
 class Directions:
-    """Non-zero eigenvalues in descending order, and the channel weights they belong to."""
+    """Non-zero eigenvalues in descending order, and the best channel weights for them."""
 
     values: np.ndarray
     mix: np.ndarray
@@ -103,7 +104,8 @@ class Directions:
             rotated = _array(panel, "basis") @ rotation
             return _sums_table(rotated.max(axis=0), (-rotated).max(axis=0))
 
-        highest, deepest = _combine(_each_panel(panels, extremes, "sums binary"), np.maximum)
+        per_panel = _each_panel(panels, extremes, "sums binary")
+        highest, deepest = _combine(per_panel, self.state.count, np.maximum)
         signed = rotation * np.where(deepest > highest, -1.0, 1.0)
 
         def rows(panel: pa.Table) -> pa.Table:
@@ -135,8 +137,8 @@ def _each_panel(panels: DataFrame, task: Callable[[pa.Table], pa.Table], schema:
     return panels.mapInArrow(run, schema)
 
 
-def _combine(frame: DataFrame, merge: np.ufunc = np.add) -> list[np.ndarray]:
-    """Merge the small arrays in ``sums`` over all rows, in a tree so that few are collected."""
+def _combine(frame: DataFrame, parts: int, merge: np.ufunc = np.add) -> list[np.ndarray]:
+    """Merge the small arrays in ``sums`` over ``parts`` rows, in a tree, so few are collected."""
 
     def merged(blobs) -> list[np.ndarray]:
         result: list[np.ndarray] = []
@@ -149,7 +151,6 @@ def _combine(frame: DataFrame, merge: np.ufunc = np.add) -> list[np.ndarray]:
             yield from _sums_table(*arrays).to_batches()
 
     frame = frame.select("sums")
-    parts = len(frame.inputFiles())
     while parts > FAN_IN:
         parts = math.ceil(parts / FAN_IN)
         frame = frame.repartition(parts).mapInArrow(run, "sums binary")
@@ -191,9 +192,10 @@ def _from_rows(links, blocks: pa.Table, dtype: type) -> np.ndarray:
     return sparse_product(links.key, links.slot, links.values[:, 0], shares, links.keys)
 
 
-def _stored(panels: DataFrame) -> _State:
-    panels, folder = spill(panels, "basis", **_RAW_PARQUET)
-    return _State(panels, folder, *_combine(panels))
+def _stored(matrix: PanelMatrix, panels: DataFrame, blocks: DataFrame, task: Callable) -> _State:
+    """Hand the column panels their blocks, and store the state that ``task`` makes of them."""
+    panels, folder = spill(matrix.meet(panels, blocks, task, _STATE_SCHEMA), "basis", **_RAW_PARQUET)
+    return _State(panels, matrix.panels, folder, *_combine(panels, matrix.panels))
 
 
 def _sketch(matrix: PanelMatrix, goal: Goal, mix: np.ndarray, seed: int) -> _State:
@@ -215,7 +217,7 @@ def _sketch(matrix: PanelMatrix, goal: Goal, mix: np.ndarray, seed: int) -> _Sta
         return _state_row(panel, links, blocks, image, np.zeros(0), nothing)
 
     blocks = _each_panel(matrix.row_panels, at_rows, BLOCK_SCHEMA)
-    return _stored(matrix.meet(matrix.column_panels, blocks, at_columns, _STATE_SCHEMA))
+    return _stored(matrix, matrix.column_panels, blocks, at_columns)
 
 
 def _advance(matrix: PanelMatrix, state: _State, goal: Goal, step: _Pass) -> _State:
@@ -252,7 +254,7 @@ def _advance(matrix: PanelMatrix, state: _State, goal: Goal, step: _Pass) -> _St
 
     outward = _each_panel(state.panels.select("panel", "links", "image"), to_rows, BLOCK_SCHEMA)
     back = matrix.meet(matrix.row_panels, outward, at_rows, BLOCK_SCHEMA)
-    return _stored(matrix.meet(state.panels.drop("sums"), back, at_columns, _STATE_SCHEMA))
+    return _stored(matrix, state.panels.drop("sums"), back, at_columns)
 
 
 def _next_pass(state: _State, goal: Goal, rotation: np.ndarray, mix: np.ndarray) -> _Pass:
@@ -297,7 +299,7 @@ def leading_directions(
         change = _change(goal, earlier[: goal.count], values[: goal.count])
         still = max(change, last_change / 8) <= goal.tolerance
         if still and np.abs(mix - step.mix).max() <= MIX_TOLERANCE:
-            return Directions(values[: goal.count], step.mix, state, rotation)
+            return Directions(values[: goal.count], mix, state, rotation)
         last_change = change if math.isfinite(change) else 0.0
         shift = float(values[-1]) / 2
         step = replace(

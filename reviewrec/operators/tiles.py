@@ -27,6 +27,7 @@ from reviewrec.runtime import materialize, parallelism
 BLOCK_ROWS = 32_768
 BLOCK_BYTES = 48 << 20
 MIN_TILE_PAIRS = 500_000
+MAX_WAVES = 4
 MAX_TASKS = 100_000
 GROUPS_PER_MATCH = 8
 
@@ -70,7 +71,9 @@ class Tiling:
     def __init__(self, queries: Side, members: Side, block_rows: int):
         self._queries, self._members = queries.rows, members.rows
         work = sum(count * members.sizes.get(cell, 0) for cell, count in queries.sizes.items())
-        fair_share = max(work / parallelism(members.rows.sparkSession), MIN_TILE_PAIRS)
+        # Tiles of different cells differ in size, so there must be more of them to even out.
+        waves = min(len(members.sizes), MAX_WAVES) or 1
+        fair_share = max(work / (waves * parallelism(members.rows.sparkSession)), MIN_TILE_PAIRS)
         self._cuts, self._tiles = [], 0
         for cell in range(max([*members.sizes, *queries.sizes], default=0) + 1):
             held, visiting = members.sizes.get(cell, 0), queries.sizes.get(cell, 0)

@@ -17,7 +17,7 @@ from reviewrec.operators import als, biases, catalogue, metrics, ranking, rating
 from reviewrec.operators.dictionaries import Codes, id_dictionaries
 from reviewrec.operators.ratings import PAIR
 from reviewrec.plans.ingestion import delivered_reviews
-from reviewrec.runtime import in_parallel, materialize, measure
+from reviewrec.runtime import in_parallel, materialize
 from reviewrec.sources import csv_files
 from reviewrec.sources.store import Output
 from reviewrec.sources.tables import Inputs, Tables
@@ -26,15 +26,15 @@ SEARCH_RANKS = (10, 20)
 SEARCH_REGULARISATIONS = (0.09, 0.18, 0.36)
 
 
-def split_pairs(tables: Tables) -> DataFrame:
-    """The rated pairs with their ``split``."""
-    return ratings.split_ratings(ratings.rated_pairs(tables.ratings()))
+def split_pairs(tables: Tables) -> ratings.Split:
+    """The rated pairs, split into training and held-out ones."""
+    return ratings.Split.of(ratings.rated_pairs(tables.ratings()))
 
 
 def _fit_and_store(tables: Tables, output: Output) -> tuple[DataFrame, DataFrame]:
     """The stored vectors, and the held-out pairs."""
-    train, heldout = ratings.train_and_heldout(split_pairs(tables))
-    return output.store("vectors", als.fit_als(train)), heldout
+    split = split_pairs(tables)
+    return output.store("vectors", als.fit_als(split.train)), split.heldout
 
 
 def als_factors(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
@@ -44,16 +44,10 @@ def als_factors(spark: SparkSession, inputs: Inputs, output_dir: str | None = No
 
 def als_holdout_rmse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure the model's error on held-out pairs, next to that of always guessing the mean."""
-    training = F.col("split") == "train"
-    split, found = measure(
-        split_pairs(Tables(spark, inputs)),
-        pairs=F.count_if(training),
-        mean=F.avg(F.when(training, F.col("rating"))),
-    )
-    train, heldout = ratings.train_and_heldout(split)
-    mean = F.when(F.col("score").isNotNull(), F.lit(found["mean"]).cast("double"))
-    return als.predict_ratings(als.fit_als(train), heldout, keep_cold=True).agg(
-        F.lit(found["pairs"]).cast("long").alias("train_pairs"),
+    split = split_pairs(Tables(spark, inputs))
+    mean = F.when(F.col("score").isNotNull(), F.lit(split.train_mean).cast("double"))
+    return als.predict_ratings(als.fit_als(split.train), split.heldout, keep_cold=True).agg(
+        F.lit(split.train_pairs).cast("long").alias("train_pairs"),
         F.count("*").alias("heldout_pairs"),
         F.count("score").alias("scored_pairs"),
         metrics.rmse().alias("rmse"),
@@ -143,16 +137,17 @@ def als_parameter_search(
     regularisations: Sequence[float] = SEARCH_REGULARISATIONS,
 ) -> DataFrame:
     """Compare ranks and regularisation strengths by held-out error, and store the best vectors."""
-    split = materialize(split_pairs(Tables(spark, inputs)))
-    training_set = als.TrainingSet(ratings.train_and_heldout(split)[0])
+    split = split_pairs(Tables(spark, inputs))
+    training_set = als.TrainingSet(split.train)
+    pairs = ranking.with_sources({"train": split.train, "heldout": split.heldout})
 
     def score_in(part: str) -> Column:
-        return F.when(F.col("split") == part, F.col("score"))
+        return F.when(F.col("source") == part, F.col("score"))
 
     def trial(rank: int, regularisation: float) -> tuple[Row, DataFrame]:
         settings = als.AlsSettings(rank=rank, regularisation=regularisation)
         vectors = materialize(training_set.fit(settings))
-        errors = als.predict_ratings(vectors, split).agg(
+        errors = als.predict_ratings(vectors, pairs).agg(
             F.lit(rank).alias("rank"),
             F.lit(float(regularisation)).alias("regularisation"),
             F.count(score_in("heldout")).alias("scored_pairs"),

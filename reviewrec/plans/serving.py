@@ -90,6 +90,17 @@ def recommend_from_stored_factors(
     return factor_list(tables, factors, tables.requesters())
 
 
+def neighbour_candidates(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List everything that each requester's stored-factor neighbours rated, to explain a list.
+
+    One row per neighbour and item, before the cut to 30, with the similarity and the confidence.
+    """
+    tables = Tables(spark, inputs)
+    similar = neighbours.latent_neighbours(tables.factors(), tables.requesters())
+    rated = ratings.rated_pairs(tables.ratings())
+    return ranking.to_confidence(ranking.neighbour_candidates(similar, rated))
+
+
 def blend_stored_lists(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,13 @@
 """The lists that need no fitted model, stated in DuckDB SQL."""
 
-from reviewrec.plans.shared_sql import DISPLAY_TITLES, RATED, REQUESTED, STORED_LISTS, TFIDF
+from reviewrec.plans.shared_sql import (
+    DISPLAY_TITLES,
+    FACTOR_NEIGHBOURS,
+    RATED,
+    REQUESTED,
+    STORED_LISTS,
+    TFIDF,
+)
 
 TERM_PROFILE_LISTS = f"""
 WITH {RATED}, {TFIDF},
@@ -51,6 +58,12 @@ STORED_FACTOR_LISTS = f"""
 WITH {STORED_LISTS} SELECT user_id, rank, item_id, confidence FROM tensor_lists WHERE {REQUESTED}
 """
 
+NEIGHBOUR_CANDIDATES = f"""
+WITH {RATED}, {FACTOR_NEIGHBOURS}
+SELECT n.user_id, item_id, neighbour_id, similarity, 20 * similarity * rating AS confidence
+FROM (SELECT * FROM neighbours WHERE {REQUESTED}) n JOIN rated r ON neighbour_id = r.user_id
+"""
+
 BLENDED_STORED_LISTS = f"WITH {STORED_LISTS} SELECT * FROM stored_lists"
 
 UNSEEN_ITEM_LISTS = f"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewrec.operators import lookalikes, neighbours, profiles
 from reviewrec.plans.text import scored_reviews
+from reviewrec.runtime import in_parallel
 from reviewrec.sources.tables import Inputs, Tables
 
 _MATCH_COLUMNS = ("user_id", "neighbour_id", "similarity", "rank")
@@ -39,6 +41,30 @@ def approx_latent_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return found.select(*_MATCH_COLUMNS)
 
 
+def neighbour_profile_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Check, per user, whether their stored-factor neighbours also write and rate like them.
+
+    Over the ``neighbours`` that both models know, gives the mean similarity by stored factors and
+    by review profile. A wide gap is a sign that the user's stored factors have gone stale.
+    """
+    tables = Tables(spark, inputs)
+    by_factors, vectors = in_parallel(
+        spark,
+        lambda: neighbours.latent_neighbours(tables.factors()),
+        lambda: profile_vectors(tables),
+    )
+    return (
+        neighbours.user_similarity(vectors, by_factors.withColumnRenamed("similarity", "stored"))
+        .groupBy("user_id")
+        .agg(
+            F.count("similarity").alias("neighbours"),
+            F.avg(F.when(F.isnotnull("similarity"), F.col("stored"))).alias("factor_similarity"),
+            F.avg("similarity").alias("profile_similarity"),
+        )
+        .where(F.col("neighbours") > 0)
+    )
+
+
 def near_identical_users(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the pairs of users whose stored factors are too alike for them to be neighbours."""
     return lookalikes.near_identical_pairs(Tables(spark, inputs).factors())

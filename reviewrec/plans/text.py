@@ -76,6 +76,15 @@ def review_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return profiles.review_features(scored_reviews(Tables(spark, inputs), "summary"))
 
 
+def standardized_summary_components(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give every review centred, uncorrelated summary components, as input for other models.
+
+    `review_features` projects the weights as they are; this projects the standardised weights.
+    """
+    corpus = _corpus(Tables(spark, inputs), "summary")
+    return pca.standardized_pca_scores(corpus, pca.fit_axes(corpus))
+
+
 def build_user_profiles(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:

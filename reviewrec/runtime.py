@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewrec.folders import Scratch, run_folder
+from reviewrec.folders import Scratch, checkpoint
 from reviewrec.functions.expressions import constant
 
 BROADCAST_SETTING = "spark.reviewrec.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 48 << 20
 INLINE_ROWS = 32_768
 INLINE_ROW_BYTES = 256
+SPREAD_BYTES_PER_CORE = 32 << 20
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -31,8 +32,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared checkpoint folder, where it outlives executors."""
-    run_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return checkpoint(frame)
 
 
 def measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -95,12 +95,16 @@ def inline_lookup(table: DataFrame) -> Callable[[Column], Column] | None:
     return lambda key: maps[F.pmod(F.hash(key), len(buckets))][key]
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``scan``: for a file source, that of its files."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core work when ``scan`` reads only a few files; large inputs are left alone."""
+    """Give every core work when ``scan`` is too small to have a row group for each of them."""
     cores = parallelism(scan.sparkSession)
-    if not 0 < len(scan.inputFiles()) < cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, key)
+    small = scan_bytes(scan) < cores * SPREAD_BYTES_PER_CORE
+    return scan.repartition(cores, key) if small else scan
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewrec import folders
 from reviewrec.functions.expressions import once
-from reviewrec.runtime import parallelism
+from reviewrec.runtime import parallelism, scan_bytes
 from reviewrec.sources.csv_files import REQUIRED_REVIEW_HEADERS, REVIEW_LAYOUT
 
 REJECTION_REASONS = ("missing_column", "field_count", "bad_rating")
@@ -134,5 +134,5 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     file_id = F.regexp_extract("_metadata.file_path", r".*file_id=(-?\d+)", 1).cast("bigint")
     # Spark would give every few dozen tiny files a task, and so an output file, of their own.
-    tasks = max(parallelism(spark), folders.size(spark, path) // TASK_BYTES)
+    tasks = max(parallelism(spark), scan_bytes(texts) // TASK_BYTES)
     return texts.select(file_id.alias("file_id"), F.col("value").alias("csv_text")).coalesce(tasks)

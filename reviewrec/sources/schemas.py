@@ -45,7 +45,7 @@ _ACCEPTED = {
     "int": T.IntegralType,
     "double": T.NumericType,
     "string": T.StringType,
-    "timestamp": T.TimestampType,
+    "timestamp": (T.TimestampType, T.TimestampNTZType),
 }
 
 
@@ -53,6 +53,11 @@ class SchemaError(ValueError):
     """An input lacks a required column, or has it with an unusable type."""
 
 
+def declared_columns(table: str, *names: str) -> dict[str, str]:
+    """The declared types of the named columns of ``table``, or of all its columns."""
+    return {name: SCHEMAS[table][name] for name in names or SCHEMAS[table]}
+
+
 def quoted(name: str) -> str:
     """``name`` as an identifier, so that dots and backticks in a header are taken literally."""
     return "`" + name.replace("`", "``") + "`"
@@ -71,6 +76,18 @@ def require_columns(frame: DataFrame, columns: Mapping[str, str], label: str) ->
         raise SchemaError(f"{label}: " + "; ".join(problems))
 
 
+def with_declared_types(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Select ``columns`` with their declared types. A timestamp without a zone is taken as UTC."""
+    found = dict(frame.dtypes)
+
+    def typed(name: str, declared: str) -> str:
+        if found[name] == "timestamp_ntz":
+            return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {name}))"
+        return f"CAST({name} AS {declared})"
+
+    return frame.selectExpr(*[f"{typed(name, kind)} AS {name}" for name, kind in columns.items()])
+
+
 def conform(frame: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Select, rename and cast by ``{source: (name, type)}``; unreadable values become null."""
     missing = [source for source in columns if source not in frame.columns]

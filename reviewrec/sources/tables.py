@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewrec.runtime import spread
 from reviewrec.sources import csv_files
-from reviewrec.sources.schemas import SCHEMAS, require_columns
+from reviewrec.sources.schemas import (
+    SCHEMAS,
+    declared_columns,
+    require_columns,
+    with_declared_types,
+)
 
 # A folder that holds <table>.parquet, or for each table a location or a ready DataFrame.
 Inputs = str | os.PathLike | Mapping[str, str | DataFrame]
@@ -46,16 +51,12 @@ class Tables:
         """The table with all its columns; ``required`` defaults to all declared ones."""
         if name not in self._opened:
             self._opened[name] = self._open(name, self.location(name))
-        declared = SCHEMAS[name]
-        require_columns(self._opened[name], {c: declared[c] for c in required or declared}, name)
+        require_columns(self._opened[name], declared_columns(name, *required), name)
         return self._opened[name]
 
     def select(self, name: str, *columns: str) -> DataFrame:
         """The given declared columns, or all of them, with their declared types."""
-        declared = SCHEMAS[name]
-        return self.whole(name, *columns).selectExpr(
-            *[f"CAST({c} AS {declared[c]}) AS {c}" for c in columns or declared]
-        )
+        return with_declared_types(self.whole(name, *columns), declared_columns(name, *columns))
 
     def _open(self, name: str, location: str) -> DataFrame:
         if not location.endswith(".csv"):

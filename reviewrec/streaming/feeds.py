@@ -7,32 +7,37 @@ import math
 from pyspark.sql import DataFrame
 
 from reviewrec import folders
-from reviewrec.runtime import parallelism
-from reviewrec.sources.store import Output
+from reviewrec.runtime import parallelism, scan_bytes
+from reviewrec.sources.schemas import declared_columns, with_declared_types
+from reviewrec.sources.store import Output, StoredTable
 from reviewrec.sources.tables import Tables
 
-BATCHES = 3
-PIECE_BYTES = 256 << 10
+MIN_BATCHES = 3
+BATCH_BYTES_PER_CORE = 1 << 30
+MIN_PIECE_BYTES = 256 << 10
+
+
+def _cut_into_files(rows: DataFrame, feed: StoredTable) -> None:
+    """Store ``rows`` as enough files for several batches, unless an earlier run has."""
+    if feed.latest() is None:
+        per_batch = math.ceil(scan_bytes(rows) / (MIN_BATCHES * MIN_PIECE_BYTES))
+        per_batch = max(1, min(per_batch, parallelism(rows.sparkSession)))
+        feed.replace(rows.repartition(MIN_BATCHES * per_batch))
 
 
 def open_feed(tables: Tables, output: Output, name: str, *columns: str) -> DataFrame:
-    """Stream the given columns of an input, in about `BATCHES` batches for what is there now.
+    """Stream the given columns of an input. A backlog is taken in several bounded batches.
 
     A folder of Parquet files is followed in place, so a later run picks up the files that have
     arrived since. Anything else is cut once into files under ``feed`` in the output.
     """
-    spark = tables.spark
-    whole, declared = tables.whole(name, *columns), tables.select(name, *columns)
-    location = tables.location(name)
-    if location and not location.endswith(".csv") and folders.is_folder(spark, location):
-        schema, files = whole.schema, len(whole.inputFiles())
-    else:
+    spark, location, backlog = tables.spark, tables.location(name), tables.whole(name, *columns)
+    if not location or location.endswith(".csv") or not folders.is_folder(spark, location):
         feed = output.table("feed")
-        if feed.latest() is None:
-            size = folders.size(spark, location) if location else math.inf
-            per_batch = max(1, int(min(parallelism(spark), size / (BATCHES * PIECE_BYTES))))
-            feed.replace(declared.repartition(BATCHES * per_batch))
-        location, schema = feed.latest().path, declared.schema
-        files = sum(child.endswith(".parquet") for child in folders.children(spark, location))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, files // BATCHES))
-    return reader.parquet(location).select(*columns).to(declared.schema.toNullable())
+        _cut_into_files(tables.select(name, *columns), feed)
+        location, backlog = feed.latest().path, feed.read()
+
+    batches = max(MIN_BATCHES, scan_bytes(backlog) // (BATCH_BYTES_PER_CORE * parallelism(spark)))
+    files_per_batch = max(1, len(backlog.inputFiles()) // batches)
+    reader = spark.readStream.schema(backlog.schema).option("maxFilesPerTrigger", files_per_batch)
+    return with_declared_types(reader.parquet(location), declared_columns(name, *columns))

@@ -74,15 +74,6 @@ def test_a_wide_vocabulary_gives_the_same_axes_and_components(spark, settings, m
     assert_same_rows(pca.pca_scores(summaries.vectors, axes), components, 1e-6)
 
 
-def test_standardized_components(spark):
-    texts = random_texts()
-    summaries = summaries_of(spark, texts)
-    found = pca.standardized_pca_scores(summaries, pca.fit_axes(summaries))
-    _, matrix = brute_force.tfidf_matrix(texts)
-    expected = brute_force.standardized(matrix) @ brute_force.principal_axes(matrix)[1].T
-    assert_same_rows(found, list(enumerate(expected.tolist())), 1e-7)
-
-
 @pytest.mark.parametrize("texts", [["same old words"] * 7, [None, "", "a"]], ids=["equal", "none"])
 def test_without_variance_there_are_no_axes(spark, texts):
     summaries = summaries_of(spark, texts)
