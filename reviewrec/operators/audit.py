@@ -97,4 +97,5 @@ def contradictions(scored: DataFrame) -> DataFrame:
     kind = F.when(high, "high_rating_negative_text").otherwise("low_rating_positive_text")
     # This filter reaches the scan, so the text of middling reviews is never scored.
     decided = scored.where(high | low).withColumn("polarity", once(F.col("polarity")))
-    return decided.where(F.when(high, polarity < 0).otherwise(polarity > 0)).withColumn("kind", kind)
+    clashes = F.when(high, polarity < 0).otherwise(polarity > 0)
+    return decided.where(clashes).withColumn("kind", kind)

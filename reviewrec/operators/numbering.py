@@ -54,7 +54,8 @@ def with_positions(
     offsets = (
         placed.groupBy(stretch)
         .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-        .select(*[F.col(c).alias(f"_of{c}") for c in stretch], (so_far - F.col("_last")).alias("_add"))
+        .withColumn("_add", so_far - F.col("_last"))
+        .select("_add", *[F.col(c).alias(f"_of{c}") for c in stretch])
     )
     same_stretch = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in stretch]
     position = (F.col("_serial") + F.col("_add")).alias(name)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrec.functions.expressions import comparable, is_below
+from reviewrec.functions.expressions import RESOLUTION, comparable, is_below
 from reviewrec.operators.numbering import top_rows, with_positions
 from reviewrec.operators.ratings import PAIR
-from reviewrec.runtime import lookup, materialize, measure
+from reviewrec.runtime import lookup, measure, parallelism
 
 LIST_LENGTH = 30
 CONFIDENCE_PER_STAR = 20
@@ -20,6 +20,10 @@ PROFILE_CONFIDENCE_CAP = 99
 # Under a similarity this small, different ratings may give confidences that compare as equal.
 FAINT_SIMILARITY = 1e-3
 PAGE_ROWS = 32
+TASK_CANDIDATES = 10_000_000
+
+# The slope says whether confidence rises with the neighbour's rating, falls, or barely moves.
+_LIST_KEY = ["neighbour_id", "slope"]
 
 
 def to_confidence(scores: DataFrame, below: float | None = None) -> DataFrame:
@@ -29,11 +33,11 @@ def to_confidence(scores: DataFrame, below: float | None = None) -> DataFrame:
     return listed if below is None else listed.where(is_below("confidence", below))
 
 
-def top_items(candidates: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Each user's ``n`` most confident rows, as (user_id, rank, the other columns)."""
+def top_items(candidates: DataFrame, n: int = LIST_LENGTH, by: str = "confidence") -> DataFrame:
+    """Each user's ``n`` highest rows, as (user_id, rank, the other columns)."""
     others = [name for name in candidates.columns if name != "user_id"]
     ties = [name for name in ("item_id", "source", "neighbour_id") if name in others]
-    ranked = top_rows(candidates, ["user_id"], [comparable("confidence").desc(), *ties], n)
+    ranked = top_rows(candidates, ["user_id"], [comparable(by).desc(), *ties], n)
     return ranked.select("user_id", "rank", *others)
 
 
@@ -77,75 +81,90 @@ def neighbour_candidates(neighbours: DataFrame, ratings: DataFrame) -> DataFrame
     return _weighted(neighbours.join(_by_neighbour(ratings), "neighbour_id"))
 
 
-def _with_slope(neighbours: DataFrame) -> DataFrame:
-    """Add ``slope``: whether confidence rises with the rating, falls, or barely moves."""
-    similarity = F.col("similarity")
-    slope = F.when(F.abs(similarity) < FAINT_SIMILARITY, 0).otherwise(F.signum(similarity))
-    return neighbours.select("user_id", "neighbour_id", similarity, slope.cast("int").alias("slope"))
-
-
-def _leading_ratings(ratings: DataFrame, needs: DataFrame, apart: Column, depth: int) -> DataFrame:
-    """Rank the ratings of each needed (neighbour_id, slope), best first, down to ``depth``.
+def _leading_ratings(
+    ratings: DataFrame, neighbours: DataFrame, deepest: int, below: float | None
+) -> DataFrame:
+    """Rank each neighbour's ratings, best first for its ``slope``, as deep as any user needs.
 
-    Ratings for which ``apart`` holds are ranked only among equal ones, since it depends on the
-    similarity where they end up.
+    Where the order depends on the similarity, because a rating may hit the cap or the slope is
+    flat, a rating is ranked only among equal ones; ``level`` is then not null.
     """
-    rating = comparable("rating")
+    needs = neighbours.groupBy(_LIST_KEY).agg(
+        F.max("depth").alias("depth"), F.max(F.abs("similarity")).alias("strongest")
+    )
+    rating, apart = comparable("rating"), F.col("slope") == 0
+    if below is not None:
+        highest = F.expr(f"{CONFIDENCE_PER_STAR} * greatest(slope * strongest * rating, 0)")
+        apart |= ~is_below(highest, below - 1)
     needed = _by_neighbour(ratings).join(lookup(needs), "neighbour_id")
-    levelled = needed.withColumn("level", F.when(apart | (F.col("slope") == 0), rating))
+    levelled = needed.withColumn("level", F.when(apart, rating))
     order = [(F.col("slope") * rating).desc(), "item_id"]
-    return top_rows(levelled, ["neighbour_id", "slope", "level"], order, depth)
+    return (
+        top_rows(levelled, [*_LIST_KEY, "level"], order, deepest)
+        .where("rank <= depth")
+        .selectExpr("* EXCEPT (depth, strongest)", f"(rank - 1) div {PAGE_ROWS} AS page")
+    )
 
 
-def recommend_from_neighbours(
-    neighbours: DataFrame, ratings: DataFrame, n: int = LIST_LENGTH, below: float | None = None
+def _leading_candidates(
+    neighbours: DataFrame, ratings: DataFrame, below: float | None = None
 ) -> DataFrame:
-    """The top ``n`` of `neighbour_candidates` under the confidence ``below``; items may repeat.
+    """Those `neighbour_candidates` that can be among a user's best ``depth``, a column.
 
-    Prolific users tend to be everybody's neighbours. So each neighbour's ratings are first cut
-    to those that could make any list, which leaves the result unchanged.
+    Prolific users tend to be everybody's neighbours, so the plain join would multiply their
+    ratings by the users. Instead, each neighbour's best ``depth`` are fetched, by the page. The
+    last of them also sets a floor, under which no other neighbour's item matters.
     """
-    neighbours = materialize(_with_slope(neighbours))
-    key = ["neighbour_id", "slope"]
-    needs = neighbours.groupBy(key).agg(F.max(F.abs("similarity")).alias("strongest"))
-    highest = CONFIDENCE_PER_STAR * F.col("slope") * F.col("strongest") * F.col("rating")
-    may_be_capped = F.lit(False) if below is None else F.greatest(highest, F.lit(0)) > below - 1
-    leading = _leading_ratings(ratings, needs, may_be_capped, n).select(*key, "item_id", "rating")
-    return top_items(to_confidence(_weighted(neighbours.join(lookup(leading), key)), below), n)
+    slope = f"int(if(abs(similarity) < {FAINT_SIMILARITY}, 0, signum(similarity))) AS slope"
+    neighbours, depths = measure(
+        neighbours.selectExpr("user_id", "neighbour_id", "similarity", "depth", slope),
+        least=F.min("depth"),
+        most=F.max("depth"),
+        total=F.sum("depth"),
+    )
+    # Tasks are sized by the rows they will fetch; adaptive execution sees only the rows they read.
+    tasks = max(parallelism(ratings.sparkSession), (depths["total"] or 0) // TASK_CANDIDATES)
+    leading = lookup(_leading_ratings(ratings, neighbours, depths["most"] or 1, below))
+    last = leading.where(f"level IS NULL AND rank >= {depths['least'] or 1}").selectExpr(
+        *_LIST_KEY, "rank AS depth", "rating AS last_rating"
+    )
+    return _weighted(
+        neighbours.join(last, [*_LIST_KEY, "depth"], "left")
+        .repartition(tasks, "user_id")
+        .selectExpr("*", "max(similarity * last_rating) OVER (PARTITION BY user_id) AS floor")
+        .selectExpr("*", f"explode(sequence(0, (depth - 1) div {PAGE_ROWS})) AS page")
+        .join(leading, [*_LIST_KEY, "page"])
+        .where("rank <= depth")
+        .where(f"floor IS NULL OR similarity * rating > floor - {2 / RESOLUTION}")
+    )
+
+
+def recommend_from_neighbours(
+    neighbours: DataFrame, ratings: DataFrame, n: int = LIST_LENGTH, below: float | None = None
+) -> DataFrame:
+    """The top ``n`` of `neighbour_candidates` under the confidence ``below``; items may repeat."""
+    candidates = _leading_candidates(neighbours.withColumn("depth", F.lit(n)), ratings, below)
+    return top_items(to_confidence(candidates, below), n)
 
 
 def unseen_candidates(
     neighbours: DataFrame, ratings: DataFrame, seen: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """(user_id, item_id, confidence): enough of the neighbours' items for ``n`` new ones each.
+    """(user_id, item_id, score): enough of the neighbours' items for ``n`` new ones per user.
 
-    Each item appears once, with its highest confidence. A user who has seen s items needs only
-    the best n + s of any neighbour, so longer lists are fetched by the page.
+    Each item appears once, with its highest score. ``seen`` has distinct pairs; a user who has
+    seen s items needs only the best n + s of any neighbour.
     """
-    seen = materialize(seen.select(PAIR).dropna().distinct())
     history = lookup(seen.groupBy("user_id").agg(F.count("*").alias("seen")))
-    neighbours, found = measure(
-        _with_slope(neighbours)
-        .join(history, "user_id", "left")
-        .withColumn("depth", n + F.coalesce("seen", F.lit(0))),
-        deepest=F.max("depth"),
+    deep_enough = neighbours.join(history, "user_id", "left").withColumn(
+        "depth", n + F.coalesce("seen", F.lit(0))
     )
-    key = ["neighbour_id", "slope"]
-    needs = neighbours.groupBy(key).agg(F.max("depth").alias("deepest"))
-    pages = (
-        _leading_ratings(ratings, needs, F.lit(False), found["deepest"] or n)
-        .where(F.col("rank") <= F.col("deepest"))
-        .select(*key, "rank", "item_id", "rating")
-        .withColumn("page", F.floor((F.col("rank") - 1) / PAGE_ROWS))
-    )
-    last_page = F.floor((F.col("depth") - 1) / PAGE_ROWS)
-    fetched = (
-        neighbours.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-        .join(lookup(pages), [*key, "page"])
-        .where(F.col("rank") <= F.col("depth"))
+    return (
+        _leading_candidates(deep_enough, ratings)
+        .groupBy(PAIR)
+        .agg(F.max("score").alias("score"))
+        .join(seen, PAIR, "left_anti")
     )
-    best = _weighted(fetched).groupBy(PAIR).agg(F.max("score").alias("score"))
-    return to_confidence(best.join(seen, PAIR, "left_anti"))
 
 
 def neighbour_predictions(neighbours: DataFrame, ratings: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def pair_means(reviews: DataFrame) -> DataFrame:
 
 def pair_features(scored: DataFrame) -> DataFrame:
     """Per user and item: mean rating, polarity and subjectivity, and the number of reviews."""
-    return identified(scored).groupBy(PAIR).agg(*channel_means(), F.count("*").alias("review_count"))
+    count = F.count("*").alias("review_count")
+    return identified(scored).groupBy(PAIR).agg(*channel_means(), count)
 
 
 def user_names(reviews: DataFrame) -> DataFrame:

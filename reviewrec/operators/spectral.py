@@ -194,7 +194,8 @@ def _from_rows(links, blocks: pa.Table, dtype: type) -> np.ndarray:
 
 def _stored(matrix: PanelMatrix, panels: DataFrame, blocks: DataFrame, task: Callable) -> _State:
     """Hand the column panels their blocks, and store the state that ``task`` makes of them."""
-    panels, folder = spill(matrix.meet(panels, blocks, task, _STATE_SCHEMA), "basis", **_RAW_PARQUET)
+    updated = matrix.meet(panels, blocks, task, _STATE_SCHEMA)
+    panels, folder = spill(updated, "basis", **_RAW_PARQUET)
     return _State(panels, matrix.panels, folder, *_combine(panels, matrix.panels))
 
 
@@ -228,9 +229,8 @@ def _advance(matrix: PanelMatrix, state: _State, goal: Goal, step: _Pass) -> _St
 
     def to_rows(panel: pa.Table) -> pa.Table:
         links, basis = links_of(panel), _array(panel, "image") @ to_basis
-        return scatter(
-            panel, links, sparse_product(links.slot, links.key, links.values[:, 0], basis, links.slots)
-        )
+        shares = sparse_product(links.slot, links.key, links.values[:, 0], basis, links.slots)
+        return scatter(panel, links, shares)
 
     def at_rows(panel: pa.Table, blocks: pa.Table) -> pa.Table:
         links = links_of(panel)

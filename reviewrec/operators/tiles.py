@@ -191,7 +191,8 @@ def _best_in_tile(visitors: pa.Table, members: pa.Table, rule: Rule) -> pa.Table
         kept = kept[np.argsort(key)][_ranks(rows[kept]) <= rule.k]
         return rows[kept], columns[kept], scores[kept]
 
-    return match_table(queries, members, [best(*p) for p in pairs_reaching(queries, members, least)])
+    found = [best(*pairs) for pairs in pairs_reaching(queries, members, least)]
+    return match_table(queries, members, found)
 
 
 def best_matches(

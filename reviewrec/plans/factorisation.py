@@ -63,13 +63,13 @@ def als_export_predictions(
     Writes ``dictionaries``, ``predictions_csv`` and ``scores`` (returned).
     """
     tables, output = Tables(spark, inputs), Output(spark, output_dir)
-
-    def stored_codes() -> Codes:
-        return Codes(output.store("dictionaries", id_dictionaries(tables.ratings()).drop("pairs")))
-
-    (vectors, heldout), codes = in_parallel(
-        spark, lambda: _fit_and_store(tables, output), stored_codes
+    split, dictionaries = in_parallel(
+        spark,
+        lambda: split_pairs(tables),
+        lambda: output.store("dictionaries", id_dictionaries(tables.ratings())),
     )
+    vectors = output.store("vectors", als.TrainingSet(split.train, dictionaries).fit())
+    codes, heldout = Codes(dictionaries), split.heldout
     predictions = codes.encode(als.predict_ratings(vectors, heldout))
     folder = output.export("predictions_csv", csv_files.write_predictions, predictions)
     scores = codes.decode(csv_files.read_predictions(spark, folder)).join(heldout, PAIR, "left")
@@ -156,7 +156,8 @@ def als_parameter_search(
         )
         return errors.first(), vectors
 
-    trials = dict(in_parallel(spark, *[partial(trial, *s) for s in product(ranks, regularisations)]))
+    grid = [partial(trial, *setting) for setting in product(ranks, regularisations)]
+    trials = dict(in_parallel(spark, *grid))
     best = min(trials, key=lambda row: (row.heldout_rmse or 0.0, row.rank, -row.regularisation))
     Output(spark, output_dir).store("vectors", trials[best])
     return spark.createDataFrame(

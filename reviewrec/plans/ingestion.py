@@ -100,8 +100,7 @@ def extend_id_dictionaries(
     tables = Tables(spark, inputs)
     stored = Output(spark, output_dir).table("dictionaries")
     if stored.latest() is None:
-        first = dictionaries.id_dictionaries(tables.select("reviews", *PAIR))
-        stored.replace(first.drop("pairs"))
+        stored.replace(dictionaries.id_dictionaries(tables.select("reviews", *PAIR)))
     entries, count = counted(dictionaries.new_entries(stored.read(), delivered_reviews(tables)))
     if count:
         stored.add(entries)

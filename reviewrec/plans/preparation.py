@@ -54,8 +54,7 @@ def first_reviews(
 
 def id_dictionaries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give users and items the dense integer ids that model training needs."""
-    pairs = Tables(spark, inputs).select("reviews", *PAIR)
-    return dictionaries.id_dictionaries(pairs).drop("pairs")
+    return dictionaries.id_dictionaries(Tables(spark, inputs).select("reviews", *PAIR))
 
 
 def export_encoded_ratings(
@@ -67,7 +66,7 @@ def export_encoded_ratings(
     """
     output = Output(spark, output_dir)
     pairs = materialize(ratings.pair_ratings(Tables(spark, inputs).ratings()))
-    codes = output.store("dictionaries", dictionaries.id_dictionaries(pairs).drop("pairs"))
+    codes = output.store("dictionaries", dictionaries.id_dictionaries(pairs))
     encoded = dictionaries.encode_ratings(pairs, codes)
     folder = output.export("ratings_csv", csv_files.write_ratings, encoded)
     return csv_files.read_ratings(spark, folder)

@@ -49,7 +49,8 @@ FROM reviews
 
 REVIEW_AUDIT = r"""
 WITH flags AS (
-    SELECT user_id IS NULL AS null_user, item_id IS NULL AS null_item, rating IS NULL AS null_rating,
+    SELECT user_id IS NULL AS null_user, item_id IS NULL AS null_item,
+           rating IS NULL AS null_rating,
            rating < 1 OR rating > 5 AS rating_range,
            NOT regexp_matches(coalesce(summary, ''), '[\p{L}\p{N}]') AS no_summary,
            NOT regexp_matches(coalesce(review_text, ''), '[\p{L}\p{N}]') AS no_text,

@@ -17,7 +17,8 @@ FROM used u LEFT JOIN product_metadata m ON u.item_id = m.item_id AND m.item_id
 ITEM_REVIEW_SUMMARY = f"""
 WITH {SENTIMENT}, {DISPLAY_TITLES},
 pairs AS (
-    SELECT item_id, count(*) AS written, avg(rating) AS r, avg(polarity) AS p, avg(subjectivity) AS s
+    SELECT item_id, count(*) AS written,
+           avg(rating) AS r, avg(polarity) AS p, avg(subjectivity) AS s
     FROM scored WHERE user_id IS NOT NULL AND item_id IS NOT NULL
     GROUP BY user_id, item_id
 )

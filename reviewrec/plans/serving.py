@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewrec.operators import neighbours, points, profiles, ranking, ratings, tfidf, titles
 from reviewrec.operators.ratings import PAIR
 from reviewrec.plans.similarity import profile_vectors
+from reviewrec.runtime import in_parallel, materialize
 from reviewrec.sources import csv_files
 from reviewrec.sources.store import Output
 from reviewrec.sources.tables import Inputs, Tables
@@ -113,13 +114,17 @@ def recommend_unseen_items(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each requester a list to display: 30 different, titled products new to them."""
     tables = Tables(spark, inputs)
     targets, rated = tables.requesters(), ratings.rated_pairs(tables.ratings())
-    seen = ratings.for_users(tables.select("reviews", *PAIR), targets).distinct()
-    similar = neighbours.latent_neighbours(tables.factors(), targets)
-    stored = ranking.distinct_items(score_list(tables.scores(), targets))
+    reviewed = tables.select("reviews", *PAIR)
+    seen, similar, stored = in_parallel(
+        spark,
+        lambda: materialize(ratings.for_users(reviewed, targets).distinct()),
+        lambda: neighbours.latent_neighbours(tables.factors(), targets),
+        lambda: ranking.distinct_items(score_list(tables.scores(), targets)),
+    )
     pool = ranking.blend(
         {
             "als": stored.join(seen, PAIR, "left_anti"),
-            "tensor": ranking.unseen_candidates(similar, rated, seen),
+            "tensor": ranking.to_confidence(ranking.unseen_candidates(similar, rated, seen)),
         }
     )
     best = ranking.top_items(ranking.distinct_items(pool))

@@ -49,7 +49,8 @@ FROM candidates WHERE confidence < 99 QUALIFY rank <= 30
 """
 
 STORED_SCORE_LISTS = f"""
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id))::INT AS rank,
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id))::INT AS rank,
        item_id, 20 * score AS confidence
 FROM stored_scores WHERE {REQUESTED} AND item_id IS NOT NULL AND score IS NOT NULL
 """

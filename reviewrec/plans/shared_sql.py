@@ -50,7 +50,8 @@ in_context AS (
 opinions AS (
     SELECT review_id, count(*) AS found,
            avg(greatest(-1, least(1, p * factor))
-               * CASE WHEN previous = 'negator' OR (previous = 'intensifier' AND earlier = 'negator')
+               * CASE WHEN previous = 'negator'
+                           OR (previous = 'intensifier' AND earlier = 'negator')
                       THEN -0.5 ELSE 1 END) AS p,
            avg(greatest(0, least(1, s * factor))) AS s
     FROM in_context WHERE kind = 'word' GROUP BY review_id
@@ -73,7 +74,8 @@ vocabulary AS (
 ),
 weights AS (
     SELECT review_id, term,
-           times * rarity / sqrt(sum(pow(times * rarity, 2)) OVER (PARTITION BY review_id)) AS weight
+           times * rarity / sqrt(sum(pow(times * rarity, 2)) OVER (PARTITION BY review_id))
+               AS weight
     FROM occurrences JOIN vocabulary USING (term)
 )"""
 
@@ -87,7 +89,7 @@ field_lists AS (
     SELECT file_id, place,
            list_transform(
                regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-               lambda f: nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
+               lambda f: nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
            ) AS fields
     FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM files)
 ),

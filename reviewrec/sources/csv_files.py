@@ -66,7 +66,9 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     For files whose headers differ, or whose records need checking, see `sources.deliveries`.
     """
     records = _read(spark, path).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at")
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_at"),
     )
     absent = set(REVIEW_LAYOUT) - set(REQUIRED_REVIEW_HEADERS) - set(records.columns)
     records = records.withColumns({header: F.lit(None) for header in absent})

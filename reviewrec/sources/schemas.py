@@ -82,7 +82,8 @@ def with_declared_types(frame: DataFrame, columns: Mapping[str, str]) -> DataFra
 
     def typed(name: str, declared: str) -> str:
         if found[name] == "timestamp_ntz":
-            return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {name}))"
+            micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {name})"
+            return f"timestamp_micros({micros})"
         return f"CAST({name} AS {declared})"
 
     return frame.selectExpr(*[f"{typed(name, kind)} AS {name}" for name, kind in columns.items()])

@@ -75,10 +75,13 @@ class StoredTable:
         latest = self.latest()
         return latest is not None and latest.tag == tag
 
-    def publish(self, write: Callable[[str], None], full: bool = True, tag: str | None = None) -> str:
+    def publish(
+        self, write: Callable[[str], None], full: bool = True, tag: str | None = None
+    ) -> str:
         """Let ``write`` fill a new version, in any format, then commit it; returns its path."""
         number = max((version.number for version in self._attempts()), default=0) + 1
-        path = f"{self.path}/{number:010d}-{'full' if full else 'part'}" + (f"-{tag}" if tag else "")
+        name = "-".join(filter(None, [f"{number:010d}", "full" if full else "part", tag]))
+        path = f"{self.path}/{name}"
         write(path)
         folders.touch(self.spark, f"{path}/{MARKER}")
         return path
@@ -162,5 +165,5 @@ class Output:
         return self.table(name).replace(rows)
 
     def export(self, name: str, write: Callable[[DataFrame, str], None], rows: DataFrame) -> str:
-        """Replace the files ``name`` with what ``write`` makes of ``rows``; returns their folder."""
+        """Replace the files ``name`` with what ``write`` makes of ``rows``; returns the folder."""
         return self.table(name).publish(lambda path: write(rows, path))

@@ -111,7 +111,8 @@ def stream_item_monthly_sentiment(
 ) -> DataFrame:
     """Track each product's volume, rating and sentiment by month of writing in ``item_months``."""
     tables, output = Tables(spark, inputs), Output(spark, output_dir).within("sentiment_stream")
-    reviews = open_feed(tables, output, "reviews", "item_id", "rating", "review_text", "reviewed_at")
+    columns = ("item_id", "rating", "review_text", "reviewed_at")
+    reviews = open_feed(tables, output, "reviews", *columns)
     months = (
         review_sentiment(reviews.dropna(subset=["item_id", "reviewed_at"]), tables.lexicon())
         .groupBy("item_id", utc_month("reviewed_at").alias("month"))
@@ -169,4 +170,5 @@ def stream_serve_requests(
         answered = batch.join(lists, "user_id")
         return answered.select("request_id", "rank", "user_id", "item_id", "source", "confidence")
 
-    return maintain(requests.dropDuplicates(["request_id"]), output, output.table("answers"), answer)
+    first_asked = requests.dropDuplicates(["request_id"])
+    return maintain(first_asked, output, output.table("answers"), answer)

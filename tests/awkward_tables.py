@@ -41,7 +41,8 @@ RATINGS = [1.0, 2.0, 3.0, 3.0, 4.0, 4.0, 4.0, 5.0, 5.0, 5.0, 5.0, 4.5, 0.0, 6.0,
 HEADER = "reviewerID,reviewerName,asin,overall,summary,reviewText"
 FILES = [
     f'{HEADER}\nu01,Al,i001,5,"good, ""great"" lamp","line\nfeed \\"\n007,,7,4.5,,""\n',
-    f"\ufeff{HEADER}\r\n\r\nnew1, padded ,i001,-2,unheard kettle, x \r\nnew1,,i002,3,,\r\n,,i003,,,",
+    f"\ufeff{HEADER}\r\n\r\nnew1, padded ,i001,-2,unheard kettle, x \r\n"
+    "new1,,i002,3,,\r\n,,i003,,,",
     'overall,helpful,asin,reviewerID\n4,"[1, 2]",fresh,new2\n4,"[1, 2]",fresh,new2\n2,,i000,new2\n',
     "reviewerID,overall\nu01,5\nu02,five,extra\n",
     f'{HEADER}\nu01,,i1,five,,\nu01,,i1,"4,5",,\nu01,,i1,4.,,\nu01,,i1, 4,,\nu01,,i1,"4\n",,\n',
@@ -89,7 +90,8 @@ def _reviews(chance: random.Random) -> pa.Table:
     rows.append(("silent", None, "i001", None, None, None, None, None, None))
     rows.append(("blank", None, "i002", 0.0, None, None, None, None, None))
     rows.append(("itemless", "Cy", None, 4.0, "good", "good", 0, 0, None))
-    rows.append(("u01", None, "i001", 1.0, "lamp " * 400 + "last", "box " * 9000 + "awful", 0, 0, None))
+    long_texts = ("lamp " * 400 + "last", "box " * 9000 + "awful")
+    rows.append(("u01", None, "i001", 1.0, *long_texts, 0, 0, None))
     ids = chance.sample(range(-50, 10**6), len(rows))
     return _table(
         [(review_id, *row) for review_id, row in zip(ids, rows)],
@@ -107,7 +109,7 @@ def _reviews(chance: random.Random) -> pa.Table:
 
 
 def _factors() -> pa.Table:
-    """A third are copies or multiples of one vector; there is a chain, an opposite and a constant."""
+    """A third are multiples of one vector; there is also a chain, an opposite and a constant."""
     users = USERS[:5] + USERS[5:][::-1]
     vectors = np.random.default_rng(1).normal(size=(len(users), 6))
     vectors[10:30] = vectors[10] * np.arange(1, 21)[:, None] + np.arange(20)[:, None] % 3
@@ -152,7 +154,10 @@ def build() -> dict[str, pa.Table]:
         ),
         "stored_factors": _factors(),
         "recommendation_requests": _table(
-            requests + requests[:9], request_id=pa.int64(), user_id=pa.string(), requested_at=TIMESTAMP
+            requests + requests[:9],
+            request_id=pa.int64(),
+            user_id=pa.string(),
+            requested_at=TIMESTAMP,
         ),
     }
 

@@ -21,7 +21,8 @@ def test_serving_one_user_from_a_csv_file(spark, tmp_path, capsys):
     scores = tmp_path / "scores.csv"
     scores.write_text("item,user,confidence\nlamp,007,4.5\nkettle,007,5.2\nbolt,7,3\n")
     job = "recommend_from_stored_scores"
-    cli.main([job, "--table", f"stored_scores={scores}", "--user", "007", "--output", str(tmp_path)])
+    inputs = ["--table", f"stored_scores={scores}", "--user", "007"]
+    cli.main([job, *inputs, "--output", str(tmp_path)])
     stored = Output(spark, tmp_path / "results").table(job).read()
     assert_same_rows(stored, [("007", 1, "kettle", 104.0), ("007", 2, "lamp", 90.0)])
     assert "kettle" in capsys.readouterr().out
@@ -34,7 +35,9 @@ def test_options_reach_the_job(spark, small_dir, tmp_path):
     assert_same_rows(stored.select("position", "prefix"), [(1, 2), (2, 2), (3, 3)])
 
 
-@pytest.mark.parametrize("mistake", [["--option", "rank=3"], ["--table", "review=x"], ["--table", "x"]])
+@pytest.mark.parametrize(
+    "mistake", [["--option", "rank=3"], ["--table", "review=x"], ["--table", "x"]]
+)
 def test_unknown_names_are_refused(mistake):
     with pytest.raises(SystemExit):
         cli.main(["pair_ratings", *mistake])

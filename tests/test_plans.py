@@ -38,7 +38,8 @@ def largest_partition_share(frame) -> float:
 def skewed(spark):
     """A third of the rows have one key."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
-    return spark.range(0, 120_000, numPartitions=16).select(key.alias("key"), F.hash("id").alias("v"))
+    rows = spark.range(0, 120_000, numPartitions=16)
+    return rows.select(key.alias("key"), F.hash("id").alias("v"))
 
 
 @pytest.fixture
@@ -62,7 +63,7 @@ def test_pair_ratings_read_three_columns_and_shuffle_once(spark, small_dir, unsp
         (text.summary_tfidf, "review_text"),
     ],
 )
-def test_text_is_tokenised_once_in_the_jvm_without_a_shuffle(spark, small_dir, unspread, job, unread):
+def test_text_is_split_once_without_python_or_shuffle(spark, small_dir, unspread, job, unread):
     plan = plan_of(job(spark, small_dir))
     assert plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan and "Python" not in plan
@@ -78,7 +79,8 @@ def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark, skewed, set
     settings({**AS_IF_LARGE, runtime.BROADCAST_SETTING: "100000"})
     for length, broadcast in ((10, True), (10_000, False)):
         side = spark.range(100).select(F.col("id").alias("key"), F.lit("x" * length).alias("text"))
-        assert ("BroadcastHashJoin" in plan_of(skewed.join(runtime.lookup(side), "key"))) == broadcast
+        plan = plan_of(skewed.join(runtime.lookup(side), "key"))
+        assert ("BroadcastHashJoin" in plan) == broadcast
 
 
 def test_a_large_lookup_lets_the_hot_key_be_split(skewed, settings):

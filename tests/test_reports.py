@@ -1,5 +1,7 @@
 """The estimating jobs stay within their error, and the comparison of recommenders is fair."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +31,8 @@ def test_sketches_of_more_users_than_they_hold(spark):
         "stored_factors": users(0, 0),
     }
     assert products.approx_item_reviewers(spark, inputs).first()[2] == pytest.approx(4e5, rel=0.03)
-    found = {row[:2]: row[2:] for row in coverage.approx_model_user_overlap(spark, inputs).collect()}
+    overlaps = coverage.approx_model_user_overlap(spark, inputs).collect()
+    found = {row[:2]: row[2:] for row in overlaps}
     assert found == {
         ("als", "profile"): pytest.approx((3e5, 4e5, 1e5), rel=0.02),
         ("als", "tensor"): pytest.approx((3e5, 0, 0), rel=0.02),
@@ -43,7 +46,7 @@ def test_overlap_of_small_models_is_exact(spark, data_dir):
         "profile": "reviews WHERE item_id IS NOT NULL",
         "tensor": "stored_factors",
     }
-    known = {m: set(frame(data_dir, f"FROM {rows}").user_id.dropna()) for m, rows in sources.items()}
+    known = {m: set(frame(data_dir, f"FROM {t}").user_id.dropna()) for m, t in sources.items()}
     expected = [
         (a, b, len(known[a]), len(known[b]), len(known[a] & known[b]))
         for a in known
@@ -79,22 +82,21 @@ def test_comparison_never_reads_held_out_text(spark, small_dir):
     blanked = spark.read.parquet(inputs["reviews"]).withColumns(
         {name: F.when(trains(), F.col(name)) for name in ("summary", "review_text")}
     )
+    variants = {"given": inputs, "blanked": inputs | {"reviews": blanked}}
     reports = run_together(
-        {
-            "given": lambda: evaluation.compare_recommenders(spark, inputs),
-            "blanked": lambda: evaluation.compare_recommenders(spark, inputs | {"reviews": blanked}),
-        }
+        {name: partial(evaluation.compare_recommenders, spark, v) for name, v in variants.items()}
     )
     assert_same_rows(reports["blanked"].result(), reports["given"].result(), 1e-6)
 
     report = reports["given"].result().to_pandas().set_index("source")
     train, warm = brute_force.train_and_warm_heldout(small_dir)
     pairs = brute_force.split_pairs(small_dir)
-    judged = set(pairs[(pairs.split == "heldout") & (pairs.rating >= 4)].user_id) & set(train.user_id)
+    liked = pairs[(pairs.split == "heldout") & (pairs.rating >= 4)]
+    measured = set(liked.user_id) & set(train.user_id)
     assert set(report.index) == {"profile", "als", "tensor", "blended"}
-    assert set(report.users) == {len(judged)} and (report.hits > 0).all()
-    np.testing.assert_allclose(report.precision, report.hits / 30 / len(judged))
-    asked = warm[warm.user_id.isin(judged)]
+    assert set(report.users) == {len(measured)} and (report.hits > 0).all()
+    np.testing.assert_allclose(report.precision, report.hits / 30 / len(measured))
+    asked = warm[warm.user_id.isin(measured)]
     assert report.scored_pairs["als"] == len(asked)
     independent = brute_force.als_rmse(brute_force.als_vectors(train), asked)
     assert report.rmse["als"] == pytest.approx(independent, rel=0.05)

@@ -3,7 +3,6 @@
 from collections import Counter
 from pathlib import Path
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -123,9 +122,9 @@ def test_retraining_reuses_finished_models(spark, small_dir, tmp_path, stop_once
     _, warm = brute_force.train_and_warm_heldout(small_dir)
     asked = warm[warm.user_id.isin(brute_force.requesters(small_dir))]
     assert_same_rows([(user, item) for user, _, item, _ in lists["als"]], asked[brute_force.PAIR])
-    pool = [(u, item, source, value) for source, rows in lists.items() for u, _, item, value in rows]
+    pool = [(u, item, name, value) for name, rows in lists.items() for u, _, item, value in rows]
     assert_same_rows(found.drop("user_name"), brute_force.ranked(pool))
-    report: pd.DataFrame = output.table("error_report").read().toPandas()
+    report = output.table("error_report").read().toPandas()
     assert report[report.source == "blended"].entries.sum() == len(pool)
 
     inputs = locations_in(small_dir)

@@ -122,10 +122,12 @@ def test_rare_terms_stay_sparse_and_exact(spark, search):
         ],
         "user_id string, terms array<struct<term: string, weight: double>>, rating double",
     )
-    vocabulary = spark.createDataFrame([(f"t{n}", 60 - n) for n in range(60)], ["term", "frequency"])
+    frequencies = [(f"t{n}", 60 - n) for n in range(60)]
+    vocabulary = spark.createDataFrame(frequencies, ["term", "frequency"])
     placed = points.sparse_points(profiles, vocabulary, dense_terms=6)
     assert placed.width < 10
-    assert_same_rows(neighbours.nearest_points(placed, search=search), brute_force.neighbours(table))
+    found = neighbours.nearest_points(placed, search=search)
+    assert_same_rows(found, brute_force.neighbours(table))
 
 
 def test_length_bands_give_the_exact_catalogue_lists(spark):

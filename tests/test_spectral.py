@@ -79,7 +79,8 @@ def test_without_variance_there_are_no_axes(spark, texts):
     summaries = summaries_of(spark, texts)
     for axes in (pca.fit_axes(summaries), pca.fit_leading_axes(summaries, 20)):
         assert axes.by_axis().isEmpty()
-        assert_same_rows(pca.pca_scores(summaries.vectors, axes), [(n, []) for n in range(len(texts))])
+        scores = pca.pca_scores(summaries.vectors, axes)
+        assert_same_rows(scores, [(n, []) for n in range(len(texts))])
 
 
 def test_opposite_terms_give_one_axis_led_by_the_first(spark):
