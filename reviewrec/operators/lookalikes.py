@@ -20,7 +20,7 @@ from reviewrec.operators.tiles import Side, Tiling, match_table
 from reviewrec.runtime import counted, lookup, materialize
 
 # Small blocks bound the output of a tile in which every pair matches.
-CLOSE_SEARCH = Search(cell_rows=1024, block_rows=2048, undivided_work=1 << 32)
+CLOSE_SEARCH = Search(cell_rows=1024, block_rows=2048, undivided_work=500_000)
 
 
 def _search(points: Points, least: float, search: Search, task: Callable) -> DataFrame:

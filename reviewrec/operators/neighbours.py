@@ -31,23 +31,24 @@ PAIR_OVERHEAD = 32
 class Search:
     """How a search is cut up. None of this changes an exact result.
 
-    Dividing the points into cells costs several passes. A search that needs no more than
-    ``undivided_work`` multiplications, a few seconds on one machine, is made in one.
+    Dividing the points into cells costs several passes over all of them, which few queries do not
+    repay. So a search that needs at most ``undivided_work`` multiplications per point, a fixed
+    amount however many points there are, is made in one pass.
     """
 
     cell_rows: int = 8192
     block_rows: int | None = None
-    undivided_work: int = 1 << 38
+    undivided_work: int = 4_000_000
 
     def block_rows_for(self, points: Points) -> int:
         return self.block_rows or block_rows_for(points.width)
 
     def is_small(self, points: Points) -> bool:
-        return points.count * points.wanted * (points.width + PAIR_OVERHEAD) <= self.undivided_work
+        return points.wanted * (points.width + PAIR_OVERHEAD) <= self.undivided_work
 
 
 EXACT_SEARCH = Search()
-APPROXIMATE_SEARCH = Search(cell_rows=2048, undivided_work=1 << 36)
+APPROXIMATE_SEARCH = Search(cell_rows=2048, undivided_work=3_000_000)
 
 
 def user_similarity(vectors: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewrec.runtime import materialize
+from reviewrec.runtime import lookup, materialize
 
 HISTOGRAM_BUCKETS = 4096
 SORTABLE_ROWS = 1_000_000
@@ -59,7 +59,7 @@ def with_positions(
     )
     same_stretch = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in stretch]
     position = (F.col("_serial") + F.col("_add")).alias(name)
-    return placed.join(offsets, same_stretch).select(*frame.columns, position)
+    return placed.join(lookup(offsets), same_stretch).select(*frame.columns, position)
 
 
 def first_rows(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewrec.functions import arrays
 from reviewrec.functions.vectors import varies
-from reviewrec.runtime import lookup, measure
+from reviewrec.runtime import measure
 
 DENSE_TERMS = 1024
 COPY_DECIMALS = 13
@@ -34,13 +34,14 @@ class Points:
 
 
 def _stored(points: DataFrame, targets: DataFrame | None) -> Points:
-    if targets is None:
-        points = points.withColumn("wanted", F.lit(True))
-    else:
-        asking = targets.select(F.col("user_id").alias("id"), F.lit(True).alias("wanted"))
-        points = points.join(lookup(asking.distinct()), "id", "left").fillna({"wanted": False})
+    wanted = F.lit(True)
+    if targets is not None:
+        wanted = F.coalesce(F.col("id").isin(targets.select("user_id")), F.lit(False))
     rows, found = measure(
-        points, count=F.count("*"), wanted=F.count_if("wanted"), size=F.max(F.length("vector"))
+        points.withColumn("wanted", wanted),
+        count=F.count("*"),
+        wanted=F.count_if("wanted"),
+        size=F.max(F.length("vector")),
     )
     return Points(rows, found["count"], found["wanted"], (found["size"] or 0) // 8)
 

@@ -70,11 +70,14 @@ def user_names(reviews: DataFrame) -> DataFrame:
     )
 
 
+def distinct_users(frame: DataFrame) -> DataFrame:
+    """The non-null user ids of ``frame``, computed once and ready to serve as ``targets``."""
+    return lookup(frame.select("user_id").dropna().distinct())
+
+
 def for_users(frame: DataFrame, targets: DataFrame | None) -> DataFrame:
     """The rows of the users in ``targets``; all rows if there are no targets."""
-    if targets is None:
-        return frame
-    return frame.join(lookup(targets.select("user_id").distinct()), "user_id", "left_semi")
+    return frame if targets is None else frame.join(targets, "user_id", "left_semi")
 
 
 def common_users(left: DataFrame, right: DataFrame) -> DataFrame:

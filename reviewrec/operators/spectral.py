@@ -13,7 +13,7 @@ weights to the unit vector under which the basis captures most.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,6 +25,7 @@ from reviewrec.functions.arrays import from_blob, sparse_product, to_blob, to_li
 from reviewrec.operators.panels import (
     BLOCK_SCHEMA,
     PANEL_SCHEMA,
+    Links,
     PanelMatrix,
     address,
     gather,
@@ -38,6 +39,10 @@ ZERO_SHARE = 1e-11
 MIX_TOLERANCE = 2e-3
 MAX_PASSES = 200
 FAN_IN = 16
+MIN_LEAN = 0.03
+
+# Momentum makes progress uneven, so the last pass but one must be within this many tolerances.
+SLOWDOWN = 8
 
 _STATE_SCHEMA = f"{PANEL_SCHEMA}, image binary, basis binary, sums binary"
 _RAW_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -63,7 +68,11 @@ class Goal:
 
 @dataclass(frozen=True)
 class _Pass:
-    """The settings of one pass. ``to_basis`` makes the last image an orthonormal basis."""
+    """The settings of one pass, which computes::
+
+        basis = last image @ to_basis                  (orthonormal)
+        image = A'(A basis - mean) - shift * basis - momentum * (last basis @ to_basis)
+    """
 
     to_basis: np.ndarray
     mix: np.ndarray
@@ -74,7 +83,11 @@ class _Pass:
 
 @dataclass(frozen=True)
 class _State:
-    """Per column panel a basis and its image under the filter, and their sums over all panels."""
+    """The basis and its image in ``count`` column panels, and small sums over all of them.
+
+    The ``row`` sums are those of A times the basis, so the eigenvalues of ``row_gram`` are the
+    current estimates. ``channel_gram`` is the same for the channels, on the leading directions.
+    """
 
     panels: DataFrame
     count: int
@@ -140,7 +153,7 @@ def _each_panel(panels: DataFrame, task: Callable[[pa.Table], pa.Table], schema:
 def _combine(frame: DataFrame, parts: int, merge: np.ufunc = np.add) -> list[np.ndarray]:
     """Merge the small arrays in ``sums`` over ``parts`` rows, in a tree, so few are collected."""
 
-    def merged(blobs) -> list[np.ndarray]:
+    def merged(blobs: Iterable[bytes]) -> list[np.ndarray]:
         result: list[np.ndarray] = []
         for arrays in map(from_blob, blobs):
             result = list(map(merge, result, arrays)) if result else arrays
@@ -169,7 +182,9 @@ def _best_mix(channel_gram: np.ndarray) -> np.ndarray:
     return mix * np.sign(mix[np.abs(mix).argmax()])
 
 
-def _to_columns(panel: pa.Table, links, mix, vectors: np.ndarray, *sums: np.ndarray) -> pa.Table:
+def _to_columns(
+    panel: pa.Table, links: Links, mix: np.ndarray, vectors: np.ndarray, *sums: np.ndarray
+) -> pa.Table:
     """A row panel's share of A' times ``vectors``; its sums ride along to one of its peers."""
     shares = sparse_product(links.slot, links.key, links.values @ mix, vectors, links.slots)
     carrier = links.peers[panel["panel"][0].as_py() % len(links.peers)]
@@ -177,7 +192,15 @@ def _to_columns(panel: pa.Table, links, mix, vectors: np.ndarray, *sums: np.ndar
     return pa.concat_tables([scatter(panel, links, shares), extra])
 
 
-def _state_row(panel, links, blocks, image, basis, row_sums: list[np.ndarray]) -> pa.Table:
+def _state_row(
+    panel: pa.Table,
+    links: Links,
+    blocks: pa.Table,
+    image: np.ndarray,
+    basis: np.ndarray,
+    row_sums: list[np.ndarray],
+) -> pa.Table:
+    """A column panel's new state, with its own sums and those that row panels sent along."""
     for at in np.flatnonzero(blocks["sender"].to_numpy() == _SUMS_SENDER):
         row_sums = list(map(np.add, row_sums, from_blob(blocks["block"][at].as_py())))
     sums = to_blob(_gram(image), links.key_totals @ image, *row_sums)
@@ -187,7 +210,7 @@ def _state_row(panel, links, blocks, image, basis, row_sums: list[np.ndarray]) -
     return row
 
 
-def _from_rows(links, blocks: pa.Table, dtype: type) -> np.ndarray:
+def _from_rows(links: Links, blocks: pa.Table, dtype: type) -> np.ndarray:
     shares = gather(blocks, links, dtype)
     return sparse_product(links.key, links.slot, links.values[:, 0], shares, links.keys)
 
@@ -207,7 +230,7 @@ def _sketch(matrix: PanelMatrix, goal: Goal, mix: np.ndarray, seed: int) -> _Sta
     def at_rows(panel: pa.Table) -> pa.Table:
         links = links_of(panel)
         energy = np.bincount(links.key, (links.values @ mix) ** 2) + np.finfo(np.float32).tiny
-        lean = np.clip(energy / np.sort(energy)[-heavy:][0], 0.03, 1.0)
+        lean = np.clip(energy / np.sort(energy)[-heavy:][0], MIN_LEAN, 1.0)
         random = np.random.default_rng([seed, panel["panel"][0].as_py()])
         vectors = random.standard_normal((links.keys, goal.width)) * lean[:, None]
         return _to_columns(panel, links, mix, vectors.astype(goal.dtype), *nothing)
@@ -295,9 +318,8 @@ def leading_directions(
         earlier, (values, rotation) = values, descending_eigenpairs(state.row_gram - centring)
         mix = _best_mix(state.channel_gram)
 
-        # Momentum makes progress uneven, so the pass before must have been nearly still as well.
         change = _change(goal, earlier[: goal.count], values[: goal.count])
-        still = max(change, last_change / 8) <= goal.tolerance
+        still = max(change, last_change / SLOWDOWN) <= goal.tolerance
         if still and np.abs(mix - step.mix).max() <= MIX_TOLERANCE:
             return Directions(values[: goal.count], mix, state, rotation)
         last_change = change if math.isfinite(change) else 0.0

@@ -72,7 +72,8 @@ def als_export_predictions(
     codes, heldout = Codes(dictionaries), split.heldout
     predictions = codes.encode(als.predict_ratings(vectors, heldout))
     folder = output.export("predictions_csv", csv_files.write_predictions, predictions)
-    scores = codes.decode(csv_files.read_predictions(spark, folder)).join(heldout, PAIR, "left")
+    decoded = codes.decode(csv_files.read_predictions(spark, folder))
+    scores = metrics.label_predictions(heldout, decoded)
     return output.store("scores", scores.select(*PAIR, "user_idx", "item_idx", "rating", "score"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +60,11 @@ def _write(frame: DataFrame, path: str, layout: Layout | None = None) -> None:
     )
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+def read_reviews(spark: SparkSession, path: str, numbers: Sequence[str] = ()) -> DataFrame:
     """Review files that share one header. ``review_id`` counts records in file-name order.
 
-    For files whose headers differ, or whose records need checking, see `sources.deliveries`.
+    ``numbers`` names further numeric columns to keep. For files whose headers differ, or whose
+    records need checking, see `sources.deliveries`.
     """
     records = _read(spark, path).select(
         "*",
@@ -72,9 +73,10 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     )
     absent = set(REVIEW_LAYOUT) - set(REQUIRED_REVIEW_HEADERS) - set(records.columns)
     records = records.withColumns({header: F.lit(None) for header in absent})
-    layout = {**REVIEW_LAYOUT, "_file": ("_file", "string"), "_at": ("_at", "bigint")}
-    numbered = with_positions(conform(records, layout), [], ["_file", "_at"], "review_id")
-    return numbered.select("review_id", *[name for name, _ in REVIEW_LAYOUT.values()])
+    layout = {**REVIEW_LAYOUT, **{name: (name, "double") for name in numbers}}
+    order = {"_file": ("_file", "string"), "_at": ("_at", "bigint")}
+    numbered = with_positions(conform(records, layout | order), [], list(order), "review_id")
+    return numbered.select("review_id", *[name for name, _ in layout.values()])
 
 
 def write_reviews(reviews: DataFrame, path: str) -> None:

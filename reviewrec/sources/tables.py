@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewrec.operators.ratings import distinct_users
 from reviewrec.runtime import spread
 from reviewrec.sources import csv_files
 from reviewrec.sources.schemas import (
@@ -96,5 +97,5 @@ class Tables:
         return files.dropDuplicates(["file_id"])
 
     def requesters(self) -> DataFrame:
-        """The distinct non-null user ids that asked for a list."""
-        return self.select("recommendation_requests", "user_id").dropna().distinct()
+        """The distinct non-null user ids that asked for a list, computed once and ready to join."""
+        return distinct_users(self.select("recommendation_requests", "user_id"))
