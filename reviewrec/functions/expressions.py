@@ -15,6 +15,11 @@ RESOLUTION = 1e9
 MICROSECONDS_PER_DAY = 86_400_000_000
 
 
+def quoted(name: str) -> str:
+    """``name`` as an identifier, so that dots and backticks in it are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

@@ -1 +1,9 @@
-"""Transformations and models: DataFrames in, DataFrames out."""
+"""Transformations and models: DataFrames in, DataFrames out.
+
+Reviews    ratings, dictionaries, titles, audit, numbering
+Text       sentiment, tfidf, pca, profiles
+Models     als (with least_squares), biases, suspects, tucker
+Solver     spectral, on a matrix in panels; used by pca and tucker
+Search     neighbours, lookalikes (with components) and catalogue, on points, cells and tiles
+Lists      ranking, metrics
+"""

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewrec.functions.expressions import comparable, once
+from reviewrec.functions.expressions import comparable, once, quoted
 from reviewrec.functions.text import is_blank
 from reviewrec.operators.ratings import PAIR, identified
 from reviewrec.runtime import lookup, materialize
-from reviewrec.sources.schemas import quoted
 
 PROBLEMS = (
     "null_user",

@@ -13,6 +13,7 @@ from reviewrec.runtime import broadcast_limit, measure
 REGULARISATION = 0.18
 TOLERANCE = 1e-3
 MAX_SWEEPS = 200
+ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -37,19 +38,22 @@ def _update(
     relaxation: float,
 ) -> _Biases:
     """Move one side's biases towards their best values, given the other side's."""
+    left = "residual"
     if others:
-        joined = residuals.join(others.joinable(), others.rows.columns[0])
-        residuals = joined.withColumn("left", F.col("left") - F.col("bias"))
-    rows = residuals.select(key, "left", F.lit(0.0).alias("bias"))
+        residuals = residuals.join(others.joinable(), others.rows.columns[0])
+        left = "residual - bias"
+    rows = residuals.selectExpr(key, f"{left} AS unexplained", "0D AS old")
     if own:
-        rows = rows.unionByName(own.rows.drop("pairs"), allowMissingColumns=True)
-    step = shrink * F.avg("left") - F.sum("bias")
+        # The old biases ride along in the same aggregation, which saves a join.
+        rows = rows.union(own.rows.selectExpr(key, "NULL", "bias"))
+    step = f"({shrink}D * avg(unexplained) - sum(old))"
     moved = rows.groupBy(key).agg(
-        F.count("left").alias("pairs"),
-        (F.sum("bias") + (relaxation if own else 1.0) * step).alias("bias"),
-        step.alias("step"),
+        F.expr("count(unexplained) AS pairs"),
+        F.expr(f"sum(old) + {relaxation if own else 1}D * {step} AS bias"),
+        F.expr(f"abs({step}) AS step"),
     )
-    stored, found = measure(moved, step=F.max(F.abs("step")), size=F.sum(F.octet_length(key) + 32))
+    size = F.expr(f"sum(octet_length({key}) + {ROW_BYTES})")
+    stored, found = measure(moved, step=F.max("step"), size=size)
     return _Biases(stored.drop("step"), found["size"] or 0, found["step"] or 0.0)
 
 
@@ -64,7 +68,7 @@ def rating_levels(
     """
     ratings, found = measure(ratings.select("user_id", "item_id", "rating"), mean=F.avg("rating"))
     mean = found["mean"] or 0.0
-    residuals = ratings.withColumn("left", F.col("rating") - mean)
+    residuals = ratings.withColumn("residual", F.col("rating") - mean)
     shrink = 1 / (1 + regularisation)
     relaxation = 2 / (1 + math.sqrt(1 - shrink**2))
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from reviewrec.functions.expressions import quoted
 from reviewrec.runtime import lookup, measure
-from reviewrec.sources.schemas import quoted
 
 PAIR = ["user_id", "item_id"]
 CHANNELS = ["rating", "polarity", "subjectivity"]

@@ -49,9 +49,9 @@ def stored_model_pool(tables: Tables, targets: DataFrame | None = None) -> DataF
     )
 
 
-def stored_model_lists(tables: Tables) -> DataFrame:
-    """Every user's top 30 of `stored_model_pool`."""
-    return ranking.top_items(stored_model_pool(tables))
+def stored_model_lists(tables: Tables, targets: DataFrame | None = None) -> DataFrame:
+    """Each target's top 30 of `stored_model_pool`."""
+    return ranking.top_items(stored_model_pool(tables, targets))
 
 
 def recommend_by_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewrec.folders import Scratch, checkpoint
-from reviewrec.functions.expressions import constant
+from reviewrec.functions.expressions import constant, quoted
 
 BROADCAST_SETTING = "spark.reviewrec.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 48 << 20
@@ -59,9 +59,9 @@ def _total_bytes(schema: T.StructType) -> Column:
     sizes = [f"{16 + 8 * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, T.ArrayType):
-            sizes.append(f"8L * coalesce(array_size(`{field.name}`), 0)")
+            sizes.append(f"8L * coalesce(array_size({quoted(field.name)}), 0)")
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 

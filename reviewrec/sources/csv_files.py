@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewrec.functions.expressions import quoted
 from reviewrec.operators.numbering import with_positions
-from reviewrec.sources.schemas import SCHEMAS, conform, quoted, require_columns
+from reviewrec.sources.schemas import SCHEMAS, conform, require_columns
 
 Layout = Mapping[str, tuple[str, str]]
 

@@ -41,13 +41,13 @@ def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def _value(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"') & field.endswith('"'), inner)
-        .otherwise(field)
-    )
+def _value(field: str) -> str:
+    """SQL for the text of a raw field: without its quotes, and null if it is empty."""
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""
 
 
 def parse_deliveries(files: DataFrame) -> DataFrame:
@@ -56,32 +56,32 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     ``reason`` is null for an accepted record. A file without records gives one row whose
     ``record_no`` is null. Use `accepted`, `rejected` and `ledger` on the result.
     """
-    lines = files.select("file_id", once(_lines(F.col("csv_text"))).alias("lines"))
-    header = F.transform(_fields(F.get("lines", 0)), _value)
-    records = lines.select("*", once(header).alias("header")).select(
-        "file_id",
-        "header",
-        F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("at", "record"),
-    )
-    values = records.select("*", once(_fields(F.col("record"))).alias("fields")).withColumns(
-        {
-            name: F.get("fields", (F.array_position("header", source) - 1).cast("int"))
-            for source, (name, _) in REVIEW_LAYOUT.items()
-        }
-    )
-    values = values.withColumns({name: _value(F.col(name)) for name in _COLUMNS})
+
+    def named(header: str) -> str:
+        return _value(f"get(fields, int(array_position(header, '{header}')) - 1)")
+
     lacking = F.array_except(F.lit(list(REQUIRED_REVIEW_HEADERS)), "header")
     reason = (
-        F.when(F.size(lacking) > 0, "missing_column")
+        F.when(F.isnull("record"), None)
+        .when(F.size(lacking) > 0, "missing_column")
         .when(F.size("fields") != F.size("header"), "field_count")
         .when(~F.col("rating").rlike(_RATING), "bad_rating")
     )
-    return values.select(
-        "file_id",
-        (F.col("at") + 1).alias("record_no"),
-        F.when(F.col("at").isNotNull(), reason).alias("reason"),
-        F.when(reason.isNotNull(), F.col("record")).alias("record"),
-        *[F.col(name).try_cast(kind).alias(name) for name, kind in REVIEW_LAYOUT.values()],
+    return (
+        files.select("file_id", once(_lines(F.col("csv_text"))).alias("lines"))
+        .withColumn("header", _fields(F.get("lines", 0)))
+        .withColumn("header", once(F.expr(f"transform(header, name -> {_value('name')})")))
+        .selectExpr("*", "posexplode_outer(slice(lines, 2, size(lines))) AS (at, record)")
+        .select("file_id", "header", "at", "record", once(_fields(F.col("record"))).alias("fields"))
+        .selectExpr("*", *[f"{named(old)} AS {name}" for old, (name, _) in REVIEW_LAYOUT.items()])
+        .withColumn("reason", reason)
+        .selectExpr(
+            "file_id",
+            "at + 1 AS record_no",
+            "reason",
+            "if(reason IS NULL, NULL, record) AS record",
+            *[f"try_cast({name} AS {kind}) AS {name}" for name, kind in REVIEW_LAYOUT.values()],
+        )
     )
 
 

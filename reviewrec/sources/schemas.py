@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewrec.functions.expressions import quoted
+
 SCHEMAS: dict[str, dict[str, str]] = {
     "reviews": {
         "review_id": "bigint",
@@ -58,11 +60,6 @@ def declared_columns(table: str, *names: str) -> dict[str, str]:
     return {name: SCHEMAS[table][name] for name in names or SCHEMAS[table]}
 
 
-def quoted(name: str) -> str:
-    """``name`` as an identifier, so that dots and backticks in a header are taken literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def require_columns(frame: DataFrame, columns: Mapping[str, str], label: str) -> None:
     """Raise one `SchemaError` that names every missing or mistyped column."""
     found = {field.name: field.dataType for field in frame.schema}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrec.functions.expressions import utc_month
-from reviewrec.operators.ratings import CHANNELS, PAIR, channel_means, identified
+from reviewrec.operators.ratings import CHANNELS, PAIR, channel_means, distinct_users, identified
 from reviewrec.operators.sentiment import review_sentiment
 from reviewrec.plans.serving import stored_model_lists
 from reviewrec.runtime import in_parallel, lookup, materialize
@@ -144,8 +144,10 @@ def stream_score_error(
             )
         )
 
+    table = output.table("error_sums")
+    drain(reviews, output, "append", lambda batch, batch_id: add_once(table, sums(batch), batch_id))
     return (
-        maintain(reviews, output, output.table("error_sums"), sums)
+        table.read_or_empty(sums(reviews).schema)
         .groupBy("month")
         .agg(
             F.sum("review_count").alias("review_count"),
@@ -160,15 +162,28 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Answer every request exactly once with the merged top 30 of the two stored models.
 
-    The lists are computed once per run, not per batch. Appends to ``answers``.
+    One search at the start serves every user who is waiting by then. A batch searches again only
+    if it brings other users. Appends to ``answers``.
     """
     tables, output = Tables(spark, inputs), Output(spark, output_dir).within("request_stream")
-    requests = open_feed(tables, output, "recommendation_requests", "request_id", "user_id")
-    lists = lookup(stored_model_lists(tables))
-
-    def answer(batch: DataFrame) -> DataFrame:
-        answered = batch.join(lists, "user_id")
-        return answered.select("request_id", "rank", "user_id", "item_id", "source", "confidence")
-
-    first_asked = requests.dropDuplicates(["request_id"])
-    return maintain(first_asked, output, output.table("answers"), answer)
+    columns = ("request_id", "user_id")
+    requests = open_feed(tables, output, "recommendation_requests", *columns)
+    answers, waiting = output.table("answers"), tables.select("recommendation_requests", *columns)
+    if answers.latest():
+        waiting = waiting.join(answers.read().where("rank = 1"), "request_id", "left_anti")
+    expected = distinct_users(waiting)
+    prepared = lookup(stored_model_lists(tables, expected))
+
+    def answered(batch: DataFrame, lists: DataFrame) -> DataFrame:
+        joined = batch.join(lists, "user_id")
+        return joined.select("request_id", "rank", "user_id", "item_id", "source", "confidence")
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        batch, lists = materialize(batch), prepared
+        latecomers = batch.dropna().join(expected, "user_id", "left_anti")
+        if not latecomers.isEmpty():
+            lists = lists.union(stored_model_lists(tables, distinct_users(latecomers)))
+        add_once(answers, answered(batch, lists), batch_id)
+
+    drain(requests.dropDuplicates(["request_id"]), output, "append", serve)
+    return answers.read_or_empty(answered(requests, prepared).schema)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reviewrec.runtime import materialize
 from reviewrec.sources.store import Output, StoredTable
 
 
@@ -44,20 +44,7 @@ def drain(
         query.stop()
 
 
-def maintain(
-    stream: DataFrame,
-    output: Output,
-    table: StoredTable,
-    per_batch: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Upsert each batch into a keyed table, or append it to one without a key; returns the table.
-
-    ``per_batch`` is applied on the way. It gets a materialized batch, so that the stream's state
-    is committed even if the optimizer finds that it need not read the batch.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        add_once(table, per_batch(materialize(batch)) if per_batch else batch, batch_id)
-
-    drain(stream, output, "update" if table.key else "append", write)
-    return table.read_or_empty((per_batch(stream) if per_batch else stream).schema)
+def maintain(aggregate: DataFrame, output: Output, table: StoredTable) -> DataFrame:
+    """Upsert the rows of a streaming aggregation that each batch changes; returns the table."""
+    drain(aggregate, output, "update", partial(add_once, table))
+    return table.read_or_empty(aggregate.schema)

@@ -79,6 +79,20 @@ def test_a_stream_follows_a_folder_and_skips_redelivered_files(spark, awkward_di
     assert_same_rows(loaded, query(awkward_dir, ingestion_sql.ACCEPTED_RECORDS))
 
 
+def test_requests_that_arrive_while_lists_are_prepared(spark, awkward_dir, tmp_path, monkeypatch):
+    inputs, drain = locations_in(awkward_dir), streams.drain
+    source = inputs["recommendation_requests"]
+
+    def deliver_the_rest_first(*arguments) -> None:
+        deliver(source, tmp_path, slice(20, None))
+        drain(*arguments)
+
+    deliver(source, tmp_path, slice(0, 20))
+    monkeypatch.setattr(streams, "drain", deliver_the_rest_first)
+    answers = streams.stream_serve_requests(spark, inputs | {"recommendation_requests": tmp_path})
+    assert_same_rows(answers, query(awkward_dir, jobs_sql.REQUEST_ANSWERS))
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_each_file_is_merged_once(spark, awkward_dir, tmp_path, stop_once, committed):
     source, output = locations_in(awkward_dir)["review_files"], tmp_path / "out"
