@@ -19,15 +19,20 @@ def top_rows(
     order: Sequence[Column | str],
     n: int,
     name: str = "rank",
+    after_join: bool = False,
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1.
 
     Spark cuts each group to ``n`` rows before the shuffle, so a hot group costs no more than
     another. It stops doing so above a threshold, where `with_positions` takes over.
+
+    Set ``after_join`` if ``frame`` was joined on a group column that may be hot. The window then
+    gets a shuffle of its own; reusing the join's would put a split key together again, uncut.
     """
     setting = "spark.sql.optimizer.windowGroupLimitThreshold"
     if n <= int(frame.sparkSession.conf.get(setting)):
-        window = Window.partitionBy(*group).orderBy(*order)
+        keys = [F.xxhash64(*group), F.struct(*group)] if after_join else group
+        window = Window.partitionBy(*keys).orderBy(*order)
         return frame.withColumn(name, F.row_number().over(window)).where(F.col(name) <= n)
     ranked = with_positions(frame, group, order, name).where(F.col(name) <= n)
     return ranked.withColumn(name, F.col(name).cast("int"))

@@ -100,7 +100,7 @@ def _leading_ratings(
     levelled = needed.withColumn("level", F.when(apart, rating))
     order = [(F.col("slope") * rating).desc(), "item_id"]
     return (
-        top_rows(levelled, [*_LIST_KEY, "level"], order, deepest)
+        top_rows(levelled, [*_LIST_KEY, "level"], order, deepest, after_join=True)
         .where("rank <= depth")
         .selectExpr("* EXCEPT (depth, strongest)", f"(rank - 1) div {PAGE_ROWS} AS page")
     )

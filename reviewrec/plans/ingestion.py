@@ -101,7 +101,8 @@ def extend_id_dictionaries(
     stored = Output(spark, output_dir).table("dictionaries")
     if stored.latest() is None:
         stored.replace(dictionaries.id_dictionaries(tables.select("reviews", *PAIR)))
-    entries, count = counted(dictionaries.new_entries(stored.read(), delivered_reviews(tables)))
+    delivered = materialize(delivered_reviews(tables).select(PAIR))
+    entries, count = counted(dictionaries.new_entries(stored.read(), delivered))
     if count:
         stored.add(entries)
     return stored.read_with_origin("added")

@@ -15,6 +15,7 @@ from reviewrec.folders import Scratch, checkpoint
 from reviewrec.functions.expressions import constant, quoted
 
 BROADCAST_SETTING = "spark.reviewrec.broadcastBytes"
+SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 DEFAULT_BROADCAST_BYTES = 48 << 20
 INLINE_ROWS = 32_768
 INLINE_ROW_BYTES = 256
@@ -73,8 +74,14 @@ def lookup(frame: DataFrame) -> DataFrame:
     adaptive execution can split the partner's hot keys; it cannot when the join reads straight
     from an aggregation on the same key.
     """
+    spark = frame.sparkSession
     stored, found = measure(frame, size=_total_bytes(frame.schema))
-    return F.broadcast(stored) if found["size"] <= broadcast_limit(frame.sparkSession) else stored
+    if found["size"] <= broadcast_limit(spark):
+        return F.broadcast(stored)
+    # By default a hot key is left whole if the next step could reuse the join's partitioning.
+    if spark.conf.get(SPLIT_HOT_KEYS_SETTING, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS_SETTING, "true")
+    return stored
 
 
 def inline_lookup(table: DataFrame) -> Callable[[Column], Column] | None:

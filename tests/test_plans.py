@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewrec import folders, runtime
 from reviewrec.functions.expressions import utc_month
 from reviewrec.operators import ranking
-from reviewrec.operators.numbering import with_positions
+from reviewrec.operators.numbering import top_rows, with_positions
 from reviewrec.operators.tiles import Side, Tiling, match_table
 from reviewrec.plans import preparation, text
 from reviewrec.sources.tables import Tables
@@ -89,6 +89,15 @@ def test_a_large_lookup_lets_the_hot_key_be_split(skewed, settings):
     assert largest_partition_share(runtime.materialize(joined)) < 0.1
 
 
+def test_a_hot_key_is_split_and_cut_between_a_join_and_a_window(skewed, settings):
+    settings(AS_IF_LARGE)
+    joined = skewed.join(runtime.lookup(skewed.groupBy("key").count()), "key")
+    best = top_rows(joined, ["key"], ["v"], 2, after_join=True)
+    assert len(best.collect()) == 2 * 5000
+    final_plan = plan_of(best).split("Initial Plan")[0]
+    assert "skew=true" in final_plan and "2, Partial" in final_plan
+
+
 def test_a_hot_group_is_numbered_in_many_tasks(skewed, settings):
     settings(AS_IF_LARGE)
     identical = skewed.withColumn("v", F.lit(1))

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reviewrec import folders
+from reviewrec.operators import als, dictionaries, ratings
 from reviewrec.plans import hybrid, ingestion, ingestion_sql
 from reviewrec.sources.store import MARKER, Output
-from reviewrec.sources.tables import locations_in
+from reviewrec.sources.tables import Tables, locations_in
 from reviewrec.streaming import jobs as streams
 from reviewrec.streaming import jobs_sql
 from tests import brute_force
@@ -145,3 +146,16 @@ def test_retraining_reuses_finished_models(spark, small_dir, tmp_path, stop_once
     inputs["reviews"] = spark.read.parquet(inputs["reviews"]).where("rating > 1")
     hybrid.recommend_blended_retrained(spark, inputs, str(tmp_path))
     assert [commits(tmp_path)[name] for name in ("profiles", "scores", "user_factors")] == [2, 2, 2]
+
+
+@pytest.mark.parametrize("operator", [dictionaries.id_dictionaries, als.fit_als])
+def test_results_outlive_everything_that_executors_hold(spark, small_dir, operator):
+    result = operator(ratings.rated_pairs(Tables(spark, small_dir).ratings()))
+    before = rows_of(result)
+
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in context.getPersistentRDDs().keySet().toArray():
+        executor.blockManager().removeRdd(cached)
+    assert_same_rows(result, before, tolerance=0)
