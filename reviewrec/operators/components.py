@@ -46,37 +46,42 @@ def _merge_locally(edges: pa.Table) -> pa.Table:
 def _contraction(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """(node, label). Edges are dealt out by their own hash, so a hub fills no single task."""
     priorities = {f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
+    node = edges.schema["left"].dataType.simpleString()
     return (
         edges.withColumns({**priorities, "task": F.pmod(F.hash("left", "right"), tasks)})
         .repartitionById(tasks, "task")
         .groupBy("task")
-        .applyInArrow(_merge_locally, "node string, label string, priority bigint")
+        .applyInArrow(_merge_locally, f"node {node}, label {node}, priority bigint")
         .groupBy("node")
         .agg(F.min_by("label", "priority").alias("label"))
     )
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """(node, label) for the string ends of (left, right); connected nodes share a label."""
-    edges, _ = spill(edges.toDF("left", "right"), "edges")
+    """(node, label) for the ends of (left, right); connected nodes share one of them as label."""
+    edges, edge_folder = spill(edges.toDF("left", "right"), "edges")
     contractions = []
     while True:
         tasks = max(1, math.ceil(edges.count() / task_edges))
-        merged, _ = spill(_contraction(edges, tasks, len(contractions)), "contraction")
-        contractions.append(merged)
+        contractions.append(spill(_contraction(edges, tasks, len(contractions)), "contraction"))
         if tasks == 1:
             break
+        merged, spent = contractions[-1][0], edge_folder
         between = (
             edges.join(merged.toDF("left", "a"), "left")
             .join(merged.toDF("right", "b"), "right")
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"))
         )
-        edges, _ = spill(between.distinct(), "edges")
+        edges, edge_folder = spill(between.distinct(), "edges")
+        spent.remove()
+    edge_folder.remove()
 
-    labels = contractions.pop()
-    for earlier in reversed(contractions):
+    labels, label_folder = contractions.pop()
+    for earlier, earlier_folder in reversed(contractions):
         followed = earlier.join(labels.toDF("label", "final"), "label", "left")
-        final = F.coalesce("final", "label").alias("label")
-        labels, _ = spill(followed.select("node", final), "labels")
+        final, spent = F.coalesce("final", "label").alias("label"), label_folder
+        labels, label_folder = spill(followed.select("node", final), "labels")
+        spent.remove()
+        earlier_folder.remove()
     return labels

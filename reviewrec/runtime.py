@@ -107,10 +107,10 @@ def scan_bytes(scan: DataFrame) -> int:
     return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: str, bytes_per_core: int = SPREAD_BYTES_PER_CORE) -> DataFrame:
     """Give every core work when ``scan`` is too small to have a row group for each of them."""
     cores = parallelism(scan.sparkSession)
-    small = scan_bytes(scan) < cores * SPREAD_BYTES_PER_CORE
+    small = scan_bytes(scan) < cores * bytes_per_core
     return scan.repartition(cores, key) if small else scan
 
 
