@@ -43,6 +43,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether ``path`` is a folder with an entry whose name matches the glob ``pattern``."""
+    file_system, location = _locate(spark, path)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return is_folder(spark, path) and len(file_system.listStatus(location, matching)) > 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = _locate(spark, path)

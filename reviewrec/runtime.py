@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,6 @@ from reviewrec.folders import Scratch, checkpoint
 from reviewrec.functions.expressions import constant, quoted
 
 BROADCAST_SETTING = "spark.reviewrec.broadcastBytes"
-SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 DEFAULT_BROADCAST_BYTES = 48 << 20
 INLINE_ROWS = 32_768
 INLINE_ROW_BYTES = 256
@@ -56,6 +56,16 @@ def spill(frame: DataFrame, label: str, **options: str) -> tuple[DataFrame, Scra
     return frame.sparkSession.read.schema(frame.schema).parquet(scratch.path), scratch
 
 
+@contextmanager
+def spilled(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``frame`` computed once, for the length of a block; its files go when the block ends."""
+    stored, scratch = spill(frame, label)
+    try:
+        yield stored
+    finally:
+        scratch.remove()
+
+
 def _total_bytes(schema: T.StructType) -> Column:
     sizes = [f"{16 + 8 * len(schema)}L"]
     for field in schema:
@@ -66,6 +76,13 @@ def _total_bytes(schema: T.StructType) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
+def measured_lookup(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`lookup`, with further named aggregates taken in the same pass."""
+    stored, found = measure(frame, size=_total_bytes(frame.schema), **metrics)
+    small = found["size"] <= broadcast_limit(frame.sparkSession)
+    return F.broadcast(stored) if small else stored, found
+
+
 def lookup(frame: DataFrame) -> DataFrame:
     """Prepare the side of a join that has few rows per key, for a partner that may be skewed.
 
@@ -74,26 +91,21 @@ def lookup(frame: DataFrame) -> DataFrame:
     adaptive execution can split the partner's hot keys; it cannot when the join reads straight
     from an aggregation on the same key.
     """
-    spark = frame.sparkSession
-    stored, found = measure(frame, size=_total_bytes(frame.schema))
-    if found["size"] <= broadcast_limit(spark):
-        return F.broadcast(stored)
-    # By default a hot key is left whole if the next step could reuse the join's partitioning.
-    if spark.conf.get(SPLIT_HOT_KEYS_SETTING, None) is None:
-        spark.conf.set(SPLIT_HOT_KEYS_SETTING, "true")
-    return stored
+    return measured_lookup(frame)[0]
 
 
 def inline_lookup(table: DataFrame) -> Callable[[Column], Column] | None:
-    """A table of (unique text key, value) as an expression; None if it has too many rows.
+    """A table of (unique text key, value) as an expression; None if it is too large for that.
 
     Unlike a join, the expression works on the elements of an array, so nothing has to be exploded
     and regrouped. Spark searches a map literal from the front, so the keys are dealt into tiny
     maps by their hash.
     """
     limit = min(INLINE_ROWS, broadcast_limit(table.sparkSession) // INLINE_ROW_BYTES)
-    head = table.select("*", F.hash(table.columns[0])).limit(limit + 1).toArrow()
-    if len(head) > limit:
+    keys, values = map(F.col, table.columns)
+    short_keys = F.when(F.octet_length(keys) <= INLINE_ROW_BYTES, keys)
+    head = table.select(short_keys, values, F.hash(keys)).limit(limit + 1).toArrow()
+    if len(head) > limit or head[0].null_count:
         return None
     buckets: list[dict] = [{} for _ in range(len(head) // 2 + 1)]
     for key, value, code in zip(*[column.to_pylist() for column in head.columns]):
@@ -107,10 +119,10 @@ def scan_bytes(scan: DataFrame) -> int:
     return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(scan: DataFrame, key: str, bytes_per_core: int = SPREAD_BYTES_PER_CORE) -> DataFrame:
+def spread(scan: DataFrame, key: str, bytes_per_core: int | None = None) -> DataFrame:
     """Give every core work when ``scan`` is too small to have a row group for each of them."""
     cores = parallelism(scan.sparkSession)
-    small = scan_bytes(scan) < cores * bytes_per_core
+    small = scan_bytes(scan) < cores * (bytes_per_core or SPREAD_BYTES_PER_CORE)
     return scan.repartition(cores, key) if small else scan
 
 
