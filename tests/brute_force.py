@@ -1,5 +1,6 @@
 """Dense, single-machine versions of the fitted models, to compare the Spark jobs with."""
 
+import hashlib
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -7,21 +8,47 @@ import numpy as np
 import pandas as pd
 import regex
 
-from reviewrec.plans import preparation_sql, shared_sql, tensor_sql
 from tests.comparison import frame
 
 PAIR = ["user_id", "item_id"]
 CHANNELS = ["rating", "polarity", "subjectivity"]
 
 
+def sentiment(text: str | None, lexicon: dict[str, dict]) -> tuple[float, float]:
+    tokens = regex.findall(r"[\p{L}\p{N}_']+", (text or "").lower())
+    entries = [lexicon.get(token, {"kind": None}) for token in [None, None, *tokens]]
+    opinions = []
+    for earlier, previous, word in zip(entries, entries[1:], entries[2:]):
+        if word["kind"] == "word":
+            intensified = previous["kind"] == "intensifier"
+            factor = previous["intensity"] if intensified else 1
+            turn = -0.5 if (earlier if intensified else previous)["kind"] == "negator" else 1
+            polarity = max(-1, min(1, factor * word["polarity"]))
+            opinions.append((turn * polarity, max(0, min(1, factor * word["subjectivity"]))))
+    return tuple(np.mean(opinions or [(0.0, 0.0)], axis=0))
+
+
+def with_sentiment(reviews: pd.DataFrame, folder: str) -> pd.DataFrame:
+    entries = frame(folder, "FROM sentiment_lexicon").set_index("term")
+    lexicon = entries.fillna({"polarity": 0, "subjectivity": 0, "intensity": 1}).to_dict("index")
+    reviews[CHANNELS[1:]] = [sentiment(text, lexicon) for text in reviews.review_text]
+    return reviews
+
+
 @cache
 def scored_reviews(folder: str) -> pd.DataFrame:
-    return frame(folder, f"WITH {shared_sql.SENTIMENT} SELECT * FROM scored ORDER BY review_id")
+    return with_sentiment(frame(folder, "FROM reviews ORDER BY review_id"), folder)
+
+
+def trains(rows: pd.DataFrame) -> pd.Series:
+    names = "0|" + rows.user_id + "|" + rows.item_id
+    return names.map(lambda name: int(hashlib.md5(name.encode()).hexdigest()[:8], 16) % 100 < 70)
 
 
 @cache
 def split_pairs(folder: str) -> pd.DataFrame:
-    return frame(folder, preparation_sql.SPLIT_RATINGS)
+    pairs = frame(folder, "FROM reviews").groupby(PAIR).rating.mean().dropna().reset_index()
+    return pairs.assign(split=np.where(trains(pairs), "train", "heldout"))
 
 
 def train_and_warm_heldout(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -34,13 +61,16 @@ def requesters(folder: str) -> set[str]:
     return set(frame(folder, "SELECT user_id FROM recommendation_requests").user_id.dropna())
 
 
-def tfidf_matrix(texts) -> tuple[list[str], np.ndarray]:
+def tfidf_matrix(texts, fitted_on: int | None = None) -> tuple[list[str], np.ndarray]:
+    """The weights of all ``texts``, by the vocabulary of the first ``fitted_on`` of them."""
     counts = [Counter(regex.findall(r"[\p{L}\p{N}_]{2,}", (text or "").lower())) for text in texts]
-    terms = {term: at for at, term in enumerate(sorted(set().union(*counts)))}
+    terms = {term: at for at, term in enumerate(sorted(set().union(*counts[:fitted_on])))}
     matrix = np.zeros((len(counts), len(terms)))
     for row, found in enumerate(counts):
-        matrix[row, [terms[term] for term in found]] = list(found.values())
-    matrix *= np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(axis=0))) + 1
+        for term in found.keys() & terms.keys():
+            matrix[row, terms[term]] = found[term]
+    known = matrix[:fitted_on]
+    matrix *= np.log((1 + len(known)) / (1 + (known > 0).sum(axis=0))) + 1
     return list(terms), matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
 
 
@@ -58,15 +88,18 @@ def principal_axes(matrix: np.ndarray, variance: float = 0.8) -> tuple[np.ndarra
     return shares[:kept], axes[:kept] * np.sign(leading)[:, None]
 
 
-@cache
-def review_features(folder: str) -> pd.DataFrame:
+def features_of(reviews: pd.DataFrame) -> pd.DataFrame:
     """Ids as the index; components and then the channels as the columns."""
-    reviews = scored_reviews(folder)
     _, matrix = tfidf_matrix(reviews.summary)
     components = pd.DataFrame(matrix @ principal_axes(matrix)[1].T)
     return components.join(reviews[["review_id", *PAIR, *CHANNELS]]).set_index(["review_id", *PAIR])
 
 
+@cache
+def review_features(folder: str) -> pd.DataFrame:
+    return features_of(scored_reviews(folder))
+
+
 def user_profiles(folder: str) -> pd.DataFrame:
     return review_features(folder).groupby(PAIR).mean().groupby("user_id").mean()
 
@@ -88,6 +121,19 @@ def neighbours(vectors: pd.DataFrame, targets=None, n=30, below=np.inf, skip=0)
     return found
 
 
+def hit_rate(found: pd.DataFrame, vectors: pd.DataFrame, below: float = np.inf) -> float:
+    """The share of all users' 30 best matches that ``found`` has, once its rows prove genuine."""
+    truth = correlations(vectors)
+    users, others = (truth.index.get_indexer(found[name]) for name in ("user_id", "neighbour_id"))
+    scores = truth.to_numpy()
+    np.fill_diagonal(scores, -np.inf)
+    scores[scores >= below] = -np.inf
+    np.testing.assert_allclose(found.similarity, scores[users, others], atol=1e-9)
+    assert not found.duplicated(["user_id", "neighbour_id"]).any() and found["rank"].max() <= 30
+    best = np.stack([np.sort(row)[-30:].round(9) for row in scores])
+    return (scores[users, others].round(9) >= best[users, 0]).sum() / np.isfinite(best).sum()
+
+
 def ranked(candidates: list[tuple], n: int = 30) -> list[tuple]:
     """From (user, tie-breakers..., confidence) to the top rows as (user, rank, ...)."""
     by_user = defaultdict(list)
@@ -124,7 +170,8 @@ def dense_tensor(cells: pd.DataFrame) -> tuple[list[str], np.ndarray]:
 
 @cache
 def review_tensor(folder: str) -> tuple[list[str], np.ndarray]:
-    return dense_tensor(frame(folder, tensor_sql.INTERACTION_TENSOR))
+    cells = scored_reviews(folder).groupby(PAIR)[CHANNELS].mean()
+    return dense_tensor(cells.fillna(0).reset_index())
 
 
 def best_channels(tensor: np.ndarray, factors: np.ndarray) -> tuple[float, np.ndarray]:
@@ -159,14 +206,18 @@ def best_nonnegative(fixed: np.ndarray, ratings: np.ndarray, penalty: float) ->
         free[wrong[-1]] ^= True
 
 
-def als_vectors(train: pd.DataFrame, rank: int = 20, penalty: float = 0.18) -> dict[str, dict]:
-    """{kind: {id: vector}} after 20 sweeps over the training pairs."""
+def als_vectors(
+    train: pd.DataFrame, rank: int = 20, penalty: float = 0.18, users: dict | None = None
+) -> dict[str, dict]:
+    """{kind: {id: vector}} after 20 sweeps, from random items or from the given ``users``."""
     random = np.random.default_rng(0)
     vectors = {"item": {item: random.random(rank) for item in sorted(set(train.item_id))}}
     sides = [
         (kind, other, train.groupby(f"{kind}_id")[[f"{other}_id", "rating"]].agg(list))
         for kind, other in (("user", "item"), ("item", "user"))
     ]
+    if users:
+        vectors, sides = {"user": users}, sides[::-1]
     for kind, other, groups in sides * 20:
         vectors[kind] = {
             key: best_nonnegative(np.array([vectors[other][o] for o in others]), ratings, penalty)

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from reviewrec.functions.arrays import from_lists
 from reviewrec.operators import pca, tfidf, tucker
 from reviewrec.operators.panels import links_of, to_panels
 from reviewrec.operators.spectral import Goal, leading_directions
+from reviewrec.plans import text as text_jobs
 from reviewrec.runtime import BROADCAST_SETTING
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -59,12 +61,12 @@ def test_a_tensor_of_zeros_has_empty_factors(spark):
     assert_same_rows(fit.user_factors(), [("a", [])])
 
 
-def test_a_wide_vocabulary_gives_the_same_axes_and_components(spark, settings, monkeypatch):
-    monkeypatch.setattr(pca, "FIRST_GUESS_AXES", 20)
+def test_axes_too_large_to_broadcast_give_the_same_components(spark, settings, monkeypatch):
+    monkeypatch.setattr(pca, "TASK_NUMBERS", 400)
     settings({BROADCAST_SETTING: "0"})
     texts = random_texts()
     summaries = summaries_of(spark, texts)
-    axes = pca.fit_axes(summaries, narrow_terms=5)
+    axes = pca.fit_axes(summaries)
 
     _, matrix = brute_force.tfidf_matrix(texts)
     shares, expected = brute_force.principal_axes(matrix)
@@ -74,6 +76,25 @@ def test_a_wide_vocabulary_gives_the_same_axes_and_components(spark, settings, m
     assert_same_rows(pca.pca_scores(summaries.vectors, axes), components, 1e-6)
 
 
+def test_five_thousand_terms_with_the_default_settings(spark):
+    words = np.random.default_rng(1).integers(5100, size=(6000, 5))
+    texts = [" ".join(f"w{number}" for number in row) for row in words]
+    reviews = spark.createDataFrame(
+        [(number, "u", "i", 5.0, text) for number, text in enumerate(texts)],
+        "review_id long, user_id string, item_id string, rating double, summary string",
+    )
+    found = text_jobs.summary_pca_axes(spark, {"reviews": reviews}).toArrow().sort_by("axis")
+    axes, shares = from_lists(found["loadings"]), found["variance_share"].to_numpy()
+
+    terms, matrix = brute_force.tfidf_matrix(texts)
+    correlation = np.corrcoef(matrix.T)
+    expected = np.linalg.eigvalsh(correlation)[::-1] / len(terms)
+    assert len(terms) > 5000 and len(axes) == np.argmax(expected.cumsum() > 0.8) + 1
+    np.testing.assert_allclose(shares, expected[: len(axes)])
+    assert np.abs(axes @ correlation - len(terms) * shares[:, None] * axes).max() < 1e-9
+    assert np.abs(axes @ axes.T - np.eye(len(axes))).max() < 1e-9
+
+
 @pytest.mark.parametrize("texts", [["same old words"] * 7, [None, "", "a"]], ids=["equal", "none"])
 def test_without_variance_there_are_no_axes(spark, texts):
     summaries = summaries_of(spark, texts)
