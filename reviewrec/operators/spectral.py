@@ -32,7 +32,7 @@ from reviewrec.operators.panels import (
     links_of,
     scatter,
 )
-from reviewrec.runtime import spill
+from reviewrec.runtime import materialize, spill
 
 # Eigenvalues below this share of the largest are taken to be zero.
 ZERO_SHARE = 1e-11
@@ -101,31 +101,55 @@ class _State:
 
 @dataclass(frozen=True)
 class Directions:
-    """Non-zero eigenvalues in descending order, and the best channel weights for them."""
+    """Non-zero eigenvalues in descending order, and the best channel weights for them.
+
+    ``last_mix`` are the weights under which the eigenvalues were taken, one small step earlier.
+    """
 
     values: np.ndarray
     mix: np.ndarray
+    last_mix: np.ndarray
     state: _State
     rotation: np.ndarray
 
     def vectors(self) -> DataFrame:
         """(key, vector): each column's coordinates. Every direction's largest entry is positive."""
-        panels = self.state.panels.select("keys", "basis")
-        rotation = self.rotation[:, : len(self.values)]
+        return _signed(self.state.panels, self.state.count, self.rotation[:, : len(self.values)])
+
+    def row_vectors(self, matrix: PanelMatrix, dtype: type) -> DataFrame:
+        """Like `vectors`, for the rows: the left singular vectors, by half a further pass."""
+        mix = self.last_mix
+
+        def at_rows(panel: pa.Table, blocks: pa.Table) -> pa.Table:
+            product = _row_products(links_of(panel), blocks, mix, dtype)[1]
+            return pa.table({"keys": panel["keys"], "basis": [to_blob(product)]})
+
+        outward = _each_panel(
+            self.state.panels.select("panel", "links", "basis"),
+            lambda panel: _to_rows(panel, _array(panel, "basis")),
+            BLOCK_SCHEMA,
+        )
+        met = matrix.meet(matrix.row_panels, outward, at_rows, "keys array<string>, basis binary")
+        to_unit_length = self.rotation[:, : len(self.values)] / np.sqrt(self.values)
+        return _signed(materialize(met), matrix.panels, to_unit_length)
+
 
-        def extremes(panel: pa.Table) -> pa.Table:
-            rotated = _array(panel, "basis") @ rotation
-            return _sums_table(rotated.max(axis=0), (-rotated).max(axis=0))
+def _signed(panels: DataFrame, count: int, rotation: np.ndarray) -> DataFrame:
+    """(key, vector) of the rotated ``basis``, each direction turned to a positive peak."""
 
-        per_panel = _each_panel(panels, extremes, "sums binary")
-        highest, deepest = _combine(per_panel, self.state.count, np.maximum)
-        signed = rotation * np.where(deepest > highest, -1.0, 1.0)
+    def extremes(panel: pa.Table) -> pa.Table:
+        rotated = _array(panel, "basis") @ rotation
+        return _sums_table(rotated.max(axis=0), (-rotated).max(axis=0))
 
-        def rows(panel: pa.Table) -> pa.Table:
-            vectors = to_lists(_array(panel, "basis") @ signed)
-            return pa.table({"key": panel["keys"][0].values, "vector": vectors})
+    per_panel = _each_panel(panels.select("basis"), extremes, "sums binary")
+    highest, deepest = _combine(per_panel, count, np.maximum)
+    signed = rotation * np.where(deepest > highest, -1.0, 1.0)
 
-        return _each_panel(panels, rows, "key string, vector array<double>")
+    def rows(panel: pa.Table) -> pa.Table:
+        vectors = to_lists(_array(panel, "basis") @ signed)
+        return pa.table({"key": panel["keys"][0].values, "vector": vectors})
+
+    return _each_panel(panels.select("keys", "basis"), rows, "key string, vector array<double>")
 
 
 def _array(panel: pa.Table, name: str) -> np.ndarray:
@@ -182,6 +206,22 @@ def _best_mix(channel_gram: np.ndarray) -> np.ndarray:
     return mix * np.sign(mix[np.abs(mix).argmax()])
 
 
+def _to_rows(panel: pa.Table, basis: np.ndarray) -> pa.Table:
+    """A column panel's vectors, as blocks for the row panels that need them."""
+    links = links_of(panel)
+    shares = sparse_product(links.slot, links.key, links.values[:, 0], basis, links.slots)
+    return scatter(panel, links, shares)
+
+
+def _row_products(
+    links: Links, blocks: pa.Table, mix: np.ndarray, dtype: type
+) -> tuple[np.ndarray, np.ndarray]:
+    """A row panel's part of A times the basis: by channel, and with the channels mixed."""
+    basis = gather(blocks, links, dtype)
+    by_channel = sparse_product(links.key, links.slot, links.values, basis, links.keys)
+    return by_channel, mix.astype(dtype) @ by_channel
+
+
 def _to_columns(
     panel: pa.Table, links: Links, mix: np.ndarray, vectors: np.ndarray, *sums: np.ndarray
 ) -> pa.Table:
@@ -240,7 +280,7 @@ def _sketch(matrix: PanelMatrix, goal: Goal, mix: np.ndarray, seed: int) -> _Sta
         image = _from_rows(links, blocks, goal.dtype)
         return _state_row(panel, links, blocks, image, np.zeros(0), nothing)
 
-    blocks = _each_panel(matrix.row_panels, at_rows, BLOCK_SCHEMA)
+    blocks = _each_panel(matrix.row_panels.drop("keys"), at_rows, BLOCK_SCHEMA)
     return _stored(matrix, matrix.column_panels, blocks, at_columns)
 
 
@@ -251,17 +291,13 @@ def _advance(matrix: PanelMatrix, state: _State, goal: Goal, step: _Pass) -> _St
     width = to_basis.shape[1]
 
     def to_rows(panel: pa.Table) -> pa.Table:
-        links, basis = links_of(panel), _array(panel, "image") @ to_basis
-        shares = sparse_product(links.slot, links.key, links.values[:, 0], basis, links.slots)
-        return scatter(panel, links, shares)
+        return _to_rows(panel, _array(panel, "image") @ to_basis)
 
     def at_rows(panel: pa.Table, blocks: pa.Table) -> pa.Table:
         links = links_of(panel)
-        basis = gather(blocks, links, goal.dtype)
-        by_channel = sparse_product(links.key, links.slot, links.values, basis, links.keys)
-        product = np.einsum("c,kcw->kw", mix.astype(goal.dtype), by_channel)
+        by_channel, product = _row_products(links, blocks, mix, goal.dtype)
         leading = by_channel[:, :, : goal.count]
-        channel_gram = np.einsum("kaw,kbw->kab", leading, leading).sum(axis=0, dtype=np.float64)
+        channel_gram = (leading @ leading.mT).sum(axis=0, dtype=np.float64)
         sums = _gram(product), product.sum(axis=0, dtype=np.float64), channel_gram
         return _to_columns(panel, links, mix, product, *sums)
 
@@ -276,7 +312,7 @@ def _advance(matrix: PanelMatrix, state: _State, goal: Goal, step: _Pass) -> _St
         return _state_row(panel, links, blocks, image, basis, zeros)
 
     outward = _each_panel(state.panels.select("panel", "links", "image"), to_rows, BLOCK_SCHEMA)
-    back = matrix.meet(matrix.row_panels, outward, at_rows, BLOCK_SCHEMA)
+    back = matrix.meet(matrix.row_panels.drop("keys"), outward, at_rows, BLOCK_SCHEMA)
     return _stored(matrix, state.panels.drop("sums"), back, at_columns)
 
 
@@ -321,7 +357,7 @@ def leading_directions(
         change = _change(goal, earlier[: goal.count], values[: goal.count])
         still = max(change, last_change / SLOWDOWN) <= goal.tolerance
         if still and np.abs(mix - step.mix).max() <= MIX_TOLERANCE:
-            return Directions(values[: goal.count], mix, state, rotation)
+            return Directions(values[: goal.count], mix, step.mix, state, rotation)
         last_change = change if math.isfinite(change) else 0.0
         shift = float(values[-1]) / 2
         step = replace(
