@@ -48,7 +48,8 @@ class Search:
 
 
 EXACT_SEARCH = Search()
-APPROXIMATE_SEARCH = Search(cell_rows=2048, undivided_work=3_000_000)
+# Small cells at first; their number grows no faster than the square root of the points.
+APPROXIMATE_SEARCH = Search(cell_rows=32)
 
 
 def user_similarity(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def nearest_points(
     the next ``n`` kept. The result is exact unless ``recall`` names a share that is enough.
     """
     rule = Rule(n + skip, search.block_rows_for(points), below)
-    if search.is_small(points):
+    if not points.wanted or recall is None and search.is_small(points):
         matches = best_matches(
             Side.undivided(points.rows.where("wanted").drop("wanted"), points.wanted),
             Side.undivided(points.rows.drop("wanted"), points.count),
@@ -150,7 +151,7 @@ def approximate_neighbours(
 ) -> DataFrame:
     """About ``recall`` of every user's ``n`` best matches, with their true similarities.
 
-    Each user visits only their closest cells. How many is measured on this data, by searching
-    exactly for a sample of users, so the recall does not rest on how well the data clusters.
+    At every size, each user visits only their closest cells. How many is measured on this data, by
+    searching exactly for a sample of users, so the recall does not rest on how well it clusters.
     """
     return nearest_points(dense_points(vectors), n, below, recall=recall, search=search)

@@ -9,6 +9,7 @@ matches already reach. The second pass goes only to cells that could beat that f
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from reviewrec.functions.scoring import Pairs, pairs_reaching
 from reviewrec.operators.numbering import top_rows
 from reviewrec.runtime import materialize, parallelism
 
+log = logging.getLogger(__name__)
+
 BLOCK_ROWS = 32_768
 BLOCK_BYTES = 48 << 20
 MIN_TILE_PAIRS = 500_000
@@ -73,7 +76,8 @@ class Tiling:
         work = sum(count * members.sizes.get(cell, 0) for cell, count in queries.sizes.items())
         # Tiles of different cells differ in size, so there must be more of them to even out.
         waves = min(len(members.sizes), MAX_WAVES) or 1
-        fair_share = max(work / (waves * parallelism(members.rows.sparkSession)), MIN_TILE_PAIRS)
+        slots = waves * parallelism(members.rows.sparkSession)
+        fair_share = max(work / slots, MIN_TILE_PAIRS)
         self._cuts, self._tiles = [], 0
         for cell in range(max([*members.sizes, *queries.sizes], default=0) + 1):
             held, visiting = members.sizes.get(cell, 0), queries.sizes.get(cell, 0)
@@ -86,6 +90,11 @@ class Tiling:
                     slices *= 2
             self._cuts.append({"shards": shards, "slices": slices, "start": self._tiles})
             self._tiles += shards * slices
+        # Small tiles share a task.
+        visits = sum(queries.sizes.values())
+        needed = max(work / min(fair_share, block_rows**2), visits / block_rows)
+        self._tasks = max(1, min(self._tiles, 2 * math.ceil(needed), MAX_TASKS))
+        log.debug("scoring %d pairs in %d tiles", work, self._tiles)
 
     @property
     def splits_cells(self) -> bool:
@@ -99,7 +108,7 @@ class Tiling:
 
         A row of ``barred`` (cell, id, barred_id) joins the queries of the tile where the two meet.
         """
-        tasks = max(1, min(self._tiles, MAX_TASKS))
+        tasks = self._tasks
         cuts = constant(self._cuts, "array<struct<shards: bigint, slices: bigint, start: bigint>>")
         cut = cuts[F.col("cell")]
 

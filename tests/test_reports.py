@@ -1,14 +1,17 @@
 """The estimating jobs stay within their error, and the comparison of recommenders is fair."""
 
+import logging
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reviewrec.operators import tiles
 from reviewrec.operators.ratings import trains
 from reviewrec.plans import coverage, evaluation, products, serving_sql, similarity
-from reviewrec.sources.tables import locations_in
+from reviewrec.sources.tables import Tables, locations_in
 from tests import brute_force
 from tests.comparison import assert_same_rows, frame, run_together
 
@@ -72,9 +75,55 @@ def test_confidence_percentiles(spark, data_dir):
 
 def test_approximate_factor_neighbours_keep_the_best_match(spark, data_dir):
     factors = frame(data_dir, "FROM stored_factors").set_index("user_id")
-    found = similarity.approx_latent_neighbours(spark, data_dir)
-    found = found.select("user_id", "rank", "neighbour_id", "similarity")
-    assert_same_rows(found, brute_force.neighbours(factors, below=0.999))
+    found = similarity.approx_latent_neighbours(spark, data_dir).toPandas()
+    assert brute_force.hit_rate(found, factors, below=0.999) >= 0.93
+    firsts = {(u, other) for u, _, other, _ in brute_force.neighbours(factors, n=1, below=0.999)}
+    assert len(firsts & set(zip(found.user_id, found.neighbour_id))) >= 0.93 * len(firsts)
+
+
+@pytest.mark.parametrize(
+    ("job", "vectors", "below"),
+    [
+        (similarity.approx_latent_neighbours, Tables.factors, 0.999),
+        (similarity.approx_profile_neighbours, similarity.profile_vectors, np.inf),
+    ],
+    ids=["factors", "profiles"],
+)
+def test_approximate_jobs_score_under_half_of_all_pairs(
+    spark, large_dir, caplog, job, vectors, below
+):
+    with caplog.at_level(logging.DEBUG, tiles.log.name):
+        found = job(spark, large_dir).toArrow().to_pandas()
+    scored = sum(record.args[0] for record in caplog.records if record.name == tiles.log.name)
+    rows = vectors(Tables(spark, large_dir)).toArrow().to_pandas()
+    hits = brute_force.hit_rate(found, pd.DataFrame(np.stack(rows.features), rows.user_id), below)
+    assert hits >= 0.9 and 0 < scored < len(rows) ** 2 / 2
+
+
+def test_comparison_of_the_profile_lists_by_hand(spark, small_dir):
+    pairs = brute_force.split_pairs(small_dir)
+    train, heldout = pairs[pairs.split == "train"], pairs[pairs.split == "heldout"]
+    seen = train.groupby("user_id").item_id.agg(set)
+    liked = heldout[heldout.rating >= 4].groupby("user_id").item_id.agg(set)
+    liked = liked[liked.index.isin(seen.index)]
+
+    reviews = brute_force.scored_reviews(small_dir).dropna(subset=brute_force.PAIR)
+    reviews = reviews[brute_force.trains(reviews)].reset_index()
+    profiles = brute_force.features_of(reviews).groupby(brute_force.PAIR).mean()
+    similar = brute_force.neighbours(profiles.groupby("user_id").mean(), liked.index)
+    best = {}
+    for user, item, _, _, confidence in brute_force.candidates(similar, train):
+        if item not in seen[user]:
+            best[user, item] = max(confidence, best.get((user, item), confidence))
+    lists = brute_force.ranked([(*pair, confidence) for pair, confidence in best.items()])
+    hits = [(len(liked[user]), rank) for user, rank, item, _ in lists if item in liked[user]]
+    gains = 1 / np.log2(np.arange(30) + 2)
+
+    found = evaluation.compare_recommenders(spark, small_dir).where("source = 'profile'").first()
+    assert found.hits == len(hits)
+    assert found.recall == pytest.approx(sum(1 / count for count, _ in hits) / len(liked))
+    ndcg = sum(gains[rank - 1] / gains[:count].sum() for count, rank in hits) / len(liked)
+    assert found.ndcg == pytest.approx(ndcg)
 
 
 def test_comparison_never_reads_held_out_text(spark, small_dir):
