@@ -13,6 +13,11 @@ HISTOGRAM_BUCKETS = 4096
 SORTABLE_ROWS = 1_000_000
 
 
+def window_limit(frame: DataFrame) -> int:
+    """The deepest cut of a group that Spark still makes before the shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_rows(
     frame: DataFrame,
     group: Sequence[str],
@@ -29,8 +34,7 @@ def top_rows(
     Set ``after_join`` if ``frame`` was joined on a group column that may be hot. The window then
     gets a shuffle of its own; reusing the join's would put a split key together again, uncut.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if n <= int(frame.sparkSession.conf.get(setting)):
+    if n <= window_limit(frame):
         keys = [F.xxhash64(*group), F.struct(*group)] if after_join else group
         window = Window.partitionBy(*keys).orderBy(*order)
         return frame.withColumn(name, F.row_number().over(window)).where(F.col(name) <= n)

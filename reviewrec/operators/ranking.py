@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrec.functions.expressions import RESOLUTION, comparable, is_below
-from reviewrec.operators.numbering import top_rows, with_positions
+from reviewrec.operators.numbering import top_rows, window_limit, with_positions
 from reviewrec.operators.ratings import PAIR
 from reviewrec.runtime import lookup, measure, parallelism
 
@@ -20,6 +20,7 @@ PROFILE_CONFIDENCE_CAP = 99
 # Under a similarity this small, different ratings may give confidences that compare as equal.
 FAINT_SIMILARITY = 1e-3
 PAGE_ROWS = 32
+RUN_PAGES = 32
 TASK_CANDIDATES = 10_000_000
 
 # The slope says whether confidence rises with the neighbour's rating, falls, or barely moves.
@@ -81,6 +82,22 @@ def neighbour_candidates(neighbours: DataFrame, ratings: DataFrame) -> DataFrame
     return _weighted(neighbours.join(_by_neighbour(ratings), "neighbour_id"))
 
 
+def candidate_summary(neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add the number of each neighbour's candidates, and their mean and best confidence."""
+    offers = (
+        ratings.groupBy("user_id")
+        .agg(F.count("*"), F.avg("rating"), F.min("rating"), F.max("rating"))
+        .toDF("neighbour_id", "candidates", "avg", "min", "max")
+    )
+    per_star = CONFIDENCE_PER_STAR * F.col("similarity")
+    return neighbours.join(lookup(offers), "neighbour_id", "left").select(
+        *neighbours.columns,
+        F.zeroifnull("candidates").alias("candidates"),
+        (per_star * F.col("avg")).alias("mean_confidence"),
+        F.greatest(per_star * F.col("min"), per_star * F.col("max")).alias("best_confidence"),
+    )
+
+
 def _leading_ratings(
     ratings: DataFrame, neighbours: DataFrame, deepest: int, below: float | None
 ) -> DataFrame:
@@ -99,10 +116,31 @@ def _leading_ratings(
     needed = _by_neighbour(ratings).join(lookup(needs), "neighbour_id")
     levelled = needed.withColumn("level", F.when(apart, rating))
     order = [(F.col("slope") * rating).desc(), "item_id"]
+
+    def cut(rows: DataFrame, depth: int) -> DataFrame:
+        return top_rows(rows, [*_LIST_KEY, "level"], order, depth, after_join=True)
+
+    # Only the neighbours of users with very long histories need the costlier, deep ranking.
+    usual = min(deepest, window_limit(ratings))
+    ranked = cut(levelled.where(F.col("depth") <= usual), usual)
+    if deepest > usual:
+        ranked = ranked.union(cut(levelled.where(F.col("depth") > usual), deepest))
+    page = f"(rank - 1) div {PAGE_ROWS} AS page"
+    return ranked.where("rank <= depth").selectExpr("* EXCEPT (depth, strongest)", page)
+
+
+def _page_requests(neighbours: DataFrame, tasks: int, deepest: int) -> DataFrame:
+    """One row per neighbour and page to fetch, with the user's ``floor``, in even tasks."""
+    floor = "max(similarity * last_rating) OVER (PARTITION BY user_id) AS floor"
+    floored = neighbours.repartition(tasks, "user_id").selectExpr("*", floor)
+    if deepest <= PAGE_ROWS:
+        return floored.withColumn("page", F.lit(0))
+    # A user with a huge history wants many pages. They are dealt out in runs before they exist.
+    last = f"(depth - 1) div {PAGE_ROWS}"
     return (
-        top_rows(levelled, [*_LIST_KEY, "level"], order, deepest, after_join=True)
-        .where("rank <= depth")
-        .selectExpr("* EXCEPT (depth, strongest)", f"(rank - 1) div {PAGE_ROWS} AS page")
+        floored.selectExpr("*", f"explode(sequence(0, {last}, {RUN_PAGES})) AS run")
+        .repartition(tasks, "user_id", "neighbour_id", "run")
+        .selectExpr("*", f"explode(sequence(run, least(run + {RUN_PAGES - 1}, {last}))) AS page")
     )
 
 
@@ -128,11 +166,9 @@ def _leading_candidates(
     last = leading.where(f"level IS NULL AND rank >= {depths['least'] or 1}").selectExpr(
         *_LIST_KEY, "rank AS depth", "rating AS last_rating"
     )
+    with_last = neighbours.join(last, [*_LIST_KEY, "depth"], "left")
     return _weighted(
-        neighbours.join(last, [*_LIST_KEY, "depth"], "left")
-        .repartition(tasks, "user_id")
-        .selectExpr("*", "max(similarity * last_rating) OVER (PARTITION BY user_id) AS floor")
-        .selectExpr("*", f"explode(sequence(0, (depth - 1) div {PAGE_ROWS})) AS page")
+        _page_requests(with_last, tasks, depths["most"] or 1)
         .join(leading, [*_LIST_KEY, "page"])
         .where("rank <= depth")
         .where(f"floor IS NULL OR similarity * rating > floor - {2 / RESOLUTION}")

@@ -1,6 +1,6 @@
 """The exact product reports, stated in DuckDB SQL."""
 
-from reviewrec.plans.shared_sql import DISPLAY_TITLES, SENTIMENT, STORED_LISTS, TFIDF
+from reviewrec.plans.shared_sql import DISPLAY_TITLES, RATED, SENTIMENT, STORED_LISTS, TFIDF
 
 _USED_ITEMS = """used AS (
     SELECT item_id FROM (SELECT item_id FROM reviews UNION SELECT item_id FROM stored_scores)
@@ -51,3 +51,30 @@ SELECT used.item_id, count(rank) AS slots, count(*) FILTER (source = 'als') AS a
 FROM used LEFT JOIN stored_lists ON used.item_id = stored_lists.item_id
 GROUP BY used.item_id
 """
+
+RELATED_ITEMS = f"""
+WITH {RATED},
+population AS (SELECT count(DISTINCT user_id) AS users FROM rated),
+items AS (
+    SELECT item_id, sum(rating) / sqrt(users) AS level,
+           sqrt(sum(rating * rating) - pow(sum(rating), 2) / users) AS spread
+    FROM rated, population
+    GROUP BY item_id, users
+    HAVING min(rating) < max(rating) OR (count(*) < users AND max(rating) <> 0)
+),
+pairs AS (
+    SELECT a.item_id, b.item_id AS related_id, sum(a.rating * b.rating) AS product,
+           count(*) AS common_reviewers
+    FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+    GROUP BY a.item_id, b.item_id
+),
+correlated AS (
+    SELECT p.*, (product - a.level * b.level) / (a.spread * b.spread) AS similarity
+    FROM pairs p JOIN items a ON p.item_id = a.item_id JOIN items b ON related_id = b.item_id
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id
+                           ORDER BY round(similarity, 9) DESC, related_id))::INT AS rank,
+       related_id, similarity, common_reviewers
+FROM correlated QUALIFY rank <= 30
+"""
