@@ -18,6 +18,7 @@ from reviewrec.plans import (
     ingestion,
     preparation,
     products,
+    profiling,
     serving,
     similarity,
     suspects,
@@ -38,6 +39,7 @@ _JOB_MODULES = (
     preparation,
     ingestion,
     text,
+    profiling,
     products,
     suspects,
     similarity,
@@ -74,8 +76,12 @@ def _assignment(argument: str) -> tuple[str, str]:
 
 
 def _option(argument: str) -> tuple[str, object]:
+    """A value is read as JSON if it can be, and else taken as text."""
     name, value = _assignment(argument)
-    return name, json.loads(value)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _parse(argv: Sequence[str] | None, jobs: dict[str, Job]) -> argparse.Namespace:
@@ -94,9 +100,9 @@ def _parse(argv: Sequence[str] | None, jobs: dict[str, Job]) -> argparse.Namespa
 
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("--data", metavar="FOLDER", help="a folder that holds <table>.parquet")
-    repeatable("--table", "NAME=PATH", "where one table lies, as Parquet or .csv", _assignment)
+    repeatable("--table", "NAME=PATH", "one table: Parquet, CSV or a stored one", _assignment)
     repeatable("--user", "ID", "serve this user instead of the stored requests")
-    repeatable("--option", "NAME=JSON", "a further argument of the job, such as rank=60", _option)
+    repeatable("--option", "NAME=VALUE", "a further argument of the job, such as rank=60", _option)
     parser.add_argument("--output", metavar="FOLDER", help="keep the job's tables and result here")
     parser.add_argument("--show", metavar="ROWS", type=int, default=30, help="rows to print")
 

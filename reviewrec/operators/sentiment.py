@@ -8,6 +8,7 @@ polarity. A review scores the mean of its contributions, or zero if it has none.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +61,10 @@ def _sums_by_join(reviews: DataFrame, entries: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode_outer(words) AS (at, term)")
         .selectExpr("review_id", "term", "get(words, at - 1) AS one", "get(words, at - 2) AS two")
     )
-    modifiers = lookup(entries.where("entry.kind != 'word'"))
+    modifiers = entries.where("entry.kind != 'word'")
     polarity, subjectivity = _contribution("entry", "previous", "earlier")
     per_review = (
-        tokens.join(lookup(entries.where("entry.kind = 'word'")), "term")
+        tokens.join(entries.where("entry.kind = 'word'"), "term")
         .join(modifiers.toDF("one", "previous"), "one", "left")
         .join(modifiers.toDF("two", "earlier"), "two", "left")
         .groupBy("review_id")
@@ -73,22 +74,25 @@ def _sums_by_join(reviews: DataFrame, entries: DataFrame) -> DataFrame:
     return joined.withColumn("_sums", F.expr(f"coalesce(_sums, {_sums('0D', '0D', '0')})"))
 
 
-def review_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Replace ``review_text`` with ``polarity``, ``subjectivity`` and ``opinion_words``.
-
-    A lexicon of ordinary size becomes part of the expression, so scoring needs no shuffle and
-    works on streams. A larger one is joined to the tokens, which needs ``review_id``.
-    """
+def scorer(lexicon: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`review_sentiment` with the lexicon prepared once, for any number of batches."""
     entries = lexicon.selectExpr("term", _ENTRY)
     if entry_of := inline_lookup(entries):
-        summed = _sums_in_row(reviews, entry_of)
-    elif reviews.isStreaming:
-        raise ValueError("the lexicon is too large to score a stream with")
+        with_sums = partial(_sums_in_row, entry_of=entry_of)
     else:
-        summed = _sums_by_join(reviews, entries)
-    return summed.selectExpr(
+        with_sums = partial(_sums_by_join, entries=lookup(entries))
+    return lambda reviews: with_sums(reviews).selectExpr(
         "* EXCEPT (review_text, _sums)",
         "_sums.polarity / greatest(_sums.words, 1) AS polarity",
         "_sums.subjectivity / greatest(_sums.words, 1) AS subjectivity",
         "_sums.words AS opinion_words",
     )
+
+
+def review_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Replace ``review_text`` with ``polarity``, ``subjectivity`` and ``opinion_words``.
+
+    A lexicon of ordinary size becomes part of the expression, so scoring needs no shuffle. A
+    larger one is joined to the tokens, which needs ``review_id``.
+    """
+    return scorer(lexicon)(reviews)

@@ -17,9 +17,11 @@ from reviewrec.operators import als, biases, catalogue, metrics, ranking, rating
 from reviewrec.operators.dictionaries import Codes, id_dictionaries
 from reviewrec.operators.ratings import PAIR
 from reviewrec.plans.ingestion import delivered_reviews
+from reviewrec.plans.preparation import export_encoded_ratings
 from reviewrec.runtime import in_parallel, materialize
 from reviewrec.sources import csv_files
-from reviewrec.sources.store import Output
+from reviewrec.sources.coded_exports import CodedExport
+from reviewrec.sources.store import Output, content_tag
 from reviewrec.sources.tables import Inputs, Tables
 
 SEARCH_RANKS = (10, 20)
@@ -60,23 +62,70 @@ def als_export_predictions(
 ) -> DataFrame:
     """Export the held-out predictions as integer-coded CSV, and decode them for serving.
 
-    Writes ``dictionaries``, ``predictions_csv`` and ``scores`` (returned).
+    Writes ``encoded_predictions``, which holds the CSV files and their dictionaries, and ``scores``
+    (returned).
     """
     tables, output = Tables(spark, inputs), Output(spark, output_dir)
-    split, dictionaries = in_parallel(
+    (vectors, heldout), codes = in_parallel(
         spark,
-        lambda: split_pairs(tables),
-        lambda: output.store("dictionaries", id_dictionaries(tables.ratings())),
+        lambda: _fit_and_store(tables, output),
+        lambda: Codes(id_dictionaries(tables.ratings())),
     )
-    vectors = output.store("vectors", als.TrainingSet(split.train, dictionaries).fit())
-    codes, heldout = Codes(dictionaries), split.heldout
-    predictions = codes.encode(als.predict_ratings(vectors, heldout))
-    folder = output.export("predictions_csv", csv_files.write_predictions, predictions)
-    decoded = codes.decode(csv_files.read_predictions(spark, folder))
+    table, predictions = output.table("encoded_predictions"), als.predict_ratings(vectors, heldout)
+    export = CodedExport.publish(table, codes, csv_files.write_predictions, predictions)
+    decoded = codes.decode(csv_files.read_predictions(spark, export.files))
     scores = metrics.label_predictions(heldout, decoded)
     return output.store("scores", scores.select(*PAIR, "user_idx", "item_idx", "rating", "score"))
 
 
+def train_from_export(
+    spark: SparkSession, export_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit the model on what `export_encoded_ratings` left in ``export_dir``, and on nothing else.
+
+    Writes ``vectors``, the held-out ``scores`` for serving, their ``holdout_error``, and
+    ``training_records`` (returned). That has every record with its ``status``: 'unrated', 'train',
+    'warm' if it is held out and can be scored, or else 'cold'.
+    """
+    output = Output(spark, output_dir)
+    export = CodedExport.open(Output(spark, export_dir).table("encoded_ratings"))
+    records = Codes(export.dictionaries).decode(csv_files.read_ratings(spark, export.files))
+    use = F.when(F.col("rating").isNull(), "unrated").when(ratings.trains(), "train")
+    records = materialize(records.withColumn("use", use))
+    training_set = als.TrainingSet(records.where("use = 'train'"), export.dictionaries)
+    vectors = output.store("vectors", training_set.fit())
+
+    scored = als.predict_ratings(vectors, records, keep_cold=True).selectExpr(
+        *["user_idx", "item_idx", *PAIR, "rating"],
+        "coalesce(use, if(score IS NULL, 'cold', 'warm')) AS status",
+        "if(rating IS NULL, NULL, score) AS score",
+    )
+    scored = output.store("training_records", scored)
+    warm = scored.where("status = 'warm'")
+    in_parallel(
+        spark,
+        lambda: output.store("scores", warm.select(*PAIR, "score")),
+        lambda: output.store("holdout_error", metrics.holdout_rmse(warm)),
+    )
+    return scored
+
+
+def als_train_from_export(
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    export_dir: str | None = None,
+) -> DataFrame:
+    """Train and evaluate the model from the exported ratings alone, accounting for every record.
+
+    Without ``export_dir``, the ratings are first exported to the output. See `train_from_export`.
+    """
+    output = Output(spark, output_dir)
+    if export_dir is None:
+        export_encoded_ratings(spark, inputs, output.folder)
+    return train_from_export(spark, export_dir or output.folder, output.folder)
+
+
 def recommend_by_als(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,14 +150,21 @@ def als_refresh_stored_scores(
 ) -> DataFrame:
     """Rescore the stored pairs with a new model, keeping the old score where it has none.
 
-    Writes the stored scores, one row per pair, as ``refreshed_scores`` and upserts into that.
+    Copies the stored scores, one row per pair, to ``refreshed_scores`` and upserts into that. The
+    copy is made anew only if they have changed, so a rerun that stops undoes no earlier refresh.
     """
     tables, output = Tables(spark, inputs), Output(spark, output_dir)
-    vectors, _ = _fit_and_store(tables, output)
+    (vectors, _), tag = in_parallel(
+        spark, lambda: _fit_and_store(tables, output), lambda: content_tag(tables.scores())
+    )
     old = ratings.identified(tables.scores()).groupBy(PAIR).agg(F.avg("score").alias("old_score"))
     table = output.table("refreshed_scores", PAIR)
-    copy = table.replace(old.withColumns({"refreshed": F.lit(False), "score": F.col("old_score")}))
-    table.add(als.predict_ratings(vectors, copy.withColumn("refreshed", F.lit(True)).drop("score")))
+    current = table.reuse_or_build(
+        lambda: old.withColumns({"refreshed": F.lit(False), "score": F.col("old_score")}), tag
+    )
+    rescored = als.predict_ratings(vectors, current.drop("score"), keep_cold=True)
+    changes = {"refreshed": F.col("score").isNotNull(), "score": F.coalesce("score", "old_score")}
+    table.add(rescored.where("refreshed OR score IS NOT NULL").withColumns(changes), tag)
     return table.read()
 
 

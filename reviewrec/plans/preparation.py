@@ -12,6 +12,7 @@ from reviewrec.operators.numbering import first_rows
 from reviewrec.operators.ratings import PAIR
 from reviewrec.runtime import materialize, spread
 from reviewrec.sources import csv_files
+from reviewrec.sources.coded_exports import CodedExport
 from reviewrec.sources.store import Output
 from reviewrec.sources.tables import Inputs, Tables
 
@@ -62,14 +63,13 @@ def export_encoded_ratings(
 ) -> DataFrame:
     """Export the pair ratings as integer-coded CSV, with the dictionaries that decode them.
 
-    Writes ``dictionaries`` and ``ratings_csv``, and returns the ratings as read back.
+    Writes both as one version of ``encoded_ratings``, and returns the ratings as read back.
     """
-    output = Output(spark, output_dir)
+    table = Output(spark, output_dir).table("encoded_ratings")
     pairs = materialize(ratings.pair_ratings(Tables(spark, inputs).ratings()))
-    codes = output.store("dictionaries", dictionaries.id_dictionaries(pairs))
-    encoded = dictionaries.encode_ratings(pairs, codes)
-    folder = output.export("ratings_csv", csv_files.write_ratings, encoded)
-    return csv_files.read_ratings(spark, folder)
+    codes = dictionaries.Codes(dictionaries.id_dictionaries(pairs))
+    export = CodedExport.publish(table, codes, csv_files.write_ratings, pairs)
+    return csv_files.read_ratings(spark, export.files)
 
 
 def export_reviews(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:

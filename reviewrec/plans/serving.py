@@ -5,11 +5,14 @@ Requests are matched exactly, and an id that no model knows simply gets no rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewrec.operators import neighbours, points, profiles, ranking, ratings, tfidf, titles
 from reviewrec.operators.ratings import PAIR
-from reviewrec.plans.similarity import profile_vectors
+from reviewrec.plans.similarity import factor_neighbours, profile_vectors
 from reviewrec.runtime import in_parallel, materialize
 from reviewrec.sources import csv_files
 from reviewrec.sources.store import Output
@@ -18,8 +21,16 @@ from reviewrec.sources.tables import Inputs, Tables
 LIST_COLUMNS = ("user_id", "rank", "item_id", "confidence")
 
 
+def neighbour_ratings(tables: Tables, *similar: DataFrame) -> DataFrame:
+    """The pair ratings of just those users who are a neighbour in one of the given tables."""
+    needed = reduce(DataFrame.union, [rows.select("neighbour_id") for rows in similar])
+    users = ratings.distinct_users(needed.toDF("user_id"))
+    return ratings.rated_pairs(ratings.for_users(tables.ratings(), users))
+
+
 def _neighbour_list(tables: Tables, similar: DataFrame, below: float | None = None) -> DataFrame:
-    rated = ratings.rated_pairs(tables.ratings())
+    similar = materialize(similar)
+    rated = neighbour_ratings(tables, similar)
     return ranking.recommend_from_neighbours(similar, rated, below=below).select(*LIST_COLUMNS)
 
 
@@ -44,7 +55,7 @@ def stored_model_pool(tables: Tables, targets: DataFrame | None = None) -> DataF
     return ranking.blend(
         {
             "als": score_list(tables.scores(), targets),
-            "tensor": factor_list(tables, tables.factors(), targets),
+            "tensor": _neighbour_list(tables, factor_neighbours(tables, targets)),
         }
     )
 
@@ -85,21 +96,22 @@ def recommend_from_stored_factors(
 ) -> DataFrame:
     """Recommend what each requester's neighbours rated, served from the export ``factors_csv``."""
     tables, output = Tables(spark, inputs), Output(spark, output_dir)
-    wide = tables.whole("stored_factors")
+    any_row = tables.factors().select(F.size("features")).first()
+    wide = csv_files.factor_columns(tables.factors(), any_row[0] if any_row else 0)
     folder = output.export("factors_csv", csv_files.write_user_factors, wide)
     factors = csv_files.factor_vectors(csv_files.read_user_factors(spark, folder))
     return factor_list(tables, factors, tables.requesters())
 
 
 def neighbour_candidates(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List everything that each requester's stored-factor neighbours rated, to explain a list.
+    """Show what each of a requester's stored-factor neighbours has to offer, to explain a list.
 
-    One row per neighbour and item, before the cut to 30, with the similarity and the confidence.
+    One row per requester and neighbour: the similarity, how many items the neighbour rated, and
+    the mean and best confidence that these get.
     """
     tables = Tables(spark, inputs)
-    similar = neighbours.latent_neighbours(tables.factors(), tables.requesters())
-    rated = ratings.rated_pairs(tables.ratings())
-    return ranking.to_confidence(ranking.neighbour_candidates(similar, rated))
+    similar = materialize(factor_neighbours(tables, tables.requesters()))
+    return ranking.candidate_summary(similar, neighbour_ratings(tables, similar))
 
 
 def blend_stored_lists(
@@ -113,14 +125,14 @@ def blend_stored_lists(
 def recommend_unseen_items(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each requester a list to display: 30 different, titled products new to them."""
     tables = Tables(spark, inputs)
-    targets, rated = tables.requesters(), ratings.rated_pairs(tables.ratings())
-    reviewed = tables.select("reviews", *PAIR)
+    targets, reviewed = tables.requesters(), tables.select("reviews", *PAIR)
     seen, similar, stored = in_parallel(
         spark,
         lambda: materialize(ratings.for_users(reviewed, targets).distinct()),
-        lambda: neighbours.latent_neighbours(tables.factors(), targets),
+        lambda: materialize(factor_neighbours(tables, targets)),
         lambda: ranking.distinct_items(score_list(tables.scores(), targets)),
     )
+    rated = neighbour_ratings(tables, similar)
     pool = ranking.blend(
         {
             "als": stored.join(seen, PAIR, "left_anti"),

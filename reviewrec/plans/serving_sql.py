@@ -61,8 +61,11 @@ WITH {STORED_LISTS} SELECT user_id, rank, item_id, confidence FROM tensor_lists
 
 NEIGHBOUR_CANDIDATES = f"""
 WITH {RATED}, {FACTOR_NEIGHBOURS}
-SELECT n.user_id, item_id, neighbour_id, similarity, 20 * similarity * rating AS confidence
-FROM (SELECT * FROM neighbours WHERE {REQUESTED}) n JOIN rated r ON neighbour_id = r.user_id
+SELECT n.user_id, rank, neighbour_id, similarity, count(rating) AS candidates,
+       avg(20 * similarity * rating) AS mean_confidence,
+       max(20 * similarity * rating) AS best_confidence
+FROM (SELECT * FROM neighbours WHERE {REQUESTED}) n LEFT JOIN rated r ON neighbour_id = r.user_id
+GROUP BY n.user_id, rank, neighbour_id, similarity
 """
 
 BLENDED_STORED_LISTS = f"WITH {STORED_LISTS} SELECT * FROM stored_lists"

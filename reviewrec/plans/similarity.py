@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrec.operators import lookalikes, neighbours, profiles
+from reviewrec.operators.ratings import for_users
 from reviewrec.plans.text import scored_reviews
 from reviewrec.runtime import in_parallel
 from reviewrec.sources.tables import Inputs, Tables
@@ -14,17 +15,29 @@ _MATCH_COLUMNS = ("user_id", "neighbour_id", "similarity", "rank")
 
 
 def profile_vectors(tables: Tables) -> DataFrame:
-    """Every user's profile as (user_id, features), fitted on all reviews."""
+    """Every user's profile as (user_id, features): the given ``profiles``, or else a fresh fit."""
+    if tables.has("profiles"):
+        return profiles.profile_vectors(tables.select("profiles"))
     return profiles.profile_vectors(profiles.user_profiles(scored_reviews(tables, "summary")))
 
 
+def factor_neighbours(tables: Tables, targets: DataFrame | None = None) -> DataFrame:
+    """The targets' neighbours by stored factors: the given table of them, or else a search."""
+    if tables.has("factor_neighbours"):
+        return for_users(tables.select("factor_neighbours"), targets)
+    return neighbours.latent_neighbours(tables.factors(), targets)
+
+
 def profile_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find, exactly, the 30 users who write and rate most like each user."""
     return neighbours.profile_neighbours(profile_vectors(Tables(spark, inputs)))
 
 
 def latent_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find, exactly, each user's 30 neighbours in the stored factor space."""
+    """Find, exactly, each user's 30 neighbours in the stored factor space.
+
+    Other jobs take the result as their input ``factor_neighbours``, and then do not search again.
+    """
     return neighbours.latent_neighbours(Tables(spark, inputs).factors())
 
 
@@ -50,7 +63,7 @@ def neighbour_profile_agreement(spark: SparkSession, inputs: Inputs) -> DataFram
     tables = Tables(spark, inputs)
     by_factors, vectors = in_parallel(
         spark,
-        lambda: neighbours.latent_neighbours(tables.factors()),
+        lambda: factor_neighbours(tables),
         lambda: profile_vectors(tables),
     )
     return (

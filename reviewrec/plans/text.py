@@ -1,4 +1,4 @@
-"""Jobs on what reviews say: sentiment, term weights, principal axes and profiles."""
+"""Jobs on what reviews say: sentiment, term weights and principal axes."""
 
 from __future__ import annotations
 
@@ -83,11 +83,3 @@ def standardized_summary_components(spark: SparkSession, inputs: Inputs) -> Data
     """
     corpus = _corpus(Tables(spark, inputs), "summary")
     return pca.standardized_pca_scores(corpus, pca.fit_axes(corpus))
-
-
-def build_user_profiles(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
-) -> DataFrame:
-    """Average each user's review features into a profile, and store it as ``profiles``."""
-    built = profiles.user_profiles(scored_reviews(Tables(spark, inputs), "summary"))
-    return Output(spark, output_dir).store("profiles", built)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrec.functions.expressions import quoted
@@ -47,12 +47,18 @@ FACTOR_KEY = "reviewerID"
 _NULL_NAME = "\uffff\ufffe"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
+def _records(spark: SparkSession, path: str, has_text: bool = True) -> DataFrame:
+    """Text may hold line breaks; only files without any can be split among tasks."""
     return spark.read.csv(
-        path, header=True, multiLine=True, escape='"', enforceSchema=False, nullValue=_NULL_NAME
+        path, header=True, multiLine=has_text, escape='"', enforceSchema=False, nullValue=_NULL_NAME
     )
 
 
+def _read(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    has_text = any(kind == "string" for _, kind in layout.values())
+    return conform(_records(spark, path, has_text), layout)
+
+
 def _write(frame: DataFrame, path: str, layout: Layout | None = None) -> None:
     if layout:
         frame = frame.select([F.col(name).alias(header) for header, (name, _) in layout.items()])
@@ -61,15 +67,21 @@ def _write(frame: DataFrame, path: str, layout: Layout | None = None) -> None:
     )
 
 
+def _file_order() -> Column:
+    """The file's path, with the length of a part number before it: part-100000 is late."""
+    digits = F.length(F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1))
+    return F.replace("_metadata.file_path", F.lit("/part-"), F.concat(F.lit("/part-"), digits))
+
+
 def read_reviews(spark: SparkSession, path: str, numbers: Sequence[str] = ()) -> DataFrame:
     """Review files that share one header. ``review_id`` counts records in file-name order.
 
     ``numbers`` names further numeric columns to keep. For files whose headers differ, or whose
     records need checking, see `sources.deliveries`.
     """
-    records = _read(spark, path).select(
+    records = _records(spark, path).select(
         "*",
-        F.col("_metadata.file_path").alias("_file"),
+        _file_order().alias("_file"),
         F.monotonically_increasing_id().alias("_at"),
     )
     absent = set(REVIEW_LAYOUT) - set(REQUIRED_REVIEW_HEADERS) - set(records.columns)
@@ -87,7 +99,7 @@ def write_reviews(reviews: DataFrame, path: str) -> None:
 
 def read_items(spark: SparkSession, path: str) -> DataFrame:
     """Product metadata as (item_id, title)."""
-    return conform(_read(spark, path), ITEM_LAYOUT)
+    return _read(spark, path, ITEM_LAYOUT)
 
 
 def write_items(items: DataFrame, path: str) -> None:
@@ -96,12 +108,12 @@ def write_items(items: DataFrame, path: str) -> None:
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """A sentiment lexicon as (term, kind, polarity, subjectivity, intensity)."""
-    return conform(_read(spark, path), LEXICON_LAYOUT)
+    return _read(spark, path, LEXICON_LAYOUT)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Integer-coded ratings as (user_idx, item_idx, rating)."""
-    return conform(_read(spark, path), RATING_LAYOUT)
+    return _read(spark, path, RATING_LAYOUT)
 
 
 def write_ratings(encoded: DataFrame, path: str) -> None:
@@ -110,7 +122,7 @@ def write_ratings(encoded: DataFrame, path: str) -> None:
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Integer-coded predictions as (user_idx, item_idx, score)."""
-    return conform(_read(spark, path), PREDICTION_LAYOUT)
+    return _read(spark, path, PREDICTION_LAYOUT)
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -119,17 +131,20 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """Predicted stars as (user_id, item_id, score)."""
-    return conform(_read(spark, path), SCORE_LAYOUT)
+    return _read(spark, path, SCORE_LAYOUT)
 
 
 def write_scores(scores: DataFrame, path: str) -> None:
     _write(scores, path, SCORE_LAYOUT)
 
 
-def factor_vectors(wide: DataFrame) -> DataFrame:
-    """(user_id, features) from a table in which every other column is a coordinate."""
-    coordinates = ", ".join(quoted(name) for name in wide.columns if name != "user_id")
-    return wide.selectExpr("user_id", f"CAST(array({coordinates}) AS array<double>) AS features")
+def factor_vectors(factors: DataFrame) -> DataFrame:
+    """(user_id, features) from ``user_id`` and either one array or one column per coordinate."""
+    types = [kind for name, kind in factors.dtypes if name != "user_id"]
+    coordinates = ", ".join(quoted(name) for name in factors.columns if name != "user_id")
+    if len(types) != 1 or not types[0].startswith("array"):
+        coordinates = f"array({coordinates})"
+    return factors.selectExpr("user_id", f"CAST({coordinates} AS array<double>) AS features")
 
 
 def factor_columns(vectors: DataFrame, width: int) -> DataFrame:
@@ -139,7 +154,7 @@ def factor_columns(vectors: DataFrame, width: int) -> DataFrame:
 
 def read_user_factors(spark: SparkSession, path: str) -> DataFrame:
     """``user_id`` and one double column for every other column of the file."""
-    records = _read(spark, path)
+    records = _records(spark, path)
     names = [quoted(name) for name in records.columns if name != FACTOR_KEY]
     coordinates = [f"try_cast({name} AS double) AS f{at}" for at, name in enumerate(names)]
     require_columns(records, {FACTOR_KEY: "string"}, path)

@@ -6,15 +6,9 @@ its field count. So each file is read as one text and cut up with two regular ex
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewrec import folders
 from reviewrec.functions.expressions import once
 from reviewrec.runtime import parallelism, scan_bytes
 from reviewrec.sources.csv_files import REQUIRED_REVIEW_HEADERS, REVIEW_LAYOUT
@@ -109,24 +103,7 @@ def ledger(parsed: DataFrame) -> DataFrame:
 
 def write_delivery_files(files: DataFrame, path: str) -> None:
     """Lay (file_id, csv_text) out as one CSV file each, with ``file_id=<id>`` in its path."""
-    target = folders.qualified(files.sparkSession, path)
-    if not target.startswith("file:"):
-        files.select("file_id", "csv_text").write.partitionBy("file_id").text(target)
-        return
-    # On a mounted file system Hadoop starts several processes per file; tasks write directly.
-    folder = target.removeprefix("file:")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.makedirs(folder, exist_ok=True)
-        for batch in batches:
-            for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"]):
-                draft = f"{folder}/_{uuid.uuid4().hex}"
-                with open(draft, "wb") as file:
-                    file.write(text.as_buffer())
-                os.replace(draft, f"{folder}/file_id={file_id}.csv")
-            yield batch.select(["file_id"])
-
-    files.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    files.select("file_id", "csv_text").write.partitionBy("file_id").text(path)
 
 
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from reviewrec.functions.expressions import quoted
 
-SCHEMAS: dict[str, dict[str, str]] = {
+SOURCE_SCHEMAS: dict[str, dict[str, str]] = {
     "reviews": {
         "review_id": "bigint",
         "user_id": "string",
@@ -41,8 +41,28 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# Tables that one job writes and others can take as an input, in place of computing them again.
+PRECOMPUTED_SCHEMAS: dict[str, dict[str, str]] = {
+    "profiles": {
+        "user_id": "string",
+        "components": "array<double>",
+        "rating": "double",
+        "polarity": "double",
+        "subjectivity": "double",
+    },
+    "factor_neighbours": {
+        "user_id": "string",
+        "rank": "int",
+        "neighbour_id": "string",
+        "similarity": "double",
+    },
+}
+
+SCHEMAS = SOURCE_SCHEMAS | PRECOMPUTED_SCHEMAS
+
 # What may stand in for a declared type. Ids must be text, or leading zeros are already lost.
 _ACCEPTED = {
+    "array<double>": T.ArrayType,
     "bigint": T.IntegralType,
     "int": T.IntegralType,
     "double": T.NumericType,

@@ -22,6 +22,7 @@ from reviewrec.operators.numbering import top_rows
 
 MARKER = "_COMMITTED"
 MAX_PENDING_UPSERTS = 16
+VERSION_GLOB = "[0-9]" * 10 + "-{full,part}*"
 
 _VERSION_NAME = re.compile(r"(\d{10})-(full|part)(?:-(.+))?")
 
@@ -36,6 +37,17 @@ class Version:
     path: str
 
 
+def content_tag(*frames: DataFrame) -> str:
+    """A checksum of tables, whatever their order and layout, to tag what is made from them."""
+    hashes = [
+        rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("h"))
+        for rows in frames
+    ]
+    total = F.sum(F.col("h").cast("decimal(28)"))
+    count, checksum = reduce(DataFrame.union, hashes).agg(F.count("*"), total).first()
+    return f"{count}x{int(checksum or 0) % 2**64:016x}"
+
+
 class StoredTable:
     """A Parquet table. With a ``key``, a later row replaces the earlier row of the same key."""
 
@@ -110,13 +122,14 @@ class StoredTable:
         """The rows of the latest write."""
         return self._open(self.latest().path)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``matching`` keeps those that agree with it in some key columns."""
+    def read(self, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The current rows whose key meets ``where`` and agrees with a row of ``matching``."""
         live = self.live_versions()
         if not live:
             raise FileNotFoundError(f"no finished version of the table at {self.path}")
 
         def wanted(rows: DataFrame) -> DataFrame:
+            rows = rows.where(where)
             if matching is None:
                 return rows
             return rows.join(matching, matching.columns, "left_semi").select(rows.columns)

@@ -7,15 +7,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewrec.operators.ratings import distinct_users
+from reviewrec import folders
+from reviewrec.operators.ratings import PAIR, distinct_users
 from reviewrec.runtime import spread
 from reviewrec.sources import csv_files
 from reviewrec.sources.schemas import (
-    SCHEMAS,
+    SOURCE_SCHEMAS,
     declared_columns,
     require_columns,
     with_declared_types,
 )
+from reviewrec.sources.store import VERSION_GLOB, StoredTable
 
 # A folder that holds <table>.parquet, or for each table a location or a ready DataFrame.
 Inputs = str | os.PathLike | Mapping[str, str | DataFrame]
@@ -28,19 +30,34 @@ _CSV_READERS = {
     "stored_factors": csv_files.read_user_factors,
 }
 
+# By what the later rows of a stored table replace its earlier ones.
+_UPSERT_KEYS = {"profiles": ["user_id"], "stored_scores": PAIR}
+
 
 def locations_in(folder: str | os.PathLike) -> dict[str, str]:
-    return {name: f"{os.fspath(folder).rstrip('/')}/{name}.parquet" for name in SCHEMAS}
+    return {name: f"{os.fspath(folder).rstrip('/')}/{name}.parquet" for name in SOURCE_SCHEMAS}
 
 
 class Tables:
-    """Opens each input once. A location that ends in ``.csv`` is read as CSV, others as Parquet."""
+    """Opens each input once.
+
+    A location is a CSV or Parquet file, a folder of such files, or a table that a job has stored
+    in either format, of which only the committed content is read.
+    """
 
     def __init__(self, spark: SparkSession, inputs: Inputs):
         self.spark = spark
         self._sources = dict(inputs) if isinstance(inputs, Mapping) else locations_in(inputs)
         self._opened = {n: s for n, s in self._sources.items() if isinstance(s, DataFrame)}
 
+    def has(self, name: str) -> bool:
+        return name in self._sources
+
+    def replacing(self, **locations: str | None) -> Tables:
+        """These tables, with some taken from elsewhere or, for None, left out."""
+        sources = {**self._sources, **self._opened, **locations}
+        return Tables(self.spark, {name: s for name, s in sources.items() if s is not None})
+
     def location(self, name: str) -> str | None:
         """Where the table lies; None if it was given as a DataFrame."""
         if name not in self._sources:
@@ -60,12 +77,26 @@ class Tables:
         return with_declared_types(self.whole(name, *columns), declared_columns(name, *columns))
 
     def _open(self, name: str, location: str) -> DataFrame:
-        if not location.endswith(".csv"):
-            return self.spark.read.parquet(location)
+        stored = StoredTable(self.spark, location, _UPSERT_KEYS.get(name, ()))
+        is_stored = folders.holds(self.spark, location, VERSION_GLOB)
+        if is_stored and (version := stored.latest()):
+            location = version.path
+        if not location.endswith(".csv") and not folders.holds(self.spark, location, "*.csv"):
+            return stored.read() if is_stored else self.spark.read.parquet(location)
         if name not in _CSV_READERS:
             raise ValueError(f"the table {name} has no CSV form")
         return _CSV_READERS[name](self.spark, location)
 
+    def is_parquet_folder(self, name: str) -> bool:
+        """Whether the table is a plain folder of Parquet files, which a stream can follow."""
+        location = self.location(name)
+        return (
+            location is not None
+            and folders.is_folder(self.spark, location)
+            and not location.endswith(".csv")
+            and not any(folders.holds(self.spark, location, p) for p in ("*.csv", VERSION_GLOB))
+        )
+
     def ratings(self) -> DataFrame:
         """(user_id, item_id, rating) of every review."""
         return self.select("reviews", "user_id", "item_id", "rating")

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reviewrec.operators import als
+from reviewrec.functions.arrays import from_blob
+from reviewrec.operators import als, least_squares, split_als
 from reviewrec.plans import factorisation as jobs
 from reviewrec.plans import ingestion_sql, preparation_sql
 from tests import brute_force
@@ -23,6 +24,7 @@ def runs(spark, data_dir, tmp_path_factory):
         jobs.als_fold_in_users,
         jobs.als_catalogue_top_items,
         jobs.als_export_predictions,
+        jobs.als_train_from_export,
         jobs.als_refresh_stored_scores,
         jobs.recommend_by_als,
         jobs.als_holdout_rmse,
@@ -58,10 +60,27 @@ def test_splitting_hot_users_and_items_keeps_the_fit(spark):
     rows = [(f"u{u}", f"i{i}", stars[u, i]) for u, i in np.argwhere(rated)]
     train = pd.DataFrame(rows, columns=[*PAIR, "rating"])
 
-    training_set = als.TrainingSet(spark.createDataFrame(train), hot_pairs=40)
-    for kind in ("user", "item"):
-        assert training_set.encoded.toPandas()[kind].value_counts().max() < 60
-    assert_good_fit(training_set.fit().toArrow().to_pandas(), train)
+    training_set = als.TrainingSet(spark.createDataFrame(train), hot_pairs=299)
+    assert training_set.is_split
+    blocks = split_als.Side(training_set.encoded, "item", "user", 40).ratings.collect()
+    assert max(len(from_blob(block.ratings)[0]) for block in blocks) < 150
+    found = training_set.fit().toArrow().to_pandas()
+    assert_good_fit(found, train)
+
+    users = training_set.codes.where("kind = 'user'").selectExpr("id", "id AS idx")
+    start = dict(split_als.starting_vectors(users, 20, 0).collect())
+    unsplit = brute_force.als_vectors(train, users=start)
+    for kind, key, factors in found[["kind", "id", "factors"]].itertuples(index=False):
+        np.testing.assert_allclose(factors, unsplit[kind][key], atol=1e-5)
+
+
+def test_unsettled_equations_are_an_error(monkeypatch):
+    fixed, ratings = np.array([[1.0, 0.0], [1.0, 1.0]]), np.array([5.0, 1.0])
+    sums = (fixed.T @ np.column_stack([fixed, ratings]))[None]
+    np.testing.assert_allclose(least_squares.solve_equations(sums, np.zeros(1)), [[3.0, 0.0]])
+    monkeypatch.setattr(least_squares, "MAX_PIVOTS", 1)
+    with pytest.raises(RuntimeError, match="unsettled"):
+        least_squares.solve_equations(sums, np.zeros(1))
 
 
 def test_holdout_error(runs):
@@ -86,10 +105,28 @@ def test_exported_predictions_survive_coding_and_csv(runs):
         score=brute_force.als_scores(vectors, warm),
     )
     assert_same_rows(runs.result(jobs.als_export_predictions), expected)
-    files = list((runs.root / "als_export_predictions/predictions_csv").glob("*/*.csv"))
+    files = list((runs.root / "als_export_predictions/encoded_predictions").glob("*/csv/*.csv"))
     assert {file.read_text().splitlines()[0] for file in files} == {"user,item,prediction"}
 
 
+def test_training_from_the_export_accounts_for_every_record(runs):
+    train, warm = brute_force.train_and_warm_heldout(runs.folder)
+    found = runs.result(jobs.als_train_from_export)
+    exported = frame(runs.folder, preparation_sql.ENCODED_RATINGS)
+    assert_same_rows(found[["user_idx", "item_idx", "rating"]], exported)
+    assert (found.rating.isna() == (found.status == "unrated")).all()
+    assert (found.score.isna() == found.status.isin(["unrated", "cold"])).all()
+
+    stored = runs.stored(jobs.als_train_from_export, "vectors")
+    assert_good_fit(stored, train)
+    for status, pairs in (("train", train), ("warm", warm)):
+        scored = pairs[PAIR].assign(score=brute_force.als_scores(by_kind(stored), pairs))
+        assert_same_rows(found[found.status == status][scored.columns], scored)
+    assert_same_rows(runs.stored(jobs.als_train_from_export, "scores"), scored)
+    error = (len(warm), brute_force.als_rmse(by_kind(stored), warm))
+    assert_same_rows(runs.stored(jobs.als_train_from_export, "holdout_error"), [error])
+
+
 def test_requesters_get_all_their_held_out_items_ranked(runs):
     _, warm = brute_force.train_and_warm_heldout(runs.folder)
     asked = warm[warm.user_id.isin(brute_force.requesters(runs.folder))]
@@ -152,6 +189,10 @@ def test_parameter_search_stores_the_best_setting(runs):
     vectors = by_kind(runs.stored(jobs.als_parameter_search, "vectors"))
     assert brute_force.als_rmse(vectors, warm) == pytest.approx(best.heldout_rmse)
     assert brute_force.als_rmse(vectors, train) == pytest.approx(best.train_rmse)
+    for trial in trials.iloc[[0, -1]].itertuples():
+        independent = brute_force.als_vectors(train, trial.rank, trial.regularisation)
+        errors = [brute_force.als_rmse(independent, pairs) for pairs in (train, warm)]
+        assert [trial.train_rmse, trial.heldout_rmse] == pytest.approx(errors, rel=0.15)
 
 
 def test_biases_solve_the_normal_equations(runs):
