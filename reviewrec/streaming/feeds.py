@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from reviewrec import folders
 from reviewrec.runtime import parallelism, scan_bytes
-from reviewrec.sources.schemas import declared_columns, with_declared_types
-from reviewrec.sources.store import Output, StoredTable
+from reviewrec.sources.schemas import SCHEMAS, declared_columns, with_declared_types
+from reviewrec.sources.store import Output
 from reviewrec.sources.tables import Tables
 
 MIN_BATCHES = 3
@@ -17,25 +17,33 @@ BATCH_BYTES_PER_CORE = 1 << 30
 MIN_PIECE_BYTES = 256 << 10
 
 
-def _cut_into_files(rows: DataFrame, feed: StoredTable) -> None:
-    """Store ``rows`` as enough files for several batches, unless an earlier run has."""
-    if feed.latest() is None:
+def _top_up(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """Append the rows whose ``key`` the folder lacks, in files for several batches; returns all.
+
+    The rows of one key share a file, so if a write stops midway, the next one completes it.
+    """
+    spark, fresh = rows.sparkSession, rows
+    reader, started = spark.read.schema(rows.schema), folders.exists(spark, folder)
+    if started:
+        fresh = rows.join(reader.parquet(folder), key, "left_anti")
+    if not started or not fresh.isEmpty():
         per_batch = math.ceil(scan_bytes(rows) / (MIN_BATCHES * MIN_PIECE_BYTES))
-        per_batch = max(1, min(per_batch, parallelism(rows.sparkSession)))
-        feed.replace(rows.repartition(MIN_BATCHES * per_batch))
+        per_batch = max(1, min(per_batch, parallelism(spark)))
+        fresh.repartition(MIN_BATCHES * per_batch, key).write.mode("append").parquet(folder)
+    return reader.parquet(folder)
 
 
 def open_feed(tables: Tables, output: Output, name: str, *columns: str) -> DataFrame:
     """Stream the given columns of an input. A backlog is taken in several bounded batches.
 
     A folder of Parquet files is followed in place, so a later run picks up the files that have
-    arrived since. Anything else is cut once into files under ``feed`` in the output.
+    arrived since. Of any other input, each run copies the rows with new ids to ``feed`` in the
+    output, and follows that.
     """
     spark, location, backlog = tables.spark, tables.location(name), tables.whole(name, *columns)
-    if not location or location.endswith(".csv") or not folders.is_folder(spark, location):
-        feed = output.table("feed")
-        _cut_into_files(tables.select(name, *columns), feed)
-        location, backlog = feed.latest().path, feed.read()
+    if not tables.is_parquet_folder(name):
+        key, location = next(iter(SCHEMAS[name])), f"{output.folder}/feed"
+        backlog = _top_up(tables.select(name, key, *columns), key, location)
 
     batches = max(MIN_BATCHES, scan_bytes(backlog) // (BATCH_BYTES_PER_CORE * parallelism(spark)))
     files_per_batch = max(1, len(backlog.inputFiles()) // batches)

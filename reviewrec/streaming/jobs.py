@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrec.functions.expressions import utc_month
-from reviewrec.operators.ratings import CHANNELS, PAIR, channel_means, distinct_users, identified
-from reviewrec.operators.sentiment import review_sentiment
+from reviewrec.operators import sentiment
+from reviewrec.operators.ratings import CHANNELS, PAIR, identified
 from reviewrec.plans.serving import stored_model_lists
-from reviewrec.runtime import in_parallel, lookup, materialize
+from reviewrec.runtime import in_parallel, lookup, spilled
 from reviewrec.sources import deliveries
-from reviewrec.sources.store import Output
+from reviewrec.sources.store import Output, content_tag
 from reviewrec.sources.tables import Inputs, Tables
 from reviewrec.streaming.feeds import open_feed
 from reviewrec.streaming.sinks import add_once, drain, maintain
+from reviewrec.streaming.totals import RunningMeans, as_totals, in_buckets, touched_by
 
 
 def stream_ingest_review_files(
@@ -41,9 +42,9 @@ def stream_ingest_review_files(
     }
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(deliveries.parse_deliveries(batch))
-        writes = [partial(add_once, table, view(parsed), batch_id) for table, view in views.items()]
-        in_parallel(batch.sparkSession, *writes)
+        with spilled(deliveries.parse_deliveries(batch), "records") as parsed:
+            writes = [partial(add_once, t, view(parsed), batch_id) for t, view in views.items()]
+            in_parallel(batch.sparkSession, *writes)
 
     drain(files.dropDuplicates(["file_id"]), output, "append", load)
     return ledger.read_or_empty(deliveries.ledger(deliveries.parse_deliveries(files)).schema)
@@ -66,13 +67,8 @@ def stream_pair_ratings(
     return maintain(pairs, output, output.table("pair_ratings", PAIR))
 
 
-def _users_from_pairs(pairs: DataFrame) -> DataFrame:
-    has_item = F.col("item_id").isNotNull()
-    return pairs.groupBy("user_id").agg(
-        F.min_by("user_name", "first_review_id").alias("user_name"),
-        F.count("item_id").alias("items"),
-        *[F.avg(F.when(has_item, F.col(name))).alias(name) for name in CHANNELS],
-    )
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema)
 
 
 def stream_user_profiles(
@@ -80,30 +76,35 @@ def stream_user_profiles(
 ) -> DataFrame:
     """Keep each user's name, rating and sentiment current, with every item counting once.
 
-    The stream's state holds the means per user and item, mirrored in ``user_items``. Each batch
-    then recomputes only the users that it touched, and upserts them into ``user_profiles``.
+    ``user_items`` holds the means per user and item. A batch takes the old means of its pairs out
+    of the sums in ``user_profiles`` and puts the new ones in, so no user's history is read again.
     """
     tables, output = Tables(spark, inputs), Output(spark, output_dir).within("profile_stream")
     columns = ("review_id", *PAIR, "user_name", "rating", "review_text")
     reviews = open_feed(tables, output, "reviews", *columns).dropna(subset="user_id")
-    pairs = (
-        review_sentiment(reviews, tables.lexicon())
-        .groupBy(PAIR)
-        .agg(
-            F.min("review_id").alias("first_review_id"),
-            F.min_by("user_name", "review_id").alias("user_name"),
-            *channel_means(),
-        )
-    )
-    user_items, users = output.table("user_items", PAIR), output.table("user_profiles", ["user_id"])
+    score = sentiment.scorer(tables.lexicon())
+    pairs = RunningMeans(output, "user_items", PAIR)
+    users = RunningMeans(output, "user_profiles", ["user_id"], least=["first"])
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        add_once(user_items, batch, batch_id)
-        touched = lookup(user_items.last_added().select("user_id").distinct())
-        add_once(users, _users_from_pairs(user_items.read(matching=touched)), batch_id)
+    def totals(batch: DataFrame) -> DataFrame:
+        return as_totals(score(batch), *PAIR, F.struct("review_id", "user_name").alias("first"))
 
-    drain(pairs, output, "update", refresh)
-    return users.read_or_empty(_users_from_pairs(pairs).schema)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        if pairs.has(batch_id):
+            return
+        with spilled(totals(batch), "batch") as added:
+            changes = identified(added).drop("first")
+            with spilled(pairs.current(changes), "pairs") as before:
+                out = as_totals(before, "user_id", sign=-1)
+                swapped = out.union(as_totals(pairs.updated(before, changes), "user_id"))
+                named = swapped.unionByName(added["user_id", "first"], allowMissingColumns=True)
+                # The users go first: a replay can work out their change only from the old pairs.
+                users.add(named, batch_id, users.current(added))
+                pairs.add(changes, batch_id, before)
+
+    drain(reviews, output, "append", refresh)
+    stored = users.table.read_or_empty(users.merged(totals(_no_rows(reviews))).schema)
+    return stored.select("user_id", "first.user_name", F.col("count").alias("items"), *CHANNELS)
 
 
 def stream_item_monthly_sentiment(
@@ -111,14 +112,22 @@ def stream_item_monthly_sentiment(
 ) -> DataFrame:
     """Track each product's volume, rating and sentiment by month of writing in ``item_months``."""
     tables, output = Tables(spark, inputs), Output(spark, output_dir).within("sentiment_stream")
-    columns = ("item_id", "rating", "review_text", "reviewed_at")
+    columns = ("review_id", "item_id", "rating", "review_text", "reviewed_at")
     reviews = open_feed(tables, output, "reviews", *columns)
-    months = (
-        review_sentiment(reviews.dropna(subset=["item_id", "reviewed_at"]), tables.lexicon())
-        .groupBy("item_id", utc_month("reviewed_at").alias("month"))
-        .agg(F.count("*").alias("review_count"), *channel_means())
-    )
-    return maintain(months, output, output.table("item_months", ["item_id", "month"]))
+    score = sentiment.scorer(tables.lexicon())
+    months = RunningMeans(output, "item_months", ["item_id", "month"])
+
+    def totals(batch: DataFrame) -> DataFrame:
+        scored = score(batch.dropna(subset=["item_id", "reviewed_at"]))
+        return months.merged(as_totals(scored, "item_id", utc_month("reviewed_at").alias("month")))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with spilled(totals(batch), "batch") as changes:
+            months.add(changes, batch_id)
+
+    drain(reviews, output, "append", add)
+    stored = months.table.read_or_empty(totals(_no_rows(reviews)).schema)
+    return stored.select(*months.key, F.col("count").alias("review_count"), *CHANNELS)
 
 
 def stream_score_error(
@@ -162,28 +171,25 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Answer every request exactly once with the merged top 30 of the two stored models.
 
-    One search at the start serves every user who is waiting by then. A batch searches again only
-    if it brings other users. Appends to ``answers``.
+    Every user's list is kept in ``lists``, which a run builds anew only if the models or the
+    ratings have changed. A batch just looks up its users there, and appends to ``answers``.
     """
     tables, output = Tables(spark, inputs), Output(spark, output_dir).within("request_stream")
-    columns = ("request_id", "user_id")
-    requests = open_feed(tables, output, "recommendation_requests", *columns)
-    answers, waiting = output.table("answers"), tables.select("recommendation_requests", *columns)
-    if answers.latest():
-        waiting = waiting.join(answers.read().where("rank = 1"), "request_id", "left_anti")
-    expected = distinct_users(waiting)
-    prepared = lookup(stored_model_lists(tables, expected))
-
-    def answered(batch: DataFrame, lists: DataFrame) -> DataFrame:
-        joined = batch.join(lists, "user_id")
+    requests = open_feed(tables, output, "recommendation_requests", "request_id", "user_id")
+    answers = output.table("answers")
+    lists = output.table("lists").reuse_or_build(
+        lambda: in_buckets(stored_model_lists(tables), "user_id"),
+        content_tag(tables.scores(), tables.factors(), tables.ratings()),
+    )
+
+    def answered(batch: DataFrame, known: DataFrame) -> DataFrame:
+        joined = batch.join(known, "user_id")
         return joined.select("request_id", "rank", "user_id", "item_id", "source", "confidence")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        batch, lists = materialize(batch), prepared
-        latecomers = batch.dropna().join(expected, "user_id", "left_anti")
-        if not latecomers.isEmpty():
-            lists = lists.union(stored_model_lists(tables, distinct_users(latecomers)))
-        add_once(answers, answered(batch, lists), batch_id)
+        with spilled(batch, "batch") as asking:
+            nearby = lists.where(touched_by(asking, "user_id"))
+            add_once(answers, answered(asking, nearby), batch_id)
 
     drain(requests.dropDuplicates(["request_id"]), output, "append", serve)
-    return answers.read_or_empty(answered(requests, prepared).schema)
+    return answers.read_or_empty(answered(requests, lists).schema)

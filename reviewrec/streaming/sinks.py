@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from reviewrec.sources.store import Output, StoredTable
 
 
+def batch_tag(batch_id: int) -> str:
+    return f"batch{batch_id}"
+
+
 def add_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows, unless a run that then stopped has added them already.
 
     Spark replays only the last batch, so the tag of the latest version tells. A replayed batch is
     still computed, because that is what commits the stream's own state.
     """
-    tag = f"batch{batch_id}"
+    tag = batch_tag(batch_id)
     if table.is_at(tag):
         rows.write.format("noop").mode("append").save()
     else:

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from reviewrec import folders
 from reviewrec.operators import als, dictionaries, ratings
-from reviewrec.plans import hybrid, ingestion, ingestion_sql
+from reviewrec.plans import factorisation, hybrid, ingestion, ingestion_sql, preparation, profiling
+from reviewrec.sources import csv_files
+from reviewrec.sources.coded_exports import CodedExport
 from reviewrec.sources.store import MARKER, Output
 from reviewrec.sources.tables import Tables, locations_in
 from reviewrec.streaming import jobs as streams
@@ -21,6 +23,7 @@ STREAMS = [
     (streams.stream_ingest_review_files, "ledger", jobs_sql.FILE_LEDGER),
     (streams.stream_pair_ratings, "pair_ratings", jobs_sql.CURRENT_PAIR_RATINGS),
     (streams.stream_user_profiles, "user_profiles", jobs_sql.CURRENT_USER_PROFILES),
+    (streams.stream_user_profiles, "user_items", jobs_sql.CURRENT_USER_PROFILES),
     (streams.stream_item_monthly_sentiment, "item_months", jobs_sql.ITEM_MONTHLY_SENTIMENT),
     (streams.stream_score_error, "error_sums", jobs_sql.MONTHLY_SCORE_ERROR),
     (streams.stream_serve_requests, "answers", jobs_sql.REQUEST_ANSWERS),
@@ -80,6 +83,14 @@ def test_a_stream_follows_a_folder_and_skips_redelivered_files(spark, awkward_di
     assert_same_rows(loaded, query(awkward_dir, ingestion_sql.ACCEPTED_RECORDS))
 
 
+def test_a_stream_takes_in_the_new_rows_of_a_grown_file(spark, small_dir, tmp_path):
+    reviews, file = pq.read_table(locations_in(small_dir)["reviews"]), tmp_path / "reviews.parquet"
+    for rows in (500, len(reviews)):
+        pq.write_table(reviews[:rows], file)
+        found = streams.stream_pair_ratings(spark, {"reviews": file}, str(tmp_path / "out"))
+    assert_same_rows(found, query(small_dir, jobs_sql.CURRENT_PAIR_RATINGS))
+
+
 def test_requests_that_arrive_while_lists_are_prepared(spark, awkward_dir, tmp_path, monkeypatch):
     inputs, drain = locations_in(awkward_dir), streams.drain
     source = inputs["recommendation_requests"]
@@ -124,6 +135,52 @@ def test_a_rerun_leaves_the_same_table(spark, awkward_dir, tmp_path, job, sql):
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), query(awkward_dir, sql))
 
 
+def test_a_stopped_export_leaves_codes_and_dictionaries_in_step(spark, tmp_path, stop_once):
+    def export(*rows):
+        reviews = spark.createDataFrame(list(rows), ["user_id", "item_id", "rating"])
+        preparation.export_encoded_ratings(spark, {"reviews": reviews}, str(tmp_path))
+
+    export(("m", "x", 5.0))
+    stop_once("encoded_ratings")
+    with pytest.raises(Stopped):
+        export(("a", "b", 1.0), ("m", "x", 5.0))
+    left = CodedExport.open(Output(spark, str(tmp_path)).table("encoded_ratings"))
+    records = csv_files.read_ratings(spark, left.files)
+    decoded = dictionaries.Codes(left.dictionaries).decode(records)
+    assert_same_rows(decoded.select(*brute_force.PAIR, "rating"), [("m", "x", 5.0)])
+
+
+def test_a_stopped_rerun_keeps_the_refreshed_scores(spark, small_dir, tmp_path, monkeypatch):
+    refreshed = rows_of(factorisation.als_refresh_stored_scores(spark, small_dir, str(tmp_path)))
+
+    def stop(*_, **__):
+        raise Stopped
+
+    monkeypatch.setattr(als, "predict_ratings", stop)
+    with pytest.raises(Stopped):
+        factorisation.als_refresh_stored_scores(spark, small_dir, str(tmp_path))
+    served = Tables(spark, {"stored_scores": tmp_path / "refreshed_scores"})
+    assert_same_rows(served.whole("stored_scores"), refreshed)
+
+
+def test_profiles_are_refreshed_alike_in_instalments(spark, small_dir, tmp_path, stop_once):
+    source, output = locations_in(small_dir)["review_files"], tmp_path / "out"
+    inputs = {**locations_in(small_dir), "review_files": tmp_path / "inbox"}
+    built = rows_of(profiling.build_user_profiles(spark, inputs, output))
+    deliver(source, tmp_path / "inbox", slice(4, None))
+    stop_once("/profiles/")
+    with pytest.raises(Stopped):
+        profiling.refresh_user_profiles(spark, inputs, output)
+    assert_same_rows(Tables(spark, {"profiles": output / "profiles"}).whole("profiles"), built)
+
+    profiling.refresh_user_profiles(spark, inputs, output)
+    deliver(source, tmp_path / "inbox", slice(0, 6))
+    at_once = rows_of(profiling.refresh_user_profiles(spark, small_dir))
+    for _ in range(2):
+        assert_same_rows(profiling.refresh_user_profiles(spark, inputs, output), at_once, 1e-7)
+    assert (commits(output)["profiles"], commits(output)["vocabulary"]) == (3, 1)
+
+
 def test_retraining_reuses_finished_models(spark, small_dir, tmp_path, stop_once):
     stop_once("/user_factors/")
     with pytest.raises(Stopped):
