@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from reviewrec import folders
 from reviewrec.llm import ragged
 from reviewrec.llm.documents import doc_id, total_bytes, valid_text
-from reviewrec.llm.texts import in_chunks, split_words
+from reviewrec.llm.texts import Tokens, in_chunks, split_words
 from reviewrec.llm.vocabularies import JsonVocabulary
 from reviewrec.runtime import parallelism
 
@@ -144,11 +144,21 @@ class TokenFile:
         return ids[start % size :][: stop - start]
 
 
+def _words_and_stops(texts: pa.Array) -> Tokens:
+    """Words, cut again between a letter and a full stop or comma, so that fewer are distinct."""
+    data, bounds = ragged.from_binary(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    lowered = data[stops] | 0x20
+    cuts = stops[(lowered >= ord("a")) & (lowered <= ord("z"))] + 1
+    spaced = ragged.to_binary(np.insert(data, cuts, 0x20), bounds + np.searchsorted(cuts, bounds))
+    return split_words(spaced.view(pa.string()))
+
+
 def _check_word_wise(vocabulary: JsonVocabulary) -> None:
     probe = pa.array([_SPACING_PROBE])
-    whole, by_word = vocabulary.encode_texts(probe), vocabulary.encode_words(split_words(probe))
-    if not np.array_equal(whole[0], by_word[0]):
-        raise ValueError(f"{vocabulary.name} encodes white space, so it cannot go word by word")
+    by_word, _ = vocabulary.encode_words(_words_and_stops(probe))
+    if not np.array_equal(vocabulary.encode_texts(probe)[0], by_word):
+        raise ValueError(f"{vocabulary.name} does not start afresh at white space and punctuation")
 
 
 def write_token_files(
@@ -164,8 +174,8 @@ def write_token_files(
     """Encode every text, close it with ``end_id`` and write all ids in ascending ``doc_id`` order.
 
     ``folder`` must be shared by all executors and hold no manifest yet. Set ``word_wise`` for a
-    tokenizer that drops white space: the ids are the same, but each distinct word is encoded only
-    once. Ids take 16 bits if they all fit, and 32 otherwise.
+    tokenizer that drops white space and parts letters from punctuation: the ids are the same, but
+    each distinct word is encoded only once. Ids take 16 bits if they all fit, and 32 otherwise.
 
     An empty text is just the end id. Every row is a document, repeated or not; rows that tie in
     id follow the CRC-32 of their texts, and rows without an id come last. An empty table gives an
@@ -180,7 +190,7 @@ def write_token_files(
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if word_wise:
-            ids, bounds = vocabulary.encode_words(split_words(texts))
+            ids, bounds = vocabulary.encode_words(_words_and_stops(texts))
         else:
             ids, bounds = vocabulary.encode_texts(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

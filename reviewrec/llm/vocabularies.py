@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -22,11 +23,10 @@ from reviewrec.llm import ragged
 from reviewrec.llm.texts import Tokens
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-CACHED_WORDS = 300_000
-CACHED_WORD_LENGTH = 32
+CACHE_BYTES = 40 << 20
 
 # The usual split of byte-level BPE; a rank file does not carry its own.
-RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _WORDS_PER_CALL = 256
 # Merging takes time that is quadratic in the length of a run of letters.
@@ -50,16 +50,16 @@ def _flattened(lists: Sequence[Sequence[int]]) -> Encoded:
 
 
 class Vocabulary:
-    """A tokenizer that is loaded on first use, once per task, and remembers short words."""
+    """A tokenizer that is loaded on first use, once per task, and remembers its words."""
 
     def __init__(self, path: str | os.PathLike):
         self.name = Path(path).stem
         self._content = Path(path).read_bytes()
         self._loaded = None
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def __getstate__(self) -> dict:
-        return {**vars(self), "_loaded": None, "_known": {}}
+        return {**vars(self), "_loaded": None, "_known": self._known.schema.empty_table()}
 
     @property
     def _tokenizer(self):
@@ -75,16 +75,19 @@ class Vocabulary:
 
     def encode_words(self, words: Tokens) -> Encoded:
         """The ids of each text's words, every word encoded on its own."""
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._known.get, distinct)), object)
-        missing = np.flatnonzero(np.equal(packed, None))
-        if len(missing):
-            ids, bounds = self._encode_each(distinct[missing].tolist())
-            packed[missing] = ragged.to_binary(ids, 4 * bounds).to_numpy(zero_copy_only=False)
-            if len(self._known) < CACHED_WORDS:
-                new = zip(distinct[missing], packed[missing])
-                self._known.update(pair for pair in new if len(pair[0]) <= CACHED_WORD_LENGTH)
-        data, bounds = ragged.from_binary(pa.array(packed, pa.large_binary()).take(words.codes))
+        places = pc.index_in(self._known["word"], words.vocabulary)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words.vocabulary)), found)
+        new_words = words.vocabulary.take(missing)
+        ids, bounds = self._encode_each(new_words.to_numpy(zero_copy_only=False).tolist())
+        new_ids = ragged.to_binary(ids, 4 * bounds)
+        packed = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if self._known.get_total_buffer_size() < CACHE_BYTES:
+            learned = pa.table([new_words, new_ids], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learned])
+
+        entries = np.argsort(np.append(found, missing))[words.codes]
+        data, bounds = ragged.from_binary(packed.cast(pa.large_binary()).take(entries))
         return data.view(np.uint32), bounds[words.bounds] // 4
 
 
@@ -153,7 +156,8 @@ class RankVocabulary(Vocabulary):
             runs = (word[at : at + _RANK_FILE_RUN] for at in range(0, len(word), _RANK_FILE_RUN))
             return [token for run in runs for token in encode(run)]
 
-        return _flattened([(in_runs if len(w) > _RANK_FILE_RUN else encode)(" " + w) for w in words])
+        spaced = (" " + word for word in words)
+        return _flattened([in_runs(w) if len(w) > _RANK_FILE_RUN else encode(w) for w in spaced])
 
     def fallback_flags(self) -> np.ndarray:
         """By id, whether the token holds only part of a character."""
