@@ -176,3 +176,17 @@ def cut_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the site rules, and otherwise by patterns of junk addresses."""
     return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), SITE_RULES)
+
+
+JOBS = (
+    filter_urls,
+    identify_languages,
+    rate_quality,
+    score_documents,
+    group_near_duplicates,
+    cut_repeated_passages,
+    cut_repeated_bytes,
+    flag_benchmark_overlaps,
+    mix_sources,
+    tokenize_documents,
+)
