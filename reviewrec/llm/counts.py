@@ -108,11 +108,12 @@ def sum_token_values(docs: DataFrame, tokenize: Tokenize, table: DataFrame) -> D
     )
     rows, _ = spill(partial.withColumn("row", F.monotonically_increasing_id()), "token-sums")
     # Decimals add up alike in any order, so equal texts get equal totals in every run.
+    exact = F.col("value").cast("decimal(28,15)")
     rest = (
         rows.select("row", F.explode("rare").alias("token"))
         .join(table.where(F.col("count") < least), "token")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.col("value").cast("decimal(28,15)")).alias("sum"))
+        .agg(F.count("*").alias("n_rare"), F.sum(exact).alias("sum"))
     )
     return rows.join(rest, "row", "left").select(
         "doc_id",

@@ -54,7 +54,7 @@ class SpacedSeeds:
         return self.window - min(map(len, self.masks))
 
     def tolerance(self, length: int) -> int:
-        """The most substitutions in ``length`` words that always leave a hit; -1 if no mask fits."""
+        """The most substitutions in ``length`` words that always leave a hit; -1 if none fits."""
         placed = [int(m, 2) << shift for m in self.masks for shift in range(length - len(m) + 1)]
         for count in itertools.count():
             for places in itertools.combinations(range(length), count):
@@ -79,7 +79,7 @@ def _plain_words(texts: pa.Array) -> Tokens:
 def _seeds(
     texts: pa.Array, design: SpacedSeeds, select: Callable[[np.ndarray], np.ndarray | slice]
 ) -> list:
-    """Per text, its number of words, and the seeds that ``select`` picks with their surroundings."""
+    """Per text: its number of words, and the seeds that ``select`` picks, in their context."""
     words = _plain_words(texts)
     hashes = word_hashes(words.vocabulary)[0][words.codes]
     found = []

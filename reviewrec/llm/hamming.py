@@ -124,11 +124,16 @@ class _Part:
         places = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
         return np.where(self._keys[places] == keys, self._sizes[places], 0)
 
+    def _tiles(self, keys: np.ndarray) -> np.ndarray:
+        """Into how many join keys each bucket is split."""
+        return self._bucket_sizes(keys) // TILE_ENTRIES + 1
+
     def _keys_at(self, fingerprints: np.ndarray, radius: int) -> Iterator[tuple[slice, np.ndarray]]:
         """For runs of fingerprints, all keys that differ from theirs in ``radius`` bits."""
         if len(fingerprints):
             flips = [_as_mask(bits) for bits in itertools.combinations(self.bits, radius)]
-            for rows in ragged.slices_by_size(np.full(len(fingerprints), len(flips)), _CHUNK_PROBES):
+            probes = np.full(len(fingerprints), len(flips))
+            for rows in ragged.slices_by_size(probes, _CHUNK_PROBES):
                 yield rows, (fingerprints[rows, None] & self.mask) ^ np.array(flips, np.int64)
 
     def cost_at(self, fingerprints: np.ndarray, radius: int) -> np.ndarray:
@@ -145,12 +150,12 @@ class _Part:
     def entries(self, fingerprints: np.ndarray, draws: np.ndarray) -> pa.RecordBatch:
         """Each fingerprint in one tile of its bucket."""
         keys = fingerprints & self.mask
-        return self._rows(keys, draws % (self._bucket_sizes(keys) // TILE_ENTRIES + 1), fingerprints)
+        return self._rows(keys, draws % self._tiles(keys), fingerprints)
 
     def probes(self, fingerprints: np.ndarray, radius: int) -> Iterator[pa.RecordBatch]:
         """Each fingerprint in every tile of the buckets at exactly ``radius``."""
         for rows, keys in self._keys_at(fingerprints, radius):
-            tiles = self._bucket_sizes(keys) // TILE_ENTRIES + 1
+            tiles = self._tiles(keys)
             owners = np.repeat(fingerprints[rows], tiles.sum(axis=1))
             tiles = tiles.ravel()
             yield self._rows(np.repeat(keys, tiles), ragged.ranges(0, tiles), owners)

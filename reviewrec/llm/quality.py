@@ -167,10 +167,11 @@ def fit_bands(
     )
     quartiles = (
         histograms.groupBy(*by, "slot")
-        .agg(F.percentile("value", [0.25, 0.75], F.col("count")).alias("q"), F.sum("count").alias("n"))
-        .where(F.col("n") >= min_rows)
+        .agg(F.percentile("value", [0.25, 0.75], F.col("count")), F.sum("count"))
+        .toDF(*by, "slot", "quartiles", "rows")
+        .where(F.col("rows") >= min_rows)
     )
-    lower, upper = F.col("q")[0], F.col("q")[1]
+    lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
 
     def limits(band: _Band) -> Column:
         reach = F.greatest(spreads * (upper - lower), F.lit(band.margin))
@@ -193,9 +194,9 @@ def judge_quality(
     """The columns of `measure_texts`, the measures that lie ``outside`` their band, and ``kept``.
 
     A text is held against the others of its ``lang`` and script. If it has no language, or they
-    are too few, it is held against all of its script; if those are too few as well, no band applies.
-    It is kept if it passes the plain rules on length and repeats and lies inside every band, a
-    value on the edge being inside.
+    are too few, it is held against all of its script; if those are too few as well, no band
+    applies. It is kept if it passes the plain rules on length and repeats and lies inside every
+    band, a value on the edge being inside.
     """
     measured, _ = spill(measure_texts(docs, vocabularies), "text-measures")
     judged = measured

@@ -84,7 +84,8 @@ def test_baseline_matches_plain_counting(spark, settings, corpus_dir):
 
 def test_unseen_prose_is_cheaper_than_its_letters_reversed(spark):
     fresh = corpus.prose("fresh", 200)
-    docs = [Doc(i, corpus.prose(i, 200)) for i in range(20)] + [Doc(98, fresh), Doc(99, fresh[::-1])]
+    docs = [Doc(i, corpus.prose(i, 200)) for i in range(20)]
+    docs += [Doc(98, fresh), Doc(99, fresh[::-1])]
     found = context_tree_scores(corpus.frame(spark, docs), F.col("doc_id") < 20)
     bits = dict(found.select("doc_id", "bits_per_byte").collect())
     assert bits[98] < 2 and bits[99] > 6

@@ -38,7 +38,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, corpus_dir)
     found = jobs.mix_sources(spark, corpus_dir).collect()
     assert_same_rows(
         [(row.doc_id, row.size, row.source_size, row.target) for row in found],
-        [(d.doc_id, len(corpus.words_of(d.text)), sizes[d.source], targets[d.source]) for d in docs],
+        [(key, len(corpus.words_of(text)), sizes[own], targets[own]) for key, text, _, own in docs],
     )
     taken, units = Counter(), defaultdict(Counter)
     for row in found:

@@ -44,7 +44,8 @@ def test_fertility_matches_encoding_the_whole_text(spark):
     text = "The quick brown fox, the lazy dog: ᚠᚢᚦ and naïve 𓀀 words"
     ids = model.encode(text)
     entropy = -sum(n / len(ids) * math.log2(n / len(ids)) for n in Counter(ids).values())
-    row = quality.measure_texts(corpus.frame(spark, [Doc(1, text)]), [PieceVocabulary(path)]).first()
+    docs = corpus.frame(spark, [Doc(1, text)])
+    row = quality.measure_texts(docs, [PieceVocabulary(path)]).first()
     assert row.script == "Latin"
     assert row.chars_per_token == pytest.approx([len(text.replace(" ", "")) / len(ids)])
     assert row.fallback_share == pytest.approx([sum(map(model.is_byte, ids)) / len(ids)]) != [0]
@@ -61,7 +62,8 @@ def test_junk_falls_outside_the_bands_of_its_language_or_script(spark, tmp_path)
     junk = [Doc(100, noise), Doc(101, noise, None), Doc(102, strewn), Doc(103, looping)]
     unlabelled = [Doc(90, corpus.prose(90, 300, "ru"), None), Doc(91, corpus.prose(91, 300), "nl")]
     folder = corpus.write(tmp_path, clean + unlabelled + junk)
-    rejected = {r.doc_id: r.outside for r in jobs.rate_quality(spark, folder).collect() if not r.kept}
+    judged = jobs.rate_quality(spark, folder)
+    rejected = dict(judged.where("NOT kept").select("doc_id", "outside").collect())
     assert rejected.keys() == {100, 101, 102, 103}
     assert "chars_per_token" in rejected[100] and "chars_per_token" in rejected[101]
     assert "fallback_share" in rejected[102] and "token_entropy" in rejected[103]
