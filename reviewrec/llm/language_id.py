@@ -74,6 +74,7 @@ class LanguageModel:
     """A fitted classifier; ``weights`` has one row of hashed features for each language."""
 
     languages: tuple[str, ...]
+    folded: np.ndarray
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
@@ -84,18 +85,17 @@ class LanguageModel:
         A tie goes to the language that sorts first. A text that is null or has no letter is
         ``und`` with score 0, and so is every text if no language was learned.
         """
-        model, folded = self, folded_letters()
         names = pa.array([*self.languages, UNDETERMINED])
 
         @F.arrow_udf("lang string, score double")
         def likeliest(texts: pa.Array, readable: pa.Array) -> pa.Array:
-            choices, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-            for rows in chunk_slices(texts, _CHUNK_BYTES) if model.languages else ():
-                logits = _tfidf(texts[rows], folded, model.idf).times(model.weights)
+            choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+            for rows in chunk_slices(texts, _CHUNK_BYTES) if self.languages else ():
+                logits = _tfidf(texts[rows], self.folded, self.idf).times(self.weights)
                 choices[rows] = logits.argmax(axis=1)
-                scores[rows] = np.exp(log_softmax(logits / model.temperature).max(axis=1))
+                scores[rows] = np.exp(log_softmax(logits / self.temperature).max(axis=1))
             unreadable = ~readable.to_numpy(zero_copy_only=False)
-            choices[unreadable], scores[unreadable] = len(model.languages), 0
+            choices[unreadable], scores[unreadable] = len(self.languages), 0
             return pa.StructArray.from_arrays([names.take(choices), scores], ["lang", "score"])
 
         return likeliest(valid_text(), _has_letter(valid_text()))
@@ -151,10 +151,9 @@ def fit_language_model(
     languages = tuple(row.lang for row in found)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    if not languages:
-        return LanguageModel((), np.ones(0), np.zeros((0, 0)), 1.0)
-
     folded = folded_letters()
+    if not languages:
+        return LanguageModel((), folded, np.ones(0), np.zeros((0, 0)), 1.0)
     idf = _inverse_frequencies(labelled, folded)
 
     def vectors(texts: pa.Array) -> list[pa.Array]:
@@ -174,7 +173,7 @@ def fit_language_model(
     training, calibration = rows.take(np.flatnonzero(~aside)), rows.take(np.flatnonzero(aside))
     weights = trainer.fit(training, labels[~aside], (len(languages), _FEATURES))
     temperature = fit_temperature(calibration.times(weights), labels[aside])
-    return LanguageModel(languages, idf, weights, temperature)
+    return LanguageModel(languages, folded, idf, weights, temperature)
 
 
 def keep_identified(
