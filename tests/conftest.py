@@ -1,5 +1,6 @@
 """The Spark session and the data sets that the tests share."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -11,17 +12,17 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "8g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Far from UTC, so that a month taken in session time would show.
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Far from UTC, so that a month taken in session time would show.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
