@@ -109,7 +109,8 @@ def _resolved(path: Column) -> Column:
     """``path`` without empty, ``.`` and ``..`` segments; a folder keeps its closing slash."""
     segments = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), _step)
     closing = F.when(path.rlike(r"/\.{0,2}\z"), "")
-    return F.concat(F.lit("/"), F.concat_ws("/", segments, closing))
+    walked = F.when(path.rlike(r"/\.\.?(/|\z)"), F.concat_ws("/", segments, closing))
+    return F.regexp_replace(F.concat(F.lit("/"), walked.otherwise(path)), "//+", "/")
 
 
 def canonical_url(url: Column) -> Column:
@@ -133,7 +134,8 @@ def judge_urls(
 
     Returns (page_id, host, path, rule, verdict, canonical_url, pattern), one row per input row.
     ``rule`` and ``pattern`` name the site and the glob rule that fit, or are null. A URL that is
-    null or lacks ``://`` has an empty host and path. Other columns are not read.
+    null or lacks ``://`` has an empty host and path. Other columns are not read, and an empty
+    table gives no rows.
     """
     sites = sorted(site_rules, key=lambda rule: -len(rule.name))
     site_globs = [(pattern, rule) for rule in sites for pattern in rule.patterns()]
