@@ -1,4 +1,7 @@
-"""From neighbours and scores to ranked lists of items, and the merging of such lists."""
+"""From neighbours and scores to ranked lists of items, and the merging of such lists.
+
+Making a list reads ``neighbours`` twice, so pass a stored table rather than a pending search.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewrec.functions.expressions import RESOLUTION, comparable, is_below
 from reviewrec.operators.numbering import top_rows, window_limit, with_positions
 from reviewrec.operators.ratings import PAIR
-from reviewrec.runtime import lookup, measure, parallelism
+from reviewrec.runtime import lookup, measured_lookup, parallelism
 
 LIST_LENGTH = 30
 CONFIDENCE_PER_STAR = 20
@@ -99,21 +102,18 @@ def candidate_summary(neighbours: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _leading_ratings(
-    ratings: DataFrame, neighbours: DataFrame, deepest: int, below: float | None
+    ratings: DataFrame, needs: DataFrame, deepest: int, below: float | None
 ) -> DataFrame:
     """Rank each neighbour's ratings, best first for its ``slope``, as deep as any user needs.
 
     Where the order depends on the similarity, because a rating may hit the cap or the slope is
     flat, a rating is ranked only among equal ones; ``level`` is then not null.
     """
-    needs = neighbours.groupBy(_LIST_KEY).agg(
-        F.max("depth").alias("depth"), F.max(F.abs("similarity")).alias("strongest")
-    )
     rating, apart = comparable("rating"), F.col("slope") == 0
     if below is not None:
         highest = F.expr(f"{CONFIDENCE_PER_STAR} * greatest(slope * strongest * rating, 0)")
         apart |= ~is_below(highest, below - 1)
-    needed = _by_neighbour(ratings).join(lookup(needs), "neighbour_id")
+    needed = _by_neighbour(ratings).join(needs, "neighbour_id")
     levelled = needed.withColumn("level", F.when(apart, rating))
     order = [(F.col("slope") * rating).desc(), "item_id"]
 
@@ -154,15 +154,19 @@ def _leading_candidates(
     last of them also sets a floor, under which no other neighbour's item matters.
     """
     slope = f"int(if(abs(similarity) < {FAINT_SIMILARITY}, 0, signum(similarity))) AS slope"
-    neighbours, depths = measure(
-        neighbours.selectExpr("user_id", "neighbour_id", "similarity", "depth", slope),
-        least=F.min("depth"),
+    neighbours = neighbours.selectExpr("user_id", "neighbour_id", "similarity", "depth", slope)
+    needs, depths = measured_lookup(
+        neighbours.groupBy(_LIST_KEY)
+        .agg(F.max(F.abs("similarity")), F.max("depth"), F.min("depth"), F.sum("depth"))
+        .toDF(*_LIST_KEY, "strongest", "depth", "least", "total"),
+        least=F.min("least"),
         most=F.max("depth"),
-        total=F.sum("depth"),
+        total=F.sum("total"),
     )
+    needs = needs.drop("least", "total")
     # Tasks are sized by the rows they will fetch; adaptive execution sees only the rows they read.
     tasks = max(parallelism(ratings.sparkSession), (depths["total"] or 0) // TASK_CANDIDATES)
-    leading = lookup(_leading_ratings(ratings, neighbours, depths["most"] or 1, below))
+    leading = lookup(_leading_ratings(ratings, needs, depths["most"] or 1, below))
     last = leading.where(f"level IS NULL AND rank >= {depths['least'] or 1}").selectExpr(
         *_LIST_KEY, "rank AS depth", "rating AS last_rating"
     )
@@ -206,7 +210,7 @@ def unseen_candidates(
 def neighbour_predictions(neighbours: DataFrame, ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``score`` to the ``pairs`` that a neighbour rated: their mean similarity times rating."""
     similar = lookup(neighbours.select("user_id", "neighbour_id", "similarity"))
-    theirs = lookup(_by_neighbour(ratings).withColumnRenamed("rating", "their_rating"))
+    theirs = _by_neighbour(ratings).withColumnRenamed("rating", "their_rating")
     return (
         pairs.join(similar, "user_id")
         .join(theirs, ["neighbour_id", "item_id"])
