@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reviewrec.llm import ragged
 from reviewrec.llm.counts import count_tokens, sum_token_values
 from reviewrec.llm.texts import Tokens, eight_bytes_at
-from reviewrec.runtime import spill
+from reviewrec.runtime import parallelism, spill
 
 DEPTH = 4
 MAX_DEPTH = 6
@@ -34,6 +34,8 @@ MAX_DEPTH = 6
 BOUNDARY = 0xFF
 
 _TRUNK_LEVELS = 2
+# Most subtrees are tiny, so they are weighed in bunches of about this many grams.
+_BUNCH_GRAMS = 1 << 15
 
 
 def _grams(texts: pa.Array, depth: int) -> Tokens:
@@ -91,10 +93,10 @@ class _Level:
 
 
 def _weigh(
-    subtree: pa.Table, depth: int, position: int
+    bunch: pa.Table, depth: int, position: int
 ) -> tuple[np.ndarray, np.ndarray, list[_Level]]:
-    """For one bit position: each gram's leaf key and bit, and the subtree's levels from below."""
-    grams, counts = subtree["token"].to_numpy(), subtree["count"].to_numpy()
+    """For one bit position: each gram's leaf key and bit, and the subtrees' levels from below."""
+    grams, counts = bunch["token"].to_numpy(), bunch["count"].to_numpy()
     symbols, contexts = np.divmod(grams, 1 << 8 * depth)
     # A leading one before the earlier bits numbers the decisions from 1 to 255.
     keys = (256 | symbols) >> (8 - position) << 8 * depth | contexts
@@ -105,31 +107,32 @@ def _weigh(
     return keys, bits, levels
 
 
-def _subtree_roots(subtree: pa.Table, depth: int) -> pa.Table:
-    roots = [_weigh(subtree, depth, position)[2][-1] for position in range(8)]
+def _subtree_roots(bunch: pa.Table, depth: int) -> pa.Table:
+    roots = [_weigh(bunch, depth, position)[2][-1] for position in range(8)]
     return pa.concat_tables(
         pa.table({"keys": r.keys >> 8, "zeros": r.zeros, "ones": r.ones, "below": r.log_weighted})
         for r in roots
     )
 
 
-def _with_log_probabilities(subtree: pa.Table, depth: int, trunk: list[_Level]) -> pa.Table:
-    total = np.zeros(len(subtree))
+def _with_log_probabilities(bunch: pa.Table, depth: int, trunk: list[_Level]) -> pa.Table:
+    total = np.zeros(len(bunch))
     for position in range(8):
-        keys, bits, levels = _weigh(subtree, depth, position)
+        keys, bits, levels = _weigh(bunch, depth, position)
         probability = 0.5
         for level in levels + trunk:
             probability, keys = level.mix(keys, bits, probability), keys >> 8
         total += np.log10(probability)
-    return subtree.select(["token", "count"]).append_column("value", pa.array(total))
+    return bunch.select(["token", "count"]).append_column("value", pa.array(total))
 
 
 def _gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     """Add to (token, count) the log10 probability of each gram's byte in its context."""
     nearest = F.shiftright("token", 8 * (depth - _TRUNK_LEVELS)) % (1 << 8 * _TRUNK_LEVELS)
-    subtrees = counts.withColumn("subtree", nearest).groupBy("subtree")
+    bunches = max(counts.count() // _BUNCH_GRAMS, 4 * parallelism(counts.sparkSession))
+    subtrees = counts.withColumn("bunch", F.pmod(F.xxhash64(nearest), bunches)).groupBy("bunch")
     roots = subtrees.applyInArrow(
-        lambda subtree: _subtree_roots(subtree, depth),
+        lambda bunch: _subtree_roots(bunch, depth),
         "keys bigint, zeros double, ones double, below double",
     )
     totals = roots.groupBy("keys").agg(
@@ -138,7 +141,7 @@ def _gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     shallow = _Level.of(*[column.to_numpy() for column in totals.toArrow().columns])
     trunk = [shallow, shallow.parents()]
     return subtrees.applyInArrow(
-        lambda subtree: _with_log_probabilities(subtree, depth, trunk),
+        lambda bunch: _with_log_probabilities(bunch, depth, trunk),
         "token bigint, count bigint, value double",
     )
 
@@ -147,12 +150,15 @@ def context_tree_scores(docs: DataFrame, train: Column, depth: int = DEPTH) -> D
     """Score every text by a model of up to ``depth`` context bytes, fitted where ``train`` holds.
 
     A text is its UTF-8 bytes, with A to Z lower-cased, and an end mark. The model stays fixed
-    while it scores, so a score does not depend on the order of the rows. One task holds the grams
-    of one subtree, at most 256 ** (depth - 1) however often they occur.
+    while it scores, so a score does not depend on the order of the rows. A task holds whole
+    subtrees, each of at most 256 ** (depth - 1) grams, however often these occur.
 
     Returns (doc_id, text_hash, n_bytes, score, bits_per_byte): the log10 probability, and the code
     length per byte with the end mark counted as one. An empty text is just the end mark. Without
     training rows every byte costs eight bits.
+
+    A null text is empty, a null id is kept, and each of several equal rows gets its result. Other
+    columns are not read, and an empty table gives no rows.
     """
     if not _TRUNK_LEVELS <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {_TRUNK_LEVELS} to {MAX_DEPTH}")
