@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reviewrec.llm import ragged, shards, suffix_arrays
@@ -65,35 +65,18 @@ class _PiecedShard:
         # A minimum is a small number; scrambled again, it is as good as any other hash.
         self.anchors = scramble(np.concatenate(anchors)[filled])
 
-    def _texts(self, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
-        sizes = counts + self._length - 1
+    def candidates(self, shared: np.ndarray) -> shards.Candidates:
+        starts, sizes = self._starts[shared], self._counts[shared] + self._length - 1
         parts = [
             self._data[ragged.ranges(starts[some], sizes[some])]
             for some in ragged.slices_by_size(sizes, SUFFIX_SHARD_BYTES)
         ]
-        return ragged.to_binary(np.concatenate([self._data[:0], *parts]), ragged.bounds_of(sizes))
-
-    def candidates(self, shared: np.ndarray, buckets: int) -> tuple[pa.Table, shards.Spans]:
-        starts, counts, ids = self._starts[shared], self._counts[shared], self._ids[shared]
-        texts = self._texts(starts, counts)
-        # Of the copies of a piece, only the first leaves the shard.
-        settled = ragged.least_of_kind(ragged.dense_codes(texts), ids) < ids
-        asked = shards.pack(
-            "bucket",
-            self.anchors[shared][~settled] % buckets,
-            ids=ids[~settled],
-            places=starts[~settled].astype(np.int32),
-            counts=counts[~settled].astype(np.int32),
-            pieces=np.flatnonzero(~settled),
-        )
-        compress = zstandard.ZstdCompressor(level=1).compress
-        packed = [compress(ragged.from_binary(texts.take(p.values))[0]) for p in asked["pieces"]]
-        asked = asked.drop_columns("pieces").append_column("pieces", pa.array(packed, pa.binary()))
-        return asked, (starts[settled], starts[settled] + counts[settled] + self._length - 1)
+        pieces = ragged.to_binary(np.concatenate([self._data[:0], *parts]), ragged.bounds_of(sizes))
+        return shards.Candidates(self.anchors[shared], pieces, self._ids[shared], starts, sizes)
 
 
 class _SuffixSearch:
-    candidate_columns = "ids array<bigint>, places array<int>, counts array<int>, pieces binary"
+    content_type = pa.binary()
     result_columns = (
         f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {shards.SPANS}, kept binary"
     )
@@ -104,32 +87,36 @@ class _SuffixSearch:
     def view(self, shard: pa.Table) -> _PiecedShard:
         return _PiecedShard(shard, self._length)
 
-    def compare(self, bucket: pa.Table) -> tuple[np.ndarray, shards.Spans]:
-        ids, counts = shards.unpack(bucket, "ids"), shards.unpack(bucket, "counts")
-        sizes = counts + self._length - 1
-        text = b"".join(map(zstandard.ZstdDecompressor().decompress, bucket["pieces"].to_pylist()))
-        pieces = ragged.to_binary(np.frombuffer(text, np.uint8), ragged.bounds_of(sizes))
-
-        # In order of id, a string's first occurrence is merged no later than any of its repeats.
+    def _first_ids(self, pieces: pa.Array, ids: np.ndarray) -> np.ndarray:
+        """For every string of ``pieces`` that are in order of id, the first id that has it."""
+        merged, found = suffix_arrays.MergedSuffixes(self._length), [ids[:0]]
+        sizes = pc.binary_length(pieces).to_numpy()
+        for some in ragged.slices_by_size(sizes, self._suffix_shard_bytes):
+            data, bounds = ragged.from_binary(pieces[some])
+            own_ids = np.repeat(ids[some], sizes[some] - self._length + 1)
+            found.append(merged.add(data, ragged.window_starts(bounds, self._length), own_ids))
+        return np.concatenate(found)
+
+    def compare(self, pieces: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         by_id = np.argsort(ids, kind="stable")
-        merged, verdicts = suffix_arrays.MergedSuffixes(self._length), [np.zeros(0, bool)]
-        for some in ragged.slices_by_size(sizes[by_id], self._suffix_shard_bytes):
-            members = by_id[some]
-            data, bounds = ragged.from_binary(pieces.take(members))
-            own_ids = np.repeat(ids[members], counts[members])
-            first_ids = merged.add(data, ragged.window_starts(bounds, self._length), own_ids)
-            verdicts.append(first_ids < own_ids)
-
-        later, bounds = np.flatnonzero(np.concatenate(verdicts)), ragged.bounds_of(counts[by_id])
+        pieces, ids = pieces.take(by_id), ids[by_id]
+        counts = pc.binary_length(pieces).to_numpy() - self._length + 1
+
+        # Copies of a piece share their place in the suffix arrays.
+        kinds = ragged.dense_codes(pieces)
+        originals = np.unique(kinds, return_index=True)[1]
+        first_ids = self._first_ids(pieces.take(originals), ids[originals])
+        strings = ragged.ranges(ragged.bounds_of(counts[originals])[kinds], counts)
+        later = np.flatnonzero(first_ids[strings] < np.repeat(ids, counts))
+
+        bounds = ragged.bounds_of(counts)
         first, past = ragged.merge_spans(later, later + 1, bounds)
         owners = ragged.owners_of(first, bounds)
-        starts = shards.unpack(bucket, "places")[by_id[owners]] + first - bounds[owners]
-        ends = starts + past - first + self._length - 1
-        return shards.senders(bucket, "ids")[by_id[owners]], (starts, ends)
+        return by_id[owners], first - bounds[owners], past - first + self._length - 1
 
-    def remove(self, shard: pa.Table, repeats: shards.Spans) -> pa.Table:
+    def remove(self, shard: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         data, bounds = ragged.from_binary(shard["text"])
-        starts, ends = ragged.merge_spans(*repeats, bounds)
+        starts, ends = ragged.merge_spans(starts, ends, bounds)
         return pa.table(
             {
                 "doc_id": shard["doc_id"],
@@ -156,6 +143,9 @@ def remove_repeated_bytes(
     as half-open byte offsets, and ``kept`` is the rest. It is binary, since a cut may fall inside
     a character. A text of fewer than ``length`` bytes is left as it is. Rows that tie in id, or
     have none, take nothing from one another.
+
+    A null text is empty, a null id is kept, and each of several equal rows gets its result. Other
+    columns are not read, and an empty table gives no rows.
     """
     if not 1 <= length <= suffix_arrays.MAX_BYTES - _BLOCK:
         raise ValueError(f"length must be from 1 to {suffix_arrays.MAX_BYTES - _BLOCK}")

@@ -32,10 +32,7 @@ DIFFERENCE_COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
-
-def _window_kinds(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Dense codes of 128-bit fingerprints."""
-    return ragged.dense_codes(ragged.dense_codes(high) << 32 | ragged.dense_codes(low))
+_FINGERPRINT = pa.binary(16)
 
 
 class _AnchoredShard:
@@ -60,31 +57,20 @@ class _AnchoredShard:
         starts, ends = ragged.merge_spans(first[fits], last[fits] + 1, self._bounds)
         return ragged.ranges(starts, ends - starts)
 
-    def candidates(self, shared: np.ndarray, buckets: int) -> tuple[pa.Table, shards.Spans]:
+    def candidates(self, shared: np.ndarray) -> shards.Candidates:
         starts = self._extend(self._starts[shared])
         rows = ragged.owners_of(starts, self._bounds)
-        ids = self._ids[rows]
-        high, low = (
-            window_hashes(half, starts, range(self._window)).view(np.int64) for half in self._halves
-        )
-        kinds = _window_kinds(high, low)
-        settled = ragged.least_of_kind(kinds, ids) < ids
-        settled |= ragged.least_of_kind(ragged.dense_codes(kinds << 32 | rows), starts) < starts
-        asked = shards.pack(
-            "bucket",
-            high[~settled] % buckets,
-            high=high[~settled],
-            low=low[~settled],
-            ids=ids[~settled],
-            places=starts[~settled].astype(np.int32),
-        )
-        return asked, (starts[settled], starts[settled] + self._window)
+        halves = [window_hashes(half, starts, range(self._window)) for half in self._halves]
+        buffers = [None, pa.py_buffer(np.column_stack(halves).ravel())]
+        fingerprints = pa.Array.from_buffers(_FINGERPRINT, len(starts), buffers)
+        within_text = ragged.dense_codes(ragged.dense_codes(fingerprints) << 32 | rows)
+        settled = ragged.least_of_kind(within_text, starts) < starts
+        lengths = np.full(len(starts), self._window)
+        return shards.Candidates(halves[0], fingerprints, self._ids[rows], starts, lengths, settled)
 
 
 class _PassageSearch:
-    candidate_columns = (
-        "high array<bigint>, low array<bigint>, ids array<bigint>, places array<int>"
-    )
+    content_type = _FINGERPRINT
     result_columns = (
         f"doc_id bigint, n_words bigint, n_removed bigint, spans {shards.SPANS}, text string"
     )
@@ -97,18 +83,15 @@ class _PassageSearch:
     def view(self, shard: pa.Table) -> _AnchoredShard:
         return _AnchoredShard(shard, self._window, self._period)
 
-    def compare(self, bucket: pa.Table) -> tuple[np.ndarray, shards.Spans]:
-        kinds = _window_kinds(shards.unpack(bucket, "high"), shards.unpack(bucket, "low"))
-        ids = shards.unpack(bucket, "ids")
-        later = ragged.least_of_kind(kinds, ids) < ids
-        starts = shards.unpack(bucket, "places")[later]
-        return shards.senders(bucket, "ids")[later], (starts, starts + self._window)
+    def compare(self, fingerprints: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        later = np.flatnonzero(ragged.least_of_kind(ragged.dense_codes(fingerprints), ids) < ids)
+        return later, np.zeros_like(later), np.full(len(later), self._window)
 
-    def remove(self, shard: pa.Table, repeats: shards.Spans) -> pa.Table:
+    def remove(self, shard: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         data, byte_bounds = ragged.from_binary(shard["text"])
         word_starts, word_ends = word_edges(data, byte_bounds)
         bounds = np.searchsorted(word_starts, byte_bounds)
-        starts, ends = ragged.merge_spans(*repeats, bounds)
+        starts, ends = ragged.merge_spans(starts, ends, bounds)
         kept = shards.cut_out(data, byte_bounds, word_starts[starts], word_ends[ends - 1])
         return pa.table(
             {
@@ -133,6 +116,9 @@ def remove_repeated_passages(
     half-open word positions, and ``text`` is what is left, with its own spacing and line breaks.
     A text of fewer than ``window`` words is left as it is. Of rows that tie in id, or have
     none, neither is earlier than the other.
+
+    A null text is empty, a null id is kept, and each of several equal rows gets its result. Other
+    columns are not read, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -1,15 +1,20 @@
 """Finding repeats across a corpus while shuffling its texts only once.
 
-Documents are dealt into shards of a few megabytes. Shards never meet one another. They send
-keys to buckets, chosen by the key's hash, and get answers back by a cogroup. Every pass reads the
-same shuffle of the texts, and a row between passes holds all that one shard has for one bucket.
-A shard sends each key once, so a passage in a third of all documents loads no bucket unduly.
+Documents are dealt into shards of a few megabytes, and every pass reads that one shuffle again.
+Shards never meet one another. They send records to buckets, chosen by a hash, and get answers:
+
+1. Each shard sends its anchors, and learns which of them occur anywhere else.
+2. It sends the stretches of text around those as candidates, and learns which are repeats.
+3. It cuts the repeats out.
+
+Of equal records, only one leaves a shard or any stop on the way. So a passage in a third of all
+documents loads no bucket unduly.
 """
 
 from __future__ import annotations
 
 import math
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -17,67 +22,58 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrec.llm import ragged
+from reviewrec.llm import parcels, ragged
 from reviewrec.llm.documents import doc_id, total_bytes, whole_text
 from reviewrec.runtime import parallelism
 
 SHARD_BYTES = 4 << 20
-SHARDS_PER_ANCHOR_BUCKET = 4
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
-# The starts and ends of half-open stretches, counted from the start of a shard.
-Spans = tuple[np.ndarray, np.ndarray]
+_INT = pa.int32()
+_ANCHOR = pa.schema(
+    {"to": _INT, "shard": _INT, "bucket": _INT, "key": pa.uint32(), "shared": pa.bool_()}
+)
+_REPEAT = pa.schema({"to": _INT, "start": _INT, "length": _INT})
+
+
+class Candidates(NamedTuple):
+    """Stretches of a shard that may be repeats. Those that can match have equal ``hashes``.
+
+    One is a repeat for certain if it is ``settled``, or if a smaller id has the same ``content``.
+    """
+
+    hashes: np.ndarray
+    content: pa.Array
+    ids: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    settled: np.ndarray | None = None
 
 
 class ShardView(Protocol):
-    """One shard as a `RepeatSearch` sees it."""
+    """One shard as a `RepeatSearch` sees it. Any two matching stretches share an anchor."""
 
     anchors: np.ndarray
-    """Hashes, chosen so that any two equal stretches of text have one in common."""
 
-    def candidates(self, shared: np.ndarray, buckets: int) -> tuple[pa.Table, Spans]:
-        """From the anchors that recur: rows for the buckets, and repeats that need no asking."""
+    def candidates(self, shared: np.ndarray) -> Candidates:
+        """The stretches around the anchors that recur."""
 
 
 class RepeatSearch(Protocol):
     """The steps of one way of finding repeats, which `remove_repeats` runs over a corpus."""
 
-    candidate_columns: str
+    content_type: pa.DataType
     result_columns: str
 
     def view(self, shard: pa.Table) -> ShardView: ...
 
-    def compare(self, bucket: pa.Table) -> tuple[np.ndarray, Spans]:
-        """The repeats among a bucket's candidates, each with the number of its shard."""
+    def compare(self, content: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The repeats in a bucket: (the candidate's number, offset within it, length)."""
 
-    def remove(self, shard: pa.Table, repeats: Spans) -> pa.Table:
+    def remove(self, shard: pa.Table, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         """The result rows of a shard, given all its repeats in any order."""
 
 
-def pack(by: str, targets: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per distinct target, with the list of its values from each column, in order."""
-    order = np.argsort(targets, kind="stable")
-    firsts = np.flatnonzero(ragged.opens_run(targets[order]))
-    bounds = np.append(firsts, len(order))
-    lists = {name: ragged.to_lists(values[order], bounds) for name, values in columns.items()}
-    return pa.table({by: targets[order[firsts]].astype(np.int32), **lists})
-
-
-def unpack(rows: pa.Table, column: str) -> np.ndarray:
-    """The values of all the lists in a column that `pack` made."""
-    return pc.list_flatten(rows[column]).to_numpy()
-
-
-def senders(rows: pa.Table, column: str, sender: str = "shard") -> np.ndarray:
-    """For each value of `unpack`, the ``sender`` of its row."""
-    return np.repeat(rows[sender].to_numpy(), pc.list_value_length(rows[column]).to_numpy())
-
-
-def _signed(rows: pa.Table, sender: str, group: pa.Table) -> pa.Table:
-    """``rows`` with the column ``sender``, which names the group that made them."""
-    return rows.append_column(sender, pa.repeat(group[sender][0], len(rows)))
-
-
 def precedence(shard: pa.Table) -> np.ndarray:
     """Each document's id, with a null as the largest."""
     return shard["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -103,73 +99,116 @@ def _in_order(shard: pa.Table) -> pa.Table:
     return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
-def _short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket number above 32 bits of the hash. A chance match only adds a candidate."""
-    return ((hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
-
+def _from_shard(shard: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    records = pa.table(columns)
+    return records.append_column("shard", pa.repeat(shard["group"][0], len(records)))
 
-def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
 
+def _with(records: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    return pa.table(dict(zip(records.column_names, records.columns)) | columns)
 
-def _repeated(values: np.ndarray) -> np.ndarray:
-    distinct, counts = ragged.value_counts(values)
-    return distinct[counts > 1]
 
-
-def _keys_of_several_shards(bucket: pa.Table) -> pa.Table:
-    keys = unpack(bucket, "keys")
-    shared = _is_among(keys, _repeated(keys))
-    replies = pack("shard", senders(bucket, "keys")[shared], keys=keys[shared])
-    return _signed(replies, "bucket", bucket)
+def _short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket number above 32 bits of the hash. A chance match only adds a candidate."""
+    return ((hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
 
-def _span_mail(shards: np.ndarray, spans: Spans) -> pa.Table:
-    starts, ends = (edge.astype(np.int32) for edge in spans)
-    return pack("shard", shards, starts=starts, lengths=ends - starts)
+def _keys_of(anchors: pa.Table) -> np.ndarray:
+    return anchors["bucket"].to_numpy().astype(np.int64) << 32 | anchors["key"].to_numpy()
+
+
+def _mark_shared(anchors: pa.Table) -> pa.Table:
+    """Flag the anchors that meet an equal one here. Only the lowest shard's travels on."""
+    kinds, senders = ragged.dense_codes(_keys_of(anchors)), anchors["shard"].to_numpy()
+    shared = anchors["shared"].to_numpy() | (np.bincount(kinds)[kinds] > 1)
+    staying = ragged.least_of_kind(kinds, senders.astype(np.int64)) < senders
+    return _with(anchors, shared=shared, to=pc.if_else(staying, None, anchors["to"]))
+
+
+def _settle_copies(candidates: pa.Table) -> pa.Table:
+    """A candidate whose content a smaller id has too is a repeat. It stays, without content."""
+    ids, content = candidates["id"].to_numpy(), candidates["content"].combine_chunks()
+    settled = candidates["to"].is_null().to_numpy()
+    kinds = ragged.dense_codes(content.filter(~settled))
+    settled[~settled] = ragged.least_of_kind(kinds, ids[~settled]) < ids[~settled]
+    kept = pa.array(np.arange(len(ids)), mask=settled)
+    return _with(candidates, to=candidates["to"].take(kept), content=content.take(kept))
+
+
+class _Passes:
+    """What the tasks of `remove_repeats` do, in order, for ``count`` shards and as many buckets."""
+
+    def __init__(self, search: RepeatSearch, count: int):
+        self._search, self._count = search, count
+        further = {"shard": _INT, "id": pa.int64(), "content": search.content_type}
+        self.anchors = parcels.Route(_ANCHOR, count)
+        self.candidates = parcels.Route(pa.schema([*_REPEAT, *further.items()]), count)
+        self.repeats = parcels.Route(_REPEAT, count)
+
+    def send_anchors(self, shard: pa.Table) -> pa.Table:
+        hashes = self._search.view(_in_order(shard)).anchors
+        keys, _ = ragged.value_counts(_short_keys(hashes, self._count))
+        bucket, key = np.divmod(keys, 1 << 32)
+        shared = np.zeros(len(keys), bool)
+        records = _from_shard(shard, to=bucket, bucket=bucket, key=key, shared=shared)
+        return self.anchors.pack(records, shard)
+
+    def answer_anchors(self, bucket: pa.Table) -> pa.Table:
+        anchors = _mark_shared(self.anchors.unpack(bucket))
+        shared = anchors.filter(anchors["shared"])
+        return self.anchors.pack(_with(shared, to=shared["shard"]), bucket)
+
+    def send_candidates(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
+        view = self._search.view(_in_order(shard))
+        keys = _short_keys(view.anchors, self._count)
+        distinct, counts = ragged.value_counts(keys)
+        recurring = np.append(distinct[counts > 1], _keys_of(self.anchors.unpack(answers)))
+        found = view.candidates(pc.is_in(keys, pa.array(recurring)).to_numpy(zero_copy_only=False))
+        records = _from_shard(
+            shard,
+            to=pa.array(found.hashes % self._count, mask=found.settled),
+            content=found.content,
+            id=found.ids,
+            start=found.starts,
+            length=found.lengths,
+        )
+        return self.candidates.pack(_settle_copies(records), shard)
+
+    def answer_candidates(self, bucket: pa.Table) -> pa.Table:
+        records = self.candidates.unpack(bucket)
+        settled, asked = records.filter(records["to"].is_null()), records.drop_null()
+        content, ids = asked["content"].combine_chunks(), asked["id"].to_numpy()
+        numbers, offsets, lengths = self._search.compare(content, ids)
+        found = asked.take(numbers)
+        found = _with(found, start=found["start"].to_numpy() + offsets, length=lengths)
+        repeats = pa.concat_tables([settled, found.cast(settled.schema)])
+        return self.repeats.pack(_with(repeats, to=repeats["shard"]), bucket)
+
+    def cut(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
+        repeats = self.repeats.unpack(answers)
+        starts = repeats["start"].to_numpy().astype(np.int64)
+        return self._search.remove(_in_order(shard), starts, starts + repeats["length"].to_numpy())
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch, shard_bytes: int) -> DataFrame:
-    """Run ``search``: find the anchors that recur, compare the text around them, and cut."""
+    """The result rows of ``search`` for all of ``docs``."""
     count = max(math.ceil(total_bytes(docs) / shard_bytes), 2 * parallelism(docs.sparkSession))
-    anchor_buckets = math.ceil(count / SHARDS_PER_ANCHOR_BUCKET)
-
-    def list_anchors(shard: pa.Table) -> pa.Table:
-        anchors = search.view(_in_order(shard)).anchors
-        keys, _ = ragged.value_counts(_short_keys(anchors, anchor_buckets))
-        return _signed(pack("bucket", keys >> 32, keys=keys.astype(np.int32)), "shard", shard)
-
-    def list_candidates(shard: pa.Table, mail: pa.Table) -> pa.Table:
-        view = search.view(_in_order(shard))
-        keys = _short_keys(view.anchors, anchor_buckets)
-        elsewhere = senders(mail, "keys", "bucket").astype(np.int64) << 32
-        elsewhere |= unpack(mail, "keys").view(np.uint32)
-        shared = _is_among(keys, np.concatenate([elsewhere, _repeated(keys)]))
-        asked, settled = view.candidates(shared, count)
-        # What is settled rides through the next shuffle, in the bucket of the shard's own number.
-        own = _span_mail(np.full(len(settled[0]), shard["shard"][0].as_py()), settled)
-        rows = [_signed(asked, "shard", shard), own.append_column("bucket", own["shard"])]
-        return pa.concat_tables(rows, promote_options="default")
-
-    def compare(bucket: pa.Table) -> pa.Table:
-        asked = bucket["starts"].is_null()
-        found = _span_mail(*search.compare(bucket.filter(asked)))
-        settled = bucket.filter(pc.invert(asked)).select(found.column_names)
-        return pa.concat_tables([found, settled.cast(found.schema)])
-
-    def remove(shard: pa.Table, mail: pa.Table) -> pa.Table:
-        starts = unpack(mail, "starts").astype(np.int64)
-        return search.remove(_in_order(shard), (starts, starts + unpack(mail, "lengths")))
-
     # Copies have other ids, so even the largest group of them spreads evenly.
     number = F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")
-    shards = docs.select(doc_id(), whole_text()).withColumn("shard", number).groupBy("shard")
-    keys = "bucket int, shard int, keys array<int>"
-    spans = "shard int, starts array<int>, lengths array<int>"
-    anchors = shards.applyInArrow(list_anchors, keys)
-    shared = anchors.groupBy("bucket").applyInArrow(_keys_of_several_shards, keys)
-    candidates = shards.cogroup(shared.groupBy("shard")).applyInArrow(
-        list_candidates, f"bucket int, {search.candidate_columns}, {spans}"
+    shards = docs.select(doc_id(), whole_text()).withColumn("group", number).groupBy("group")
+
+    # Spark counts a function's parameters, and would count a method's self among them.
+    passes, packed = _Passes(search, count), parcels.COLUMNS
+    anchors = shards.applyInArrow(lambda rows: passes.send_anchors(rows), packed)
+    shared = passes.anchors.deliver(anchors, _mark_shared).applyInArrow(
+        lambda rows: passes.answer_anchors(rows), packed
+    )
+    candidates = shards.cogroup(passes.anchors.deliver(shared)).applyInArrow(
+        lambda rows, answers: passes.send_candidates(rows, answers), packed
+    )
+    repeats = passes.candidates.deliver(candidates, _settle_copies).applyInArrow(
+        lambda rows: passes.answer_candidates(rows), packed
+    )
+    return shards.cogroup(passes.repeats.deliver(repeats)).applyInArrow(
+        lambda rows, answers: passes.cut(rows, answers), search.result_columns
     )
-    repeats = candidates.groupBy("bucket").applyInArrow(compare, spans)
-    return shards.cogroup(repeats.groupBy("shard")).applyInArrow(remove, search.result_columns)

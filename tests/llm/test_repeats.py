@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reviewrec.llm import jobs, jobs_sql
+from reviewrec.llm import jobs, jobs_sql, parcels
 from reviewrec.llm.repeated_bytes import remove_repeated_bytes
 from reviewrec.llm.repeated_passages import DIFFERENCE_COVERS, remove_repeated_passages
 from reviewrec.llm.suffix_arrays import common_prefixes, suffix_array
@@ -78,8 +78,9 @@ def test_passages_match_their_sql(spark, medium_dir):
     assert_same_table(jobs.cut_repeated_passages(spark, medium_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("window", [1, 5, 14, 20, 50])
-def test_passages_at_every_offset(spark, window):
+@pytest.mark.parametrize("window, fan_out", [(1, 99), (5, 5), (14, 99), (20, 3), (50, 99)])
+def test_passages_at_every_offset(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     docs = patchwork(window, ["a ", "b\n", "é  "])
     found = remove_repeated_passages(corpus.frame(spark, docs), window).toArrow().to_pylist()
     assert_same_rows(
@@ -108,13 +109,14 @@ def test_bytes_match_brute_force(spark, corpus_dir):
     assert_same_rows(jobs.cut_repeated_bytes(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("length", [1, 9, 21, 50])
-def test_bytes_at_every_offset_across_many_suffix_shards(spark, length):
+@pytest.mark.parametrize("length, fan_out", [(1, 99), (9, 5), (21, 99), (50, 3)])
+def test_bytes_at_every_offset_across_many_suffix_shards(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     docs = patchwork(length, ["a", "b", "é", "\x00", " "])
     found = remove_repeated_bytes(corpus.frame(spark, docs), length, suffix_shard_bytes=200)
     assert_same_rows(
         found.select("doc_id", "spans", "kept"),
-        [(d.doc_id, spans_of(flags), bytes(kept)) for d, flags, kept in without_bytes(docs, length)],
+        [(d.doc_id, spans_of(f), bytes(kept)) for d, f, kept in without_bytes(docs, length)],
     )
 
 
