@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewrec import folders
@@ -41,6 +41,7 @@ TEXT_BYTES_PER_FILE = 64 << 20
 
 _CHUNK_BYTES = 2 << 20
 _CHUNK_TOKENS = 1 << 20
+_PARTS_PER_RUN = 1024
 _INDEX_SCHEMA = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
 _MANIFEST_COLUMNS = (
     "part bigint, name string, n_documents bigint, n_tokens bigint, batch_offsets array<bigint>"
@@ -177,9 +178,9 @@ def write_token_files(
     tokenizer that drops white space and parts letters from punctuation: the ids are the same, but
     each distinct word is encoded only once. Ids take 16 bits if they all fit, and 32 otherwise.
 
-    An empty text is just the end id. Every row is a document, repeated or not; rows that tie in
-    id follow the CRC-32 of their texts, and rows without an id come last. An empty table gives an
-    empty manifest.
+    A null or empty text is just the end id. Every row is a document, repeated or not; rows that
+    tie in id follow the CRC-32 of their texts, and rows without an id come last. Other columns are
+    not read, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     folder = folders.qualified(spark, folder)
@@ -211,7 +212,7 @@ def write_token_files(
             for chunk in itertools.chain([first], chunks):
                 ids, bounds = encode(chunk["text"])
                 sequences.add(ids, bounds)
-                index.write_batch(pa.record_batch([chunk["doc_id"], np.diff(bounds)], _INDEX_SCHEMA))
+                index.write(pa.record_batch([chunk["doc_id"], np.diff(bounds)], _INDEX_SCHEMA))
                 entry["n_documents"] += len(chunk)
                 entry["n_tokens"] += len(ids)
             sequences.close()
@@ -231,9 +232,17 @@ def write_token_files(
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: its ``path`` without the ending, its sizes, and the ids before it."""
     manifest = spark.read.schema(_MANIFEST_COLUMNS).parquet(f"{folder}/manifest")
-    before = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
+    manifest = manifest.withColumn("run", F.expr(f"part div {_PARTS_PER_RUN}"))
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("n_tokens").over(window) - F.col("n_tokens")
+
+    # The running total is taken within runs of files and then over the runs, never over all files.
+    runs = manifest.groupBy("run").agg(F.sum("n_tokens").alias("n_tokens"))
+    runs = runs.select("run", before(Window.orderBy("run")).alias("start"))
+    start = F.col("start") + before(Window.partitionBy("run").orderBy("part"))
     path = F.concat(F.lit(f"{folders.qualified(spark, folder)}/"), "name")
-    return manifest.withColumns({"path": path, "start": before})
+    return manifest.join(runs, "run").withColumns({"path": path, "start": start}).drop("run")
 
 
 def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
