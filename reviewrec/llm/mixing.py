@@ -36,8 +36,8 @@ def _unit() -> Column:
 
 
 def _join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``table``, which has one row per key, where a null equals a null."""
-    table = lookup(table.withColumnsRenamed({key: f"other_{key}" for key in keys}))
+    """A join in which a null key equals a null key."""
+    table = table.withColumnsRenamed({key: f"other_{key}" for key in keys})
     same = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
     return rows.join(table, same, how).drop(*[f"other_{key}" for key in keys])
 
@@ -93,7 +93,8 @@ def _play_blocks(fractions: DataFrame, seed: int, level: int) -> DataFrame:
     member = F.struct("room", "unit", "words", draw.alias("draw"))
     # Long documents go first, so that the fraction that stays open tends to be a short one's.
     members = F.sort_array(F.collect_list(member), asc=False).alias("members")
-    start = F.struct(F.col("members")[0].alias("open"), F.array().cast("array<bigint>").alias("won"))
+    nobody = F.array().cast("array<bigint>")
+    start = F.struct(F.col("members")[0].alias("open"), nobody.alias("won"))
     outcome = F.aggregate(F.slice("members", 2, F.size("members")), start, _pivot)
     return (
         fractions.groupBy("source", "block")
@@ -133,6 +134,9 @@ def plan_mix(
     Returns (doc_id, source, unit, size, source_size, target, copies), with sizes in words. Null
     is a source like any other, and one without a weight has weight 0. A text without words gets no
     copy. Rows that are equal in id, text and source are rounded together and get equal copies.
+
+    A null text is empty, a null id is kept, and each of several equal rows gets its result. Other
+    columns are not read, and an empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -150,7 +154,7 @@ def plan_mix(
     sources = sources.withColumn("target", _target(sources, share * found["words"], max_copies))
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = _join_on(rows, sources, ["source"], "inner").withColumn("rate", rate)
+    rated = _join_on(rows, lookup(sources), ["source"], "inner").withColumn("rate", rate)
     block = F.pmod(F.xxhash64("unit", F.lit(seed)), "blocks").alias("block")
     fractions = (
         rated.where("rate % 1 > 0")
