@@ -18,7 +18,10 @@ ROW_BYTES = 128
 
 def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes; a longer text makes a run of its own."""
-    return ragged.slices_by_size(pc.binary_length(texts).to_numpy() + ROW_BYTES, size)
+    yield from ragged.slices_by_size(pc.binary_length(texts).to_numpy() + ROW_BYTES, size)
+    # Workers live on from stage to stage, and each allocator would keep its own high-water mark.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def in_chunks(

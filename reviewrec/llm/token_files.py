@@ -188,12 +188,15 @@ def write_token_files(
     if word_wise:
         _check_word_wise(vocabulary)
     id_type = np.dtype(np.uint16 if max(vocabulary.size - 1, end_id) < 1 << 16 else np.uint32)
+    # A worker keeps a broadcast from task to task, and with it the vocabulary that it has loaded.
+    per_worker = spark.sparkContext.broadcast({})
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        loaded = per_worker.value.setdefault("vocabulary", vocabulary)
         if word_wise:
-            ids, bounds = vocabulary.encode_words(_words_and_stops(texts))
+            ids, bounds = loaded.encode_words(_words_and_stops(texts))
         else:
-            ids, bounds = vocabulary.encode_texts(texts)
+            ids, bounds = loaded.encode_texts(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

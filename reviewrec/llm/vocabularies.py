@@ -50,7 +50,7 @@ def _flattened(lists: Sequence[Sequence[int]]) -> Encoded:
 
 
 class Vocabulary:
-    """A tokenizer that is loaded on first use, once per task, and remembers its words."""
+    """A tokenizer that is loaded on first use, and remembers its words."""
 
     def __init__(self, path: str | os.PathLike):
         self.name = Path(path).stem
@@ -94,25 +94,38 @@ class Vocabulary:
 class JsonVocabulary(Vocabulary):
     """A ``.json`` file of the tokenizers library. It never pads, truncates or adds tokens."""
 
-    def _load(self) -> tuple[tokenizers.Tokenizer, tokenizers.Tokenizer]:
-        plain, by_line = (tokenizers.Tokenizer.from_buffer(self._content) for _ in range(2))
-        for tokenizer in (plain, by_line):
-            tokenizer.no_padding()
-            tokenizer.no_truncation()
+    def __init__(self, path: str | os.PathLike):
+        super().__init__(path)
+        self._plain = None
+
+    def __getstate__(self) -> dict:
+        return {**super().__getstate__(), "_plain": None}
+
+    def _parsed(self) -> tokenizers.Tokenizer:
+        # A task has one core; the library's own threads would only add memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = tokenizers.Tokenizer.from_buffer(self._content)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+    def _load(self) -> tokenizers.Tokenizer:
+        by_line = self._parsed()
         by_line.add_tokens([tokenizers.AddedToken("\n", normalized=False)])
-        return plain, by_line
+        return by_line
 
     @property
     def size(self) -> int:
-        return self._tokenizer[0].get_vocab_size()
+        return self._parsed().get_vocab_size()
 
     def encode_texts(self, texts: pa.Array) -> Encoded:
-        encode = self._tokenizer[0].encode
+        self._plain = self._plain or self._parsed()
+        encode = self._plain.encode
         return _flattened([encode(t, add_special_tokens=False).ids for t in texts.to_pylist()])
 
     def _encode_each(self, words: list[str]) -> Encoded:
         """Many words go into one call, each followed by a line feed that is made a token."""
-        by_line = self._tokenizer[1]
+        by_line = self._tokenizer
         ids, _ = _flattened(
             [
                 by_line.encode_batch_fast(["\n".join(some) + "\n"], add_special_tokens=False)[0].ids
