@@ -65,7 +65,11 @@ def near_duplicate_groups(
     shingle. One without words has fingerprint 0, which links like any other.
 
     Returns (doc_id, text_hash, fingerprint, group, component_id). ``group`` is a fingerprint that
-    stands for the group. ``component_id`` is the group's smallest id, null if no member has one.
+    stands for the group, or null for a row without any copy. ``component_id`` is the smallest id
+    among the row and its copies, null if none has one.
+
+    A null text is empty, a null id is kept, and each of several equal rows gets its result. Other
+    columns are not read, and an empty table gives no rows.
     """
     rows = map_texts(
         docs.select(doc_id(), text_hash(), whole_text()),
@@ -73,16 +77,21 @@ def near_duplicate_groups(
         "fingerprint bigint",
     )
     rows, _ = spill(rows, "fingerprints")
-    distinct, _ = spill(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
+    firsts = rows.groupBy("fingerprint").agg(F.min("doc_id"), F.count("*"))
+    distinct, _ = spill(firsts.toDF("fingerprint", "first", "n"), "distinct")
     links = hamming_links(distinct.select("fingerprint"), max_distance)
     labels = connected_components(links, _TASK_EDGES).toDF("fingerprint", "label")
-    members = distinct.join(labels, "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("label", "fingerprint").alias("group")
+    members = (
+        distinct.join(labels, "fingerprint", "left")
+        .where("label IS NOT NULL OR n > 1")
+        .select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("group"))
     )
     members, _ = spill(members, "members")
-    smallest = members.groupBy("group").agg(F.min("first").alias("component_id"))
+    smallest = members.groupBy("group").agg(F.min("first").alias("smallest"))
     groups = members.drop("first").join(lookup(smallest), "group")
-    return rows.join(lookup(groups), "fingerprint").select(*rows.columns, "group", "component_id")
+    return rows.join(lookup(groups), "fingerprint", "left").select(
+        *rows.columns, "group", F.coalesce("smallest", "doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(
@@ -92,7 +101,7 @@ def drop_near_duplicates(
 
     A tie goes to the smaller hash of the text, and rows that are equal in both become one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).dropna(subset="group")
     entry = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     entries, _ = spill(groups.groupBy("group", entry.alias("entry")).count(), "entries")
     keepers = entries.groupBy("group").agg(F.min(F.struct("entry", "count")).alias("keeper"))

@@ -64,7 +64,8 @@ def test_links_along_chains_and_in_skewed_buckets(spark, distance, parts):
     pick = random.Random(distance)
     values = [pick.getrandbits(64) for _ in range(50)] + [pick.getrandbits(40) for _ in range(1500)]
     for _ in range(1500):
-        values.append(pick.choice(values[-200:]) ^ 1 << pick.randrange(64) ^ 1 << pick.randrange(64))
+        flips = 1 << pick.randrange(64) ^ 1 << pick.randrange(64)
+        values.append(pick.choice(values[-200:]) ^ flips)
     values = np.unique(np.array(values, np.uint64)).view(np.int64)
     assert_same_rows(links(spark, values, distance, parts), list(close_pairs(values, distance)))
 
