@@ -9,7 +9,7 @@ Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration" (2005).
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewrec.functions.expressions import let
 from reviewrec.llm import ragged
-from reviewrec.llm.documents import doc_id, map_texts, matching_rows, text_hash, valid_text
+from reviewrec.llm.documents import doc_id, matching_rows, text_hash, valid_text
 from reviewrec.llm.hashing import window_hashes, word_hashes
-from reviewrec.llm.texts import Tokens, split_words
+from reviewrec.llm.texts import Tokens, in_chunks, split_words
 from reviewrec.runtime import lookup, spill
 
 # The Bloom filter of the benchmark's seeds takes 32 MB at most, however large the benchmark is.
@@ -31,7 +32,8 @@ MAX_FILTER_BITS = 1 << 28
 _FILTER_BITS_PER_SEED = 128
 _FILTER_PROBES = 4
 _CHUNK_BYTES = 2 << 20
-_SEEDS = "seeds array<struct<seed: bigint, before: bigint, after: bigint, words: array<bigint>>>"
+_BATCH_SEEDS = 1 << 15
+_SEED_COLUMNS = "n_words bigint, seed bigint, before bigint, after bigint, words array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -76,32 +78,49 @@ def _plain_words(texts: pa.Array) -> Tokens:
     return Tokens(plain, words.codes, words.bounds).without_empty()
 
 
-def _seeds(
-    texts: pa.Array, design: SpacedSeeds, select: Callable[[np.ndarray], np.ndarray | slice]
-) -> list:
-    """Per text: its number of words, and the seeds that ``select`` picks, in their context."""
-    words = _plain_words(texts)
-    hashes = word_hashes(words.vocabulary)[0][words.codes]
-    found = []
-    for mask in design.masks:
-        starts = ragged.window_starts(words.bounds, len(mask))
-        seeds = window_hashes(hashes, starts, [at for at, bit in enumerate(mask) if bit == "1"])
-        chosen = select(seeds)
-        found.append((starts[chosen], seeds[chosen].view(np.int64)))
-    starts, seeds = map(np.concatenate, zip(*found))
-    order = np.argsort(starts, kind="stable")
-    starts, seeds = starts[order], seeds[order]
-
-    rows = ragged.owners_of(starts, words.bounds)
-    before, after = starts - words.bounds[rows], words.bounds[rows + 1] - starts
+def _in_context(
+    starts: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, design: SpacedSeeds
+) -> list[pa.Array]:
+    """For seeds at ``starts``: the text's words before and from there on, and those in reach."""
+    rows = ragged.owners_of(starts, bounds)
+    before, after = starts - bounds[rows], bounds[rows + 1] - starts
     steps = np.arange(-design.reach, design.window)
     around = hashes.view(np.int64).take(starts[:, None] + steps, mode="clip")
     around *= (steps >= -before[:, None]) & (steps < after[:, None])
-    around = ragged.to_lists(around.ravel(), len(steps) * np.arange(len(starts) + 1))
-    hits = pa.StructArray.from_arrays(
-        [seeds, before, after, around], ["seed", "before", "after", "words"]
-    )
-    return [np.diff(words.bounds), ragged.to_lists(hits, np.searchsorted(starts, words.bounds))]
+    lists = ragged.to_lists(around.ravel(), len(steps) * np.arange(len(starts) + 1))
+    return [pa.array(before), pa.array(after), lists]
+
+
+def _seeds(
+    rows: DataFrame, design: SpacedSeeds, select: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """In place of each ``text``: a row without a seed, and one per seed that ``select`` picks."""
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_SEED_COLUMNS)])
+    names = schema.names
+
+    def of_chunk(chunk: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+        words = _plain_words(chunk["text"])
+        hashes = word_hashes(words.vocabulary)[0][words.codes]
+        texts = chunk.drop_columns("text").append_column("n_words", np.diff(words.bounds))
+        absent = [pa.nulls(len(texts), kind) for kind in [pa.int64()] * 3 + [pa.list_(pa.int64())]]
+        yield [*texts.columns, *absent]
+        for mask in design.masks:
+            starts = ragged.window_starts(words.bounds, len(mask))
+            seeds = window_hashes(hashes, starts, [at for at, bit in enumerate(mask) if bit == "1"])
+            chosen = select(seeds)
+            for at in range(0, len(chosen), _BATCH_SEEDS):
+                some = chosen[at : at + _BATCH_SEEDS]
+                yield [
+                    *texts.take(ragged.owners_of(starts[some], words.bounds)).columns,
+                    pa.array(seeds[some].view(np.int64)),
+                    *_in_context(starts[some], hashes, words.bounds, design),
+                ]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, _CHUNK_BYTES):
+            yield from (pa.record_batch(columns, names=names) for columns in of_chunk(chunk))
+
+    return rows.mapInArrow(run, schema)
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
@@ -133,14 +152,10 @@ def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 
 def _benchmark_seeds(benchmark: DataFrame, design: SpacedSeeds) -> DataFrame:
     """One row per seed and surroundings, so wording that many items share is joined once."""
-    items = map_texts(
-        benchmark.select("item_id", valid_text()),
-        lambda texts: _seeds(texts, design, lambda seeds: slice(None)),
-        f"n_words bigint, {_SEEDS}",
-        chunk_bytes=1 << 17,
-    )
+    items = benchmark.select("item_id", valid_text())
     return (
-        items.select("item_id", "n_words", F.inline("seeds"))
+        _seeds(items, design, lambda seeds: np.arange(len(seeds)))
+        .where("seed IS NOT NULL")
         .groupBy(
             "seed",
             F.col("words").alias("item_words"),
@@ -184,18 +199,17 @@ def find_contamination(
 
     Returns (doc_id, text_hash, n_words, contaminated, n_matched_words, item_id): the words that
     overlaps cover, and the smallest id of an overlapping item.
+
+    A null text is empty, a null id is kept, and each of several equal rows gets its result. Other
+    columns are not read, and an empty table gives no rows.
     """
     items, _ = spill(_benchmark_seeds(benchmark, design), "benchmark-seeds")
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
-    rows = map_texts(
-        docs.select(doc_id(), text_hash(), valid_text()),
-        lambda texts: _seeds(texts, design, lambda seeds: _passing(seeds, bloom.value)),
-        f"n_words bigint, {_SEEDS}",
-        _CHUNK_BYTES,
-    )
-    rows, _ = spill(rows.withColumn("row", F.monotonically_increasing_id()), "seed-hits")
+    row = F.monotonically_increasing_id().alias("row")
+    rows = docs.select(row, doc_id(), text_hash(), valid_text())
+    rows, _ = spill(_seeds(rows, design, lambda seeds: _passing(seeds, bloom.value)), "seed-hits")
     windows = (
-        rows.select("row", F.inline("seeds"))
+        rows.where("seed IS NOT NULL")
         .join(lookup(items), "seed")
         .select("row", "item_id", "length", F.explode(_verified_starts(design)).alias("start"))
         .groupBy("row", "start")
@@ -207,7 +221,8 @@ def find_contamination(
         .groupBy("row")
         .agg(F.count_distinct("word").alias("matched"), F.min("item_id").alias("item_id"))
     )
-    return rows.join(overlaps, "row", "left").select(
+    judged = rows.where("seed IS NULL").join(overlaps, "row", "left")
+    return judged.select(
         "doc_id",
         "text_hash",
         "n_words",
