@@ -162,17 +162,17 @@ def fit_language_model(
 
     examples = _examples(labelled, max(1, sample_rows // len(languages)))
     sample = map_texts(examples, vectors, "columns array<int>, values array<float>").toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("lang", "rank", "excerpt")])
     rows = SparseRows(
         pc.list_flatten(sample["columns"]).to_numpy(),
         pc.list_flatten(sample["values"]).to_numpy(),
         ragged.bounds_of(pc.list_value_length(sample["columns"]).to_numpy()),
     )
     labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    aside = sample["rank"].to_numpy() % CALIBRATE_ON_EVERY == 0
-    training, calibration = rows.take(np.flatnonzero(~aside)), rows.take(np.flatnonzero(aside))
-    weights = trainer.fit(training, labels[~aside], (len(languages), _FEATURES))
-    temperature = fit_temperature(calibration.times(weights), labels[aside])
+    ranks = sample["rank"].to_numpy()
+    order = np.lexsort((sample["excerpt"].to_numpy(), ranks, labels))
+    aside = ranks[order] % CALIBRATE_ON_EVERY == 0
+    weights = trainer.fit(rows, labels, order[~aside], (len(languages), _FEATURES))
+    temperature = fit_temperature(rows.take(order[aside]).times(weights), labels[order[aside]])
     return LanguageModel(languages, folded, idf, weights, temperature)
 
 

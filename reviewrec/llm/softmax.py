@@ -54,11 +54,13 @@ class Ftrl:
         excess = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
         return -excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """Weights of ``shape``, classes by columns. The same rows give the same weights."""
+    def fit(
+        self, rows: SparseRows, labels: np.ndarray, chosen: np.ndarray, shape: tuple[int, int]
+    ) -> np.ndarray:
+        """Weights of ``shape``, classes by columns, fitted on the ``chosen`` rows."""
         pull, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
         random = np.random.default_rng(0)
-        order = np.concatenate([random.permutation(len(labels)) for _ in range(self.epochs)])
+        order = np.concatenate([random.permutation(chosen) for _ in range(self.epochs)])
         for at in range(0, len(order), self.batch_rows):
             members = order[at : at + self.batch_rows]
             batch = rows.take(members)

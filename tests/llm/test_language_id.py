@@ -19,7 +19,7 @@ def test_every_row_gets_a_language_or_none(spark, corpus_dir):
         [(d.doc_id, corpus.is_held_out(d, 4), any(map(str.isalpha, d.text or ""))) for d in docs],
     )
     assert {row.lang_pred for row in found} <= {"und", *(d.lang for d in docs if d.lang)}
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(0 <= r.score <= 1 and (r.score == 0) == (r.lang_pred == "und") for r in found)
 
 
 def test_held_out_accuracy_and_calibration(spark, medium_dir):
@@ -47,7 +47,8 @@ def test_held_out_rows_and_partitioning_leave_the_model_alone(spark):
 
 
 def test_a_small_sample_still_holds_a_rare_language(spark):
-    docs = [Doc(i, corpus.prose(i, 30)) for i in range(200)] + [Doc(0, corpus.prose(0, 90, "ru"), "ru")]
+    docs = [Doc(i, corpus.prose(i, 30)) for i in range(200)]
+    docs.append(Doc(0, corpus.prose(0, 90, "ru"), "ru"))
     model = language_id.fit_language_model(corpus.frame(spark, docs), sample_rows=6)
     fresh = corpus.frame(spark, [Doc(1, corpus.prose("new", 20, "ru")), Doc(2, "... 42")])
     assert_same_rows(fresh.select("doc_id", model.predict().lang), [(1, "ru"), (2, "und")])
@@ -65,7 +66,7 @@ def test_the_l1_penalty_zeroes_weights_of_noise():
     labels = random.integers(0, 3, 600)
     columns = np.column_stack([labels, random.integers(3, 200, 600)]).ravel()
     rows = SparseRows(columns, np.ones(1200), 2 * np.arange(601))
-    weights = Ftrl(l1=2.0).fit(rows, labels, (3, 200))
+    weights = Ftrl(l1=2.0).fit(rows, labels, np.arange(600), (3, 200))
     assert np.array_equal(rows.times(weights).argmax(axis=1), labels)
     assert not weights[:, 3:].any()
 
