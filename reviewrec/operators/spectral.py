@@ -55,7 +55,8 @@ class Goal:
 
     Passes end when the eigenvalues change by less than ``tolerance`` of their size: each of them,
     or only their sum if ``pooled``. With ``centre_over``, A has that many rows, those without
-    entries included, and its columns are centred.
+    entries included, and its columns are centred. ``skewed_columns`` says that a few columns,
+    rather than a few rows, carry most of A; it only decides where the search starts.
     """
 
     count: int
@@ -64,6 +65,7 @@ class Goal:
     pooled: bool = False
     centre_over: int | None = None
     dtype: type = np.float64
+    skewed_columns: bool = False
 
 
 @dataclass(frozen=True)
@@ -263,21 +265,28 @@ def _stored(matrix: PanelMatrix, panels: DataFrame, blocks: DataFrame, task: Cal
 
 
 def _sketch(matrix: PanelMatrix, goal: Goal, mix: np.ndarray, seed: int) -> _State:
-    """A' times random vectors. They lean towards the heaviest rows, as the answer does."""
+    """A' times random vectors, leaning towards the heaviest rows or columns as the answer does."""
     heavy = math.ceil(goal.width / matrix.panels)
     nothing = [np.zeros(0)] * 3
+    tiny = np.finfo(np.float32).tiny
+
+    def lean(energy: np.ndarray) -> np.ndarray:
+        return np.clip(energy / np.sort(energy)[-heavy:][0], MIN_LEAN, 1.0)
 
     def at_rows(panel: pa.Table) -> pa.Table:
         links = links_of(panel)
-        energy = np.bincount(links.key, (links.values @ mix) ** 2) + np.finfo(np.float32).tiny
-        lean = np.clip(energy / np.sort(energy)[-heavy:][0], MIN_LEAN, 1.0)
         random = np.random.default_rng([seed, panel["panel"][0].as_py()])
-        vectors = random.standard_normal((links.keys, goal.width)) * lean[:, None]
+        vectors = random.standard_normal((links.keys, goal.width))
+        if not goal.skewed_columns:
+            vectors *= lean(np.bincount(links.key, (links.values @ mix) ** 2) + tiny)[:, None]
         return _to_columns(panel, links, mix, vectors.astype(goal.dtype), *nothing)
 
     def at_columns(panel: pa.Table, blocks: pa.Table) -> pa.Table:
         links = links_of(panel)
         image = _from_rows(links, blocks, goal.dtype)
+        if goal.skewed_columns:
+            energy = (image**2).sum(axis=1, dtype=np.float64) + tiny
+            image *= (lean(energy) / np.sqrt(energy))[:, None]
         return _state_row(panel, links, blocks, image, np.zeros(0), nothing)
 
     blocks = _each_panel(matrix.row_panels.drop("keys"), at_rows, BLOCK_SCHEMA)
