@@ -7,6 +7,7 @@ predicting needs no shuffle.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewrec.functions.expressions import constant
 from reviewrec.llm import ragged
 from reviewrec.llm.characters import folded_letters
 from reviewrec.llm.documents import map_texts, text_hash, valid_text
 from reviewrec.llm.hashing import multiplier
 from reviewrec.llm.softmax import Ftrl, SparseRows, fit_temperature, log_softmax
 from reviewrec.llm.texts import chunk_slices, code_points, in_chunks
-from reviewrec.operators.numbering import top_rows
+from reviewrec.runtime import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -37,6 +39,7 @@ CALIBRATE_ON_EVERY = 5
 _FEATURES = 1 << FEATURE_BITS
 # A chunk has so few rows that a row number and a feature share 32 bits.
 _CHUNK_BYTES = 1 << 18
+_STEPS_PER_E = 32
 _DEFAULT_TRAINER = Ftrl()
 
 
@@ -83,7 +86,8 @@ class LanguageModel:
         """The struct (lang, score) for the column ``text``: the likeliest language, and how likely.
 
         A tie goes to the language that sorts first. A text that is null or has no letter is
-        ``und`` with score 0, and so is every text if no language was learned.
+        ``und`` with score 0, and so is every text if no language was learned. Nothing but the whole
+        text is read, so equal texts get equal answers.
         """
         names = pa.array([*self.languages, UNDETERMINED])
 
@@ -117,25 +121,56 @@ def _inverse_frequencies(labelled: DataFrame, folded: np.ndarray) -> np.ndarray:
     return (np.log((1 + texts[-1]) / (1 + texts[:-1])) + 1).astype(np.float32)
 
 
-def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
-    """(lang, rank, excerpt, text): per language, the distinct texts that hash lowest."""
-    hashed = labelled.withColumn("text_hash", text_hash())
-    key = ["lang", "text_hash"]
-    chosen = top_rows(hashed.select(key).distinct(), ["lang"], ["text_hash"], per_language)
+def _draw() -> Column:
+    """A random number that copies of a text share. The lowest of each language are sampled."""
+    return F.shiftrightunsigned(text_hash(), 1).alias("draw")
+
+
+def _cutoffs(labelled: DataFrame, sample_rows: int) -> tuple[dict[str, int], int]:
+    """Per language, the draw that just fills its share of the sample; and that share.
+
+    They are read off a logarithmic histogram, so no task has to rank a whole language.
+    """
+    steps = materialize(
+        labelled.select("lang", _draw())
+        .distinct()
+        .groupBy("lang", F.floor(_STEPS_PER_E * F.log1p("draw")))
+        .agg(F.max("draw"), F.count("*"))
+    )
+    languages = steps.select("lang").distinct().count()
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
+    cutoffs, taken, share = {}, Counter(), max(1, sample_rows // max(languages, 1))
+    for lang, _, draw, count in sorted(steps.collect()):
+        if taken[lang] < share:
+            cutoffs[lang], taken[lang] = draw, taken[lang] + count
+    return cutoffs, share
+
+
+def _examples(labelled: DataFrame, cutoffs: dict[str, int]) -> DataFrame:
+    """(lang, draw, excerpt, text) of the distinct texts up to their language's cutoff."""
     excerpts = [
         F.col("text").substr(
-            1 + F.pmod(F.hash("text_hash", F.lit(n)), F.greatest(F.length("text") - n, F.lit(1))),
+            1 + F.pmod(F.hash("draw", F.lit(n)), F.greatest(F.length("text") - n, F.lit(1))),
             F.lit(n),
         )
         for n in EXCERPT_CHARACTERS
     ]
     return (
-        hashed.join(F.broadcast(chosen), key)
-        .dropDuplicates(key)
-        .select("lang", "rank", F.posexplode(F.array("text", *excerpts)).alias("excerpt", "text"))
+        labelled.withColumn("draw", _draw())
+        .where(F.col("draw") <= constant(cutoffs, "map<string, bigint>")[F.col("lang")])
+        .dropDuplicates(["lang", "draw"])
+        .select("lang", "draw", F.posexplode(F.array("text", *excerpts)).alias("excerpt", "text"))
     )
 
 
+def _in_sample_order(sample: pa.Table, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows by language, draw and excerpt, and the rank of each one's text in its language."""
+    order = np.lexsort((sample["excerpt"].to_numpy(), sample["draw"].to_numpy(), labels))
+    places = np.arange(len(order)) - np.searchsorted(labels[order], labels[order])
+    return order, 1 + places // (1 + len(EXCERPT_CHARACTERS))
+
+
 def fit_language_model(
     docs: DataFrame, sample_rows: int = SAMPLE_ROWS, trainer: Ftrl = _DEFAULT_TRAINER
 ) -> LanguageModel:
@@ -147,11 +182,8 @@ def fit_language_model(
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), valid_text())
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    found = labelled.select("lang").distinct().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    languages = tuple(row.lang for row in found)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    folded = folded_letters()
+    cutoffs, share = _cutoffs(labelled, sample_rows)
+    languages, folded = tuple(cutoffs), folded_letters()
     if not languages:
         return LanguageModel((), folded, np.ones(0), np.zeros((0, 0)), 1.0)
     idf = _inverse_frequencies(labelled, folded)
@@ -160,7 +192,7 @@ def fit_language_model(
         rows = _tfidf(texts, folded, idf)
         return [ragged.to_lists(part, rows.bounds) for part in (rows.columns, rows.values)]
 
-    examples = _examples(labelled, max(1, sample_rows // len(languages)))
+    examples = _examples(labelled, cutoffs)
     sample = map_texts(examples, vectors, "columns array<int>, values array<float>").toArrow()
     rows = SparseRows(
         pc.list_flatten(sample["columns"]).to_numpy(),
@@ -168,9 +200,8 @@ def fit_language_model(
         ragged.bounds_of(pc.list_value_length(sample["columns"]).to_numpy()),
     )
     labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    ranks = sample["rank"].to_numpy()
-    order = np.lexsort((sample["excerpt"].to_numpy(), ranks, labels))
-    aside = ranks[order] % CALIBRATE_ON_EVERY == 0
+    order, ranks = _in_sample_order(sample, labels)
+    order, aside = order[ranks <= share], ranks[ranks <= share] % CALIBRATE_ON_EVERY == 0
     weights = trainer.fit(rows, labels, order[~aside], (len(languages), _FEATURES))
     temperature = fit_temperature(rows.take(order[aside]).times(weights), labels[order[aside]])
     return LanguageModel(languages, folded, idf, weights, temperature)
