@@ -19,23 +19,32 @@ from pyspark.sql.types import StructType
 
 from reviewrec import folders
 from reviewrec.operators.numbering import top_rows
+from reviewrec.runtime import scan_bytes
 
 MARKER = "_COMMITTED"
 MAX_PENDING_UPSERTS = 16
 VERSION_GLOB = "[0-9]" * 10 + "-{full,part}*"
 
-_VERSION_NAME = re.compile(r"(\d{10})-(full|part)(?:-(.+))?")
+_VERSION_NAME = re.compile(r"(\d{10})-(full|fold|part)(?:-(.+))?")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write: a ``full`` one supersedes all before it. ``tag`` says what it came from."""
+    """One write. ``tag`` says what it came from.
+
+    Of the kinds, 'full' supersedes all earlier versions, 'fold' all since the last full one, and
+    'part' none.
+    """
 
     number: int
-    full: bool
+    kind: str
     tag: str | None
     path: str
 
+    @property
+    def full(self) -> bool:
+        return self.kind == "full"
+
 
 def content_tag(*frames: DataFrame) -> str:
     """A checksum of tables, whatever their order and layout, to tag what is made from them."""
@@ -60,26 +69,26 @@ class StoredTable:
     def _attempts(self) -> list[Version]:
         names = map(_VERSION_NAME.fullmatch, folders.children(self.spark, self.path))
         return [
-            Version(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
+            Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}")
             for name in names
             if name
         ]
 
-    def _committed_newest_first(self):
-        for version in reversed(self._attempts()):
-            if folders.exists(self.spark, f"{version.path}/{MARKER}"):
-                yield version
+    def _is_committed(self, version: Version) -> bool:
+        return folders.exists(self.spark, f"{version.path}/{MARKER}")
 
     def latest(self) -> Version | None:
-        return next(self._committed_newest_first(), None)
+        return next(filter(self._is_committed, reversed(self._attempts())), None)
 
     def live_versions(self) -> list[Version]:
         """The versions that make up the table, oldest first. No other folder is ever read."""
         live = []
-        for version in self._committed_newest_first():
-            live.append(version)
-            if version.full:
-                break
+        for version in reversed(self._attempts()):
+            folded = live and live[-1].kind == "fold" and not version.full
+            if not folded and self._is_committed(version):
+                live.append(version)
+                if version.full:
+                    break
         return live[::-1]
 
     def is_at(self, tag: str) -> bool:
@@ -88,11 +97,11 @@ class StoredTable:
         return latest is not None and latest.tag == tag
 
     def publish(
-        self, write: Callable[[str], None], full: bool = True, tag: str | None = None
+        self, write: Callable[[str], None], kind: str = "full", tag: str | None = None
     ) -> str:
         """Let ``write`` fill a new version, in any format, then commit it; returns its path."""
         number = max((version.number for version in self._attempts()), default=0) + 1
-        name = "-".join(filter(None, [f"{number:010d}", "full" if full else "part", tag]))
+        name = "-".join(filter(None, [f"{number:010d}", kind, tag]))
         path = f"{self.path}/{name}"
         write(path)
         folders.touch(self.spark, f"{path}/{MARKER}")
@@ -111,12 +120,36 @@ class StoredTable:
         """Append ``rows``, or upsert them if the table has a key.
 
         Only the given rows are written. Once many upserts are pending, they are first folded into
-        a full version so that reading stays cheap.
+        one version so that reading stays cheap.
         """
         self._schema = rows.schema
         if self.key and len(live := self.live_versions()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read(), live[-1].tag)
-        self.publish(rows.write.parquet, full=False, tag=tag)
+            self._fold(live[0], live[1:])
+        self.publish(rows.write.parquet, "part", tag)
+
+    def _fold(self, base: Version, pending: list[Version]) -> None:
+        """Merge the upserts with each other, and with the table only once they have grown large.
+
+        Large is the geometric mean of the table and the new upserts, at which rewriting the same
+        changes in every fold costs about as much as rewriting the table.
+        """
+
+        def size(versions: list[Version]) -> int:
+            return scan_bytes(self._open(*[version.path for version in versions]))
+
+        new = [version for version in pending if version.kind == "part"]
+        if base.full and size(pending) ** 2 < size([base]) * size(new):
+            self.publish(self._newest(self._numbered(pending)).write.parquet, "fold", new[-1].tag)
+        else:
+            self.replace(self.read(), new[-1].tag)
+
+    def _numbered(self, versions: list[Version]) -> DataFrame:
+        parts = [self._open(v.path).withColumn("_version", F.lit(v.number)) for v in versions]
+        return reduce(DataFrame.union, parts)
+
+    def _newest(self, numbered: DataFrame) -> DataFrame:
+        firsts = top_rows(numbered, self.key, [F.desc("_version")], 1, "_age")
+        return firsts.drop("_version", "_age")
 
     def last_added(self) -> DataFrame:
         """The rows of the latest write."""
@@ -137,10 +170,8 @@ class StoredTable:
         if not self.key or len(live) == 1:
             return wanted(self._open(*[version.path for version in live]))
         base = wanted(self._open(live[0].path))
-        numbered = [self._open(v.path).withColumn("_version", F.lit(v.number)) for v in live[1:]]
-        newest = upserts = wanted(reduce(DataFrame.union, numbered))
-        if len(numbered) > 1:
-            newest = top_rows(upserts, self.key, [F.desc("_version")], 1, "_age")
+        upserts = wanted(self._numbered(live[1:]))
+        newest = self._newest(upserts) if len(live) > 2 else upserts
         changed = upserts.select([F.col(name).alias(f"_{name}") for name in self.key])
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
         return base.join(changed, same_key, "left_anti").union(newest.select(base.columns))

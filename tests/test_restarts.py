@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from reviewrec import folders
 from reviewrec.operators import als, dictionaries, ratings
 from reviewrec.plans import factorisation, hybrid, ingestion, ingestion_sql, preparation, profiling
-from reviewrec.sources import csv_files
+from reviewrec.sources import csv_files, store
 from reviewrec.sources.coded_exports import CodedExport
 from reviewrec.sources.store import MARKER, Output
 from reviewrec.sources.tables import Tables, locations_in
@@ -216,3 +216,33 @@ def test_results_outlive_everything_that_executors_hold(spark, small_dir, operat
     for cached in context.getPersistentRDDs().keySet().toArray():
         executor.blockManager().removeRdd(cached)
     assert_same_rows(result, before, tolerance=0)
+
+
+def test_small_upserts_are_folded_without_rewriting_the_table(
+    spark, tmp_path, monkeypatch, stop_once
+):
+    def rows(start: int, end: int, value: int):
+        return spark.range(start, end, 1, 1).selectExpr("id", f"{value} AS value")
+
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
+    table = Output(spark, str(tmp_path)).table("values", ["id"])
+    table.replace(rows(0, 20_000, 0))
+    base, expected = table.latest(), dict.fromkeys(range(20_000), 0)
+    for step in range(1, 6):
+        if step >= 4:
+            stop_once("-fold-", committed=step == 5)
+            with pytest.raises(Stopped):
+                table.add(rows(step, step + 2, step), f"step{step}")
+            assert table.is_at(f"step{step - 1}")
+            assert sorted(rows_of(table.read())) == sorted(expected.items())
+        table.add(rows(step, step + 2, step), f"step{step}")
+        expected |= {step: step, step + 1: step}
+    assert [version.kind for version in table.live_versions()] == ["full", "fold", "part"]
+    assert table.live_versions()[0] == base
+    assert sorted(rows_of(table.read())) == sorted(expected.items())
+
+    table.add(rows(5, 60_000, 6))
+    table.add(rows(0, 1, 7))
+    expected |= dict.fromkeys(range(5, 60_000), 6) | {0: 7}
+    assert [version.kind for version in table.live_versions()] == ["full", "part"]
+    assert sorted(rows_of(table.read())) == sorted(expected.items())
