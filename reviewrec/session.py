@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,4 +29,9 @@ def build_session(
     builder = SparkSession.builder.appName("reviewrec")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    # Spark lists folders with up to 10,000 tasks, which suits a cluster but not a single machine.
+    if context.master.startswith("local") and spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, 2 * context.defaultParallelism)
+    return spark
