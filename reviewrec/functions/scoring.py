@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,16 @@ DENSE_SHARE = 1 / 40
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def joined(parts: Iterable[Pairs]) -> Pairs:
+    nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    return tuple(map(np.concatenate, zip(nothing, *parts)))
+
+
+def ranks(ordered_rows: np.ndarray) -> np.ndarray:
+    """Number the entries of each run of equal values from 1."""
+    return np.arange(1, len(ordered_rows) + 1) - np.searchsorted(ordered_rows, ordered_rows)
+
+
 def _rare_term_corrections(members: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """For sparse points: what to add to the dot product of two vectors to get their similarity.
 
@@ -51,12 +61,14 @@ def pairs_reaching(
     queries: pa.Table,
     members: pa.Table,
     least: Callable[[slice, np.ndarray, float], np.ndarray | float],
+    member_floors: np.ndarray | None = None,
 ) -> Iterator[Pairs]:
     """(query places, member places, exact scores), a chunk of queries at a time.
 
     Pairs are screened in single precision. ``least(chunk, rough, error)`` sees the rough scores,
     each within ``error`` of the truth, may strike pairs out with minus infinity, and names the
     score that each query needs. No pair that reaches it is missed; a few others slip through.
+    Nor is one that reaches its entry of ``member_floors``, which may be raised between chunks.
     """
     if not len(queries) or not len(members):
         return
@@ -65,14 +77,20 @@ def pairs_reaching(
     error = (theirs.shape[1] + 8) * float(np.finfo(np.float32).eps) / 2
     corrections = _rare_term_corrections(members) if "rare" in members.column_names else None
 
+    def screen(floors: np.ndarray | float) -> np.ndarray:
+        return (np.maximum(floors, -2.0) - error).astype(np.float32)
+
     step = max(1, min(MAX_CHUNK_QUERIES, CHUNK_SCORES // len(members)))
     for start in range(0, len(queries), step):
         chunk = slice(start, min(start + step, len(queries)))
         rough = ours[chunk].astype(np.float32) @ roughly_theirs.T
         if corrections:
             rough += (correction := corrections(queries[chunk]))
-        needed = np.maximum(least(chunk, rough, error), -2.0) - error
-        survivors = np.flatnonzero(rough >= needed.astype(np.float32).reshape(-1, 1))
+        needed = screen(least(chunk, rough, error))
+        reaching = rough >= needed.reshape(-1, 1)
+        if member_floors is not None:
+            reaching |= rough >= screen(member_floors)
+        survivors = np.flatnonzero(reaching)
         rows, columns = np.divmod(survivors, len(members))
         if len(survivors) > DENSE_SHARE * rough.size:
             scores = (ours[chunk] @ theirs.T).take(survivors)

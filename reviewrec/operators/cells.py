@@ -69,12 +69,12 @@ def _best_possible(
     """Per query and cell, the highest similarity that a member of the cell can have.
 
     A member lies within the cell's radius of its centre, and beyond the plane that parts the cell
-    from the query's own.
+    from the query's own. Each gives a least angle between the two.
     """
     outside = np.maximum(np.arccos(np.clip(near, -1.0, 1.0)) - radii, 0.0)
     apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0.0)) + SLACK
     to_plane = np.maximum(near[np.arange(len(near)), home, None] - near, 0.0) / apart
-    return np.minimum(np.cos(outside), 1 - to_plane**2 / 2) + SLACK
+    return np.cos(np.maximum(outside, np.arcsin(np.minimum(to_plane, 1.0)))) + SLACK
 
 
 @dataclass(frozen=True)

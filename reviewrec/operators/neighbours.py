@@ -115,7 +115,9 @@ def nearest_points(
         cells = divide(points, search.cell_rows)
         cells = replace(cells, members=_without_surplus_copies(cells.members, rule))
         nearest = None if recall is None else _cells_for_recall(points, cells, rule, recall)
-        matches = best_matches(cells.queries, cells.members, rule, cells.within_reach(nearest))
+        symmetric = recall is None and points.wanted == points.count
+        further = cells.within_reach(nearest)
+        matches = best_matches(cells.queries, cells.members, rule, further, symmetric=symmetric)
     return matches.where(F.col("rank") > skip).select(
         F.col("id").alias("user_id"),
         (F.col("rank") - skip).alias("rank"),

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewrec.functions.expressions import RESOLUTION, comparable, constant
-from reviewrec.functions.scoring import Pairs, pairs_reaching
+from reviewrec.functions.scoring import Pairs, joined, pairs_reaching, ranks
+from reviewrec.operators.mutual import BestVisitors, shared_visits
 from reviewrec.operators.numbering import top_rows
 from reviewrec.runtime import materialize, parallelism
 
@@ -63,6 +64,11 @@ class Rule:
     below: float | None = None
     exclude_self: bool = True
 
+    @property
+    def ceiling(self) -> float:
+        """The lowest score that rounds to ``below`` or more."""
+        return math.inf if self.below is None else self.below - 0.5 / RESOLUTION
+
 
 def block_rows_for(width: int) -> int:
     return max(1, min(BLOCK_ROWS, BLOCK_BYTES // (8 * max(width, 1))))
@@ -137,20 +143,19 @@ class Tiling:
         return left.cogroup(right).applyInArrow(task, MATCH_SCHEMA)
 
 
-def _ranks(ordered_rows: np.ndarray) -> np.ndarray:
-    return np.arange(1, len(ordered_rows) + 1) - np.searchsorted(ordered_rows, ordered_rows)
+def _id_order(rows: pa.Table) -> np.ndarray:
+    return np.argsort(pc.sort_indices(rows["id"]).to_numpy())
 
 
 def match_table(queries: pa.Table, members: pa.Table, found: Iterable[Pairs]) -> pa.Table:
     """Rows of `MATCH_SCHEMA` for pairs in query order; ``rank`` counts each query's pairs."""
-    nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-    rows, columns, scores = map(np.concatenate, zip(nothing, *found))
+    rows, columns, scores = joined(found)
     return pa.table(
         {
             "id": queries["id"].take(rows),
             "match_id": members["id"].take(columns),
             "score": scores,
-            "rank": _ranks(rows).astype(np.int32),
+            "rank": ranks(rows).astype(np.int32),
         }
     )
 
@@ -173,11 +178,12 @@ def _barred_places(
     return queries, rows[columns >= 0], columns[columns >= 0]
 
 
-def _best_in_tile(visitors: pa.Table, members: pa.Table, rule: Rule) -> pa.Table:
+def _best_members(
+    visitors: pa.Table, members: pa.Table, rule: Rule, in_return: BestVisitors | None = None
+) -> pa.Table:
     queries, barred_rows, barred_columns = _barred_places(visitors, members, rule)
     floors = queries["floor"].to_numpy() - 1 / RESOLUTION
-    ceiling = math.inf if rule.below is None else rule.below - 0.5 / RESOLUTION
-    id_order = np.argsort(pc.sort_indices(members["id"]).to_numpy())
+    ceiling, id_order = rule.ceiling, _id_order(members)
     groups = min(len(members), GROUPS_PER_MATCH * rule.k)
 
     def least(chunk: slice, rough: np.ndarray, error: float) -> np.ndarray:
@@ -197,28 +203,45 @@ def _best_in_tile(visitors: pa.Table, members: pa.Table, rule: Rule) -> pa.Table
         shortfall = np.rint(RESOLUTION - scores[kept] * RESOLUTION).astype(np.int64)
         # One integer holds query, score and id order, which sorts far faster than three keys.
         key = (((rows[kept] - rows[:1]) << 31) + shortfall) * len(members) + id_order[columns[kept]]
-        kept = kept[np.argsort(key)][_ranks(rows[kept]) <= rule.k]
+        kept = kept[np.argsort(key)][ranks(rows[kept]) <= rule.k]
         return rows[kept], columns[kept], scores[kept]
 
-    found = [best(*pairs) for pairs in pairs_reaching(queries, members, least)]
+    found = []
+    for pairs in pairs_reaching(queries, members, least, in_return and in_return.floors):
+        found.append(best(*pairs))
+        if in_return:
+            in_return.add(*pairs)
     return match_table(queries, members, found)
 
 
+def _best_in_tile(visitors: pa.Table, members: pa.Table, rule: Rule) -> pa.Table:
+    """Each visitor's best members, and each member's best among the ``mutual`` visitors."""
+    if "mutual" not in visitors.column_names:
+        return _best_members(visitors, members, rule)
+    mutual = visitors["mutual"]
+    guests, others = visitors.filter(mutual), visitors.filter(pc.invert(mutual))
+    in_return = BestVisitors(members["floor"].to_numpy(), _id_order(guests), rule.k, rule.ceiling)
+    found = [_best_members(others, members, rule), _best_members(guests, members, rule, in_return)]
+    return pa.concat_tables([*found, match_table(members, guests, [in_return.pairs()])])
+
+
 def best_matches(
     queries: Side,
     members: Side,
     rule: Rule,
     further_cells: Column | None = None,
     barred: DataFrame | None = None,
+    symmetric: bool = False,
 ) -> DataFrame:
     """(id, match_id, score, rank) for queries that each sit in one cell. No vector is over 1 long.
 
     ``further_cells`` lists, from a query's ``vector``, ``cell`` and ``floor``, the other cells that
-    it must visit. Without it, only its own cell is searched.
+    it must visit. Without it, only its own cell is searched. Set ``symmetric`` if every member is
+    a query too and nothing is barred: cells that search each other then share their scores.
     """
 
-    def search(visits: Side) -> tuple[DataFrame, bool]:
-        tiling, bars = Tiling(visits, members, rule.block_rows), barred
+    def search(visits: Side, hosts: Side = members) -> tuple[DataFrame, bool]:
+        tiling, bars = Tiling(visits, hosts, rule.block_rows), barred
         if bars is not None:
             bars = bars.join(visits.rows.select("cell", "id"), ["cell", "id"], "left_semi")
         found = tiling.apply(lambda visitors, held: _best_in_tile(visitors, held, rule), bars)
@@ -234,10 +257,17 @@ def best_matches(
 
     at_home = materialize(at_home)
     floors = at_home.where(F.col("rank") == rule.k).groupBy("id").agg(F.max("score").alias("floor"))
-    routed = materialize(
+    routed = (
         queries.rows.join(floors, "id", "left")
         .withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-        .withColumn("cell", further_cells)
+        .withColumn("further", further_cells)
     )
-    elsewhere, _ = search(Side.of(routed.withColumn("cell", F.explode("cell"))))
+    if symmetric:
+        held = F.coalesce(F.col("id").isin(members.rows.select("id")), F.lit(False))
+        routed = materialize(routed.withColumn("held", held))
+        hosts = Side(routed.where("held").drop("further", "held"), members.sizes)
+        elsewhere, _ = search(Side.of(shared_visits(routed, members.sizes)), hosts)
+    else:
+        visits = materialize(routed).withColumn("cell", F.explode("further")).drop("further")
+        elsewhere, _ = search(Side.of(visits))
     return merged(at_home.union(elsewhere))
