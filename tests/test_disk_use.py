@@ -1,13 +1,18 @@
 """How much the searches and the eigensolver keep on disk."""
 
 import re
+import time
 from collections import Counter
 from contextlib import suppress
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from reviewrec.operators import neighbours
+from reviewrec.operators.panels import to_panels
+from reviewrec.operators.spectral import Goal, leading_directions
+from reviewrec.runtime import SHUFFLE_CLEANUP_SETTING, WAVE_SETTING, spill
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from tests.test_search import as_vectors, clustered, labelled
@@ -30,10 +35,43 @@ def shuffles(spark):
     return lambda: [size for number, size in sizes().items() if number > earlier]
 
 
-def test_a_query_travels_once_for_many_small_cells(spark, shuffles):
+def test_a_query_travels_once_for_many_small_cells(spark, settings, shuffles):
+    settings({SHUFFLE_CLEANUP_SETTING: "false"})
     table = labelled(clustered(1000, 200, 30.0))
     found = rows_of(neighbours.approximate_neighbours(as_vectors(spark, table), n=5))
     assert max(shuffles()) < 4 * table.to_numpy().nbytes
     truth = brute_force.correlations(table)
     assert len(found) == 5 * len(table)
     assert_same_rows(found, brute_force.ranked([(u, o, truth.at[u, o]) for u, _, o, _ in found]))
+
+
+def test_a_spilled_table_leaves_no_shuffle_files(spark, shuffles):
+    stored, _ = spill(spark.range(1000).repartition(4), "numbers")
+    deadline = time.monotonic() + 10
+    while shuffles() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffles()
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    assert stored.count() == 1000
+
+
+@pytest.fixture(scope="module")
+def sparse_matrix(spark):
+    """Three strong directions and a hot row, as a dense array and in eleven or more panels."""
+    random = np.random.default_rng(1)
+    kinds = np.arange(300) % 3
+    present = (kinds[:, None] == kinds) & (random.random((300, 300)) < 0.2)
+    present[0] = True
+    dense = random.uniform(1, 2, (300, 300)) * present * (3 + kinds)
+    rows = [(f"{r:03d}", f"{c:03d}", [float(dense[r, c])]) for r, c in np.argwhere(present)]
+    entries = spark.createDataFrame(rows, "row string, column string, values array<double>")
+    return dense, to_panels(entries, 1, 120_000, min_entries=50)
+
+
+def test_a_pass_in_waves_finds_the_same_values(settings, sparse_matrix, shuffles):
+    settings({SHUFFLE_CLEANUP_SETTING: "false", WAVE_SETTING: "600000"})
+    dense, matrix = sparse_matrix
+    found = leading_directions(matrix, Goal(3, 24, 1e-3))
+    assert len(matrix.waves(2 * 24 * 8)) > 1
+    assert max(shuffles()) < matrix.slots * 24 * 8
+    np.testing.assert_allclose(found.values, np.linalg.svd(dense)[1][:3] ** 2, rtol=1e-3)
