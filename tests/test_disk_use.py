@@ -75,3 +75,15 @@ def test_a_pass_in_waves_finds_the_same_values(settings, sparse_matrix, shuffles
     assert len(matrix.waves(2 * 24 * 8)) > 1
     assert max(shuffles()) < matrix.slots * 24 * 8
     np.testing.assert_allclose(found.values, np.linalg.svd(dense)[1][:3] ** 2, rtol=1e-3)
+
+
+def test_row_vectors_are_formed_in_waves(settings, sparse_matrix, request):
+    dense, matrix = sparse_matrix
+    found = leading_directions(matrix, Goal(3, 24, 1e-3))
+    settings({SHUFFLE_CLEANUP_SETTING: "false", WAVE_SETTING: "200000"})
+    shuffles = request.getfixturevalue("shuffles")
+    vectors = np.stack(found.row_vectors(matrix, np.float64).toPandas().sort_values("key").vector)
+    assert max(shuffles()) < matrix.slots * 24 * 8 / 2
+    left = np.linalg.svd(dense)[0][:, :3]
+    np.testing.assert_allclose(np.abs(vectors.T @ left), np.eye(3), atol=1e-3)
+    np.testing.assert_allclose(vectors.T @ vectors, np.eye(3), atol=1e-9)
