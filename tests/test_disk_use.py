@@ -12,7 +12,7 @@ import pytest
 from reviewrec.operators import neighbours
 from reviewrec.operators.panels import to_panels
 from reviewrec.operators.spectral import Goal, leading_directions
-from reviewrec.runtime import SHUFFLE_CLEANUP_SETTING, WAVE_SETTING, spill
+from reviewrec.runtime import BROADCAST_SETTING, SHUFFLE_CLEANUP_SETTING, WAVE_SETTING, spill
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from tests.test_search import as_vectors, clustered, labelled
@@ -87,3 +87,16 @@ def test_row_vectors_are_formed_in_waves(settings, sparse_matrix, request):
     left = np.linalg.svd(dense)[0][:, :3]
     np.testing.assert_allclose(np.abs(vectors.T @ left), np.eye(3), atol=1e-3)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(3), atol=1e-9)
+
+
+def test_given_pairs_are_scored_in_waves(spark, settings, shuffles):
+    unbroadcast = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings({**unbroadcast, SHUFFLE_CLEANUP_SETTING: "false", WAVE_SETTING: "6000000"})
+    table = labelled(clustered(24, 5000, 1.0))
+    truth = brute_force.correlations(table)
+    pairs = [(a, b) for a in table.index for b in table.index if a != b] + [("u1", "u2")]
+    strangers = [("u1", "unknown"), (None, "u1")]
+    asked = spark.createDataFrame(pairs + strangers, "user_id string, neighbour_id string")
+    found = neighbours.user_similarity(as_vectors(spark, table), asked)
+    assert_same_rows(found, [(a, b, truth.at[a, b]) for a, b in pairs])
+    assert max(shuffles()) < len(pairs) * 5000 * 8 / 2
