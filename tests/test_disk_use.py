@@ -9,7 +9,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from reviewrec.operators import neighbours
+from reviewrec.operators import neighbours, points, tiles
+from reviewrec.operators.neighbours import Search
 from reviewrec.operators.panels import to_panels
 from reviewrec.operators.spectral import Goal, leading_directions
 from reviewrec.runtime import BROADCAST_SETTING, SHUFFLE_CLEANUP_SETTING, WAVE_SETTING, spill
@@ -100,3 +101,16 @@ def test_given_pairs_are_scored_in_waves(spark, settings, shuffles):
     found = neighbours.user_similarity(as_vectors(spark, table), asked)
     assert_same_rows(found, [(a, b, truth.at[a, b]) for a, b in pairs])
     assert max(shuffles()) < len(pairs) * 5000 * 8 / 2
+
+
+@pytest.mark.parametrize("undivided_work", [0, 2**62], ids=["divided", "undivided"])
+def test_an_exact_search_shuffles_one_wave_at_a_time(
+    spark, settings, shuffles, monkeypatch, undivided_work
+):
+    monkeypatch.setattr(tiles, "UNMERGED_LISTS", 1)
+    settings({SHUFFLE_CLEANUP_SETTING: "false", WAVE_SETTING: "3000000"})
+    table = labelled(clustered(500, 150, 30.0))
+    placed = points.dense_points(as_vectors(spark, table))
+    found = neighbours.nearest_points(placed, n=4, search=Search(20, 50, undivided_work))
+    assert_same_rows(found, brute_force.neighbours(table, n=4))
+    assert max(shuffles()) < 2_500_000
