@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from reviewrec.folders import CHECKPOINT_SETTING
 from reviewrec.operators import neighbours, points, tiles
 from reviewrec.operators.neighbours import Search
 from reviewrec.operators.panels import to_panels
@@ -114,3 +115,15 @@ def test_an_exact_search_shuffles_one_wave_at_a_time(
     found = neighbours.nearest_points(placed, n=4, search=Search(20, 50, undivided_work))
     assert_same_rows(found, brute_force.neighbours(table, n=4))
     assert max(shuffles()) < 2_500_000
+
+
+def test_a_search_for_a_few_users_leaves_no_copy_of_the_vectors(spark):
+    table = labelled(clustered(400, 360, 1.0))
+    targets = spark.createDataFrame([("u1",), ("u2",)], "user_id string")
+    placed = points.dense_points(as_vectors(spark, table), targets)
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    earlier = set(shared.rglob("part-*"))
+    found = neighbours.nearest_points(placed, search=Search(40, undivided_work=0))
+    left = sum(path.stat().st_size for path in set(shared.rglob("part-*")) - earlier)
+    assert left < table.to_numpy().nbytes / 4
+    assert_same_rows(found, brute_force.neighbours(table, {"u1", "u2"}))
