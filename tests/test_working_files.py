@@ -7,7 +7,7 @@ import pytest
 
 from reviewrec import runtime
 from reviewrec.folders import CHECKPOINT_SETTING
-from reviewrec.plans import hybrid
+from reviewrec.plans import evaluation, hybrid
 
 
 @pytest.fixture
@@ -43,3 +43,8 @@ def test_models_of_a_large_input_take_turns(spark, settings):
 def test_retraining_leaves_no_working_tables(spark, awkward_dir, tmp_path, kinds_left):
     assert hybrid.recommend_blended_retrained(spark, awkward_dir, tmp_path).count()
     assert not kinds_left() & {"basis", "products"}
+
+
+def test_a_comparison_leaves_no_working_tables(spark, awkward_dir, kinds_left):
+    assert evaluation.compare_recommenders(spark, awkward_dir).count() == 4
+    assert not kinds_left() & {"basis", "products"}
