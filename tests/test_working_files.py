@@ -48,3 +48,10 @@ def test_retraining_leaves_no_working_tables(spark, awkward_dir, tmp_path, kinds
 def test_a_comparison_leaves_no_working_tables(spark, awkward_dir, kinds_left):
     assert evaluation.compare_recommenders(spark, awkward_dir).count() == 4
     assert not kinds_left() & {"basis", "products"}
+
+
+def test_serving_starts_without_the_files_of_fitting(
+    spark, awkward_dir, tmp_path, kinds_left, monkeypatch
+):
+    monkeypatch.setattr(hybrid, "serve_from_models", lambda *_: kinds_left())
+    assert not hybrid.serve_saved_models(spark, awkward_dir, tmp_path) & {"basis", "products"}
