@@ -7,7 +7,7 @@ import pytest
 
 from reviewrec import runtime
 from reviewrec.folders import CHECKPOINT_SETTING
-from reviewrec.plans import evaluation, hybrid
+from reviewrec.plans import evaluation, hybrid, tensor
 
 
 @pytest.fixture
@@ -55,3 +55,8 @@ def test_serving_starts_without_the_files_of_fitting(
 ):
     monkeypatch.setattr(hybrid, "serve_from_models", lambda *_: kinds_left())
     assert not hybrid.serve_saved_models(spark, awkward_dir, tmp_path) & {"basis", "products"}
+
+
+def test_a_tensor_list_leaves_no_working_tables(spark, awkward_dir, tmp_path, kinds_left):
+    assert tensor.recommend_by_corrected_tensor(spark, awkward_dir, tmp_path).count()
+    assert not kinds_left() & {"basis", "products"}
