@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from reviewrec.folders import CHECKPOINT_SETTING
-from reviewrec.operators import neighbours, points, tiles
+from reviewrec.operators import als, neighbours, points, split_als, tiles
 from reviewrec.operators.neighbours import Search
 from reviewrec.operators.panels import to_panels
 from reviewrec.operators.spectral import Goal, leading_directions
@@ -127,3 +127,24 @@ def test_a_search_for_a_few_users_leaves_no_copy_of_the_vectors(spark):
     left = sum(path.stat().st_size for path in set(shared.rglob("part-*")) - earlier)
     assert left < table.to_numpy().nbytes / 4
     assert_same_rows(found, brute_force.neighbours(table, {"u1", "u2"}))
+
+
+def test_a_large_fit_equals_mllib_without_shuffling_in_every_round(
+    spark, settings, request, monkeypatch
+):
+    random = np.random.default_rng(2)
+    rated = np.argwhere(random.random((400, 300)) < 0.03)
+    rows = [(f"u{user}", f"i{item}", float(random.integers(1, 6))) for user, item in rated]
+    train = spark.createDataFrame(rows, "user_id string, item_id string, rating double")
+    training_set, rounds = als.TrainingSet(train, hot_pairs=1000), als.AlsSettings(iterations=4)
+    expected = training_set.fit(rounds).orderBy("kind", "id").toPandas()
+
+    monkeypatch.setattr(als, "SHUFFLED_PAIRS", 1000)
+    monkeypatch.setattr(split_als, "GROUP_BLOCKS", 3)
+    settings({SHUFFLE_CLEANUP_SETTING: "false"})
+    shuffles = request.getfixturevalue("shuffles")
+    fitted = training_set.fit(rounds)
+    assert sum(shuffles()) < rounds.iterations * len(expected) * 4 * rounds.rank * 2
+    found = fitted.orderBy("kind", "id").toPandas()
+    assert found.id.tolist() == expected.id.tolist()
+    np.testing.assert_allclose(np.stack(found.factors), np.stack(expected.factors), atol=1e-4)
