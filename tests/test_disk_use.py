@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reviewrec.folders import CHECKPOINT_SETTING
 from reviewrec.operators import als, neighbours, points, split_als, tiles
@@ -21,8 +22,11 @@ from tests.test_search import as_vectors, clustered, labelled
 
 
 @pytest.fixture
-def shuffles(spark):
-    """A function that gives the bytes on disk of every shuffle made since the test began."""
+def shuffles(spark, monkeypatch):
+    """A function that gives the bytes on disk of every shuffle made since the test began.
+
+    Garbage collection removes even shuffles that a test keeps, so those are noted at each write.
+    """
     manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     roots = [Path(folder.getPath()) for folder in manager.localDirs()]
 
@@ -33,8 +37,16 @@ def shuffles(spark):
                 found[int(re.findall(r"\d+", path.name)[0])] += path.stat().st_size
         return found
 
-    earlier = max(sizes(), default=-1)
-    return lambda: [size for number, size in sizes().items() if number > earlier]
+    earlier, kept, write = max(sizes(), default=-1), Counter(), DataFrameWriter.parquet
+
+    def write_and_note(*arguments, **options) -> None:
+        nonlocal kept
+        write(*arguments, **options)
+        if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) == "false":
+            kept |= sizes()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return lambda: [size for number, size in (kept | sizes()).items() if number > earlier]
 
 
 def test_a_query_travels_once_for_many_small_cells(spark, settings, shuffles):
@@ -148,3 +160,20 @@ def test_a_large_fit_equals_mllib_without_shuffling_in_every_round(
     found = fitted.orderBy("kind", "id").toPandas()
     assert found.id.tolist() == expected.id.tolist()
     np.testing.assert_allclose(np.stack(found.factors), np.stack(expected.factors), atol=1e-4)
+
+
+@pytest.mark.parametrize("step", [1, 2], ids=["everyone", "some"])
+def test_queries_that_visit_most_districts_are_not_copied(
+    spark, settings, shuffles, monkeypatch, step
+):
+    monkeypatch.setattr(tiles, "SWEEP_BLOCKS", 8)
+    settings({SHUFFLE_CLEANUP_SETTING: "false"})
+    vectors = clustered(400, 400, 30.0)
+    vectors[350:] = vectors[:50]
+    table = labelled(vectors)
+    asking = table.index[::step].tolist()
+    targets = spark.createDataFrame([(user,) for user in asking], "user_id string")
+    placed = points.dense_points(as_vectors(spark, table), targets)
+    found = neighbours.nearest_points(placed, n=4, search=Search(20, 50, 0), last_use=True)
+    assert_same_rows(found, brute_force.neighbours(table, set(asking), n=4))
+    assert max(shuffles()) < 2 * vectors.nbytes
