@@ -2,6 +2,7 @@
 
 import re
 import time
+import tracemalloc
 from collections import Counter
 from contextlib import suppress
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reviewrec.folders import CHECKPOINT_SETTING
-from reviewrec.operators import als, neighbours, points, split_als, tiles
+from reviewrec.operators import als, neighbours, pca, points, split_als, tiles
 from reviewrec.operators.neighbours import Search
 from reviewrec.operators.panels import to_panels
 from reviewrec.operators.spectral import Goal, leading_directions
@@ -177,3 +178,15 @@ def test_queries_that_visit_most_districts_are_not_copied(
     found = neighbours.nearest_points(placed, n=4, search=Search(20, 50, 0), last_use=True)
     assert_same_rows(found, brute_force.neighbours(table, set(asking), n=4))
     assert max(shuffles()) < 2 * vectors.nbytes
+
+
+def test_term_products_are_added_up_as_they_come():
+    parts = ((np.arange(100_000) % 1000, np.ones(100_000)) for _ in range(60))
+    tracemalloc.start()
+    try:
+        (sums,) = pca._running_sums(parts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30_000_000
+    assert sums.to_pydict() == {"cell": list(range(1000)), "value": [6000.0] * 1000}
