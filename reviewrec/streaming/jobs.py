@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from reviewrec.functions.expressions import utc_month
 from reviewrec.operators import sentiment
-from reviewrec.operators.ratings import CHANNELS, PAIR, identified
+from reviewrec.operators.ratings import CHANNELS, PAIR, distinct_users, for_users, identified
 from reviewrec.plans.serving import stored_model_lists
-from reviewrec.runtime import in_parallel, lookup, spilled
+from reviewrec.runtime import in_parallel, lookup, spilled, workspace
 from reviewrec.sources import deliveries
 from reviewrec.sources.store import Output, content_tag
 from reviewrec.sources.tables import Inputs, Tables
@@ -187,9 +187,11 @@ def stream_serve_requests(
         return joined.select("request_id", "rank", "user_id", "item_id", "source", "confidence")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        with spilled(batch, "batch") as asking:
+        with workspace(batch.sparkSession), spilled(batch, "batch") as asking:
             nearby = lists.where(touched_by(asking, "user_id"))
-            add_once(answers, answered(asking, nearby), batch_id)
+            # A large batch touches every bucket, and its join would shuffle everybody's list.
+            theirs = for_users(nearby, distinct_users(asking))
+            add_once(answers, answered(asking, theirs), batch_id)
 
     drain(requests.dropDuplicates(["request_id"]), output, "append", serve)
     return answers.read_or_empty(answered(requests, lists).schema)
